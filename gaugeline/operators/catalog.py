@@ -5,8 +5,9 @@ ODM1 databases (their own series lists joined to variables, sites, units and lev
 externally described gauge series. Each builder projects its source onto the 45 catalog
 columns; ``catalog_union`` stacks them by column name.
 
-Dimension tables (variables, units, levels, networks) have a fixed size; joins to them are
-planned by Spark, which broadcasts a side only when its measured size is under the
+Dimension tables (variables, units, levels, networks) have a fixed size and are unique by
+their key (variables may repeat a row as an exact copy, so they are de-duplicated by key).
+Joins to them are planned by Spark, which broadcasts a side only when its measured size is under the
 broadcast threshold and otherwise shuffles, and AQE re-plans from runtime sizes.
 """
 
@@ -47,11 +48,13 @@ def _null(name: str) -> F.Column:
     return F.lit(None).cast(schemas.CATALOG[name].dataType).alias(name)
 
 
+_CONFORM_EXPRS = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`"
+                  for f in schemas.CATALOG.fields]
+
+
 def _conform(df: DataFrame, lineage: bool) -> DataFrame:
-    cols = [F.col(c).cast(schemas.CATALOG[c].dataType).alias(c) for c in schemas.CATALOG_COLUMNS]
-    if lineage:
-        cols += [F.col(c) for c in LINEAGE]
-    return df.select(*cols)
+    """Cast to the catalog types, in catalog order (one projection, built in one call)."""
+    return df.selectExpr(*_CONFORM_EXPRS, *([f"`{c}`" for c in LINEAGE] if lineage else []))
 
 
 # --------------------------------------------------------------------------- ODM2
@@ -72,7 +75,7 @@ def latest_value_time(values: DataFrame) -> DataFrame:
 
 def join_optional_time_units(results: DataFrame, units: DataFrame) -> DataFrame:
     """Time-spacing unit of every time-series result; NULL units when absent or unknown."""
-    tu = units.dropDuplicates(["UnitsID"]).select(
+    tu = units.select(
         F.col("UnitsID").alias("_tu_id"),
         F.col("UnitsName").alias("TimeSupportUnitsName"),
         F.col("UnitsTypeCV").alias("TimeSupportUnitsType"),
@@ -88,16 +91,15 @@ def _odm2_wide(results, feature_actions, variables, units, levels, params) -> Da
     v = odm2_variables(variables, params).select(
         "VariableID", "VariableCode", F.col("VariableName").alias("VariableNameCV"),
         "VariableTypeCV", "NoDataValue")
-    lv = levels.dropDuplicates(["LevelID"]).select(
+    lv = levels.select(
         F.col("LevelID").alias("ProcessingLevelID"), "LevelCode", "Definition", "Explanation")
-    u = units.dropDuplicates(["UnitsID"]).select(
-        "UnitsID", "UnitsName", "UnitsTypeCV", "UnitsAbbreviation")
-    tu = units.dropDuplicates(["UnitsID"]).select(
+    u = units.select("UnitsID", "UnitsName", "UnitsTypeCV", "UnitsAbbreviation")
+    tu = units.select(
         F.col("UnitsID").alias("_tu_id"),
         F.col("UnitsName").alias("TimeSupportUnitsName"),
         F.col("UnitsTypeCV").alias("TimeSupportUnitsType"),
         F.col("UnitsAbbreviation").alias("TimeSupportUnitsAbbreviation"))
-    fa = feature_actions.where(F.col("Site").isNotNull()).dropDuplicates(["FeatureActionID"])
+    fa = feature_actions.where(F.col("Site").isNotNull())
     r = results.where(F.col("TimeSeries").isNotNull())
     joined = (r.join(v, "VariableID").join(lv, "ProcessingLevelID").join(u, "UnitsID")
               .join(tu, r["TimeSeries.IntendedTimeSpacingUnitsID"] == tu["_tu_id"], "left")
@@ -178,7 +180,7 @@ def join_network_registry(series_catalog: DataFrame, networks: DataFrame) -> Dat
 
     A database name missing from the registry raises an error when the rows are computed.
     """
-    n = networks.dropDuplicates(["source_name"]).select(
+    n = networks.select(
         F.col("source_name").alias("_reg_name"), F.col("Network").alias("_reg_network"),
         F.col("wof").alias("_reg_wof"), F.col("SourceDataServiceID").alias("_reg_sid"))
     joined = series_catalog.join(n, series_catalog["source_name"] == n["_reg_name"], "left")
@@ -211,7 +213,7 @@ def _odm1_wide(series_catalog, variables, units, levels) -> DataFrame:
                  F.col("VariableTypeCV").alias("v_GeneralCategory"),
                  F.col("TimeSupport").alias("v_TimeSupport"),
                  F.col("NoDataValue").alias("v_NoDataValue")))
-    u = units.dropDuplicates(["UnitsID"])
+    u = units
     vu = u.select(F.col("UnitsID").alias("VariableUnitsID"),
                   F.col("UnitsName").alias("VariableUnitsName"),
                   F.col("UnitsTypeCV").alias("VariableUnitsType"),
@@ -220,7 +222,7 @@ def _odm1_wide(series_catalog, variables, units, levels) -> DataFrame:
                   F.col("UnitsName").alias("TimeSupportUnitsName"),
                   F.col("UnitsTypeCV").alias("TimeSupportUnitsType"),
                   F.col("UnitsAbbreviation").alias("TimeSupportUnitsAbbreviation"))
-    qc = levels.dropDuplicates(["LevelID"]).select(
+    qc = levels.select(
         F.col("LevelID").alias("QualityControlLevelID"),
         F.col("LevelCode").alias("QualityControlLevelCode"),
         F.col("Definition").alias("QualityControlLevelDefinition"),
@@ -290,7 +292,7 @@ def identifier_wof(series_catalog: DataFrame) -> DataFrame:
 def data_url_odm1(series_catalog: DataFrame, networks: DataFrame,
                   params: CatalogParams = CatalogParams()) -> DataFrame:
     """Data URL of every ODM1 series row whose database is registered."""
-    n = networks.dropDuplicates(["source_name"]).select("source_name", "wof")
+    n = networks.select("source_name", "wof")
     j = series_catalog.join(n, "source_name")
     return j.select(*schemas.ODM1_KEY, urls.data_url_odm1(
         params.base, params.ns, F.col("wof"), F.col("SiteCode"), F.col("VariableCode"),

@@ -13,17 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.session import materialize
+
 _LOW_BITS = 33
 
 
 def _sorted_with_position(df: DataFrame, order: list[Column]) -> DataFrame:
-    tie = F.monotonically_increasing_id()
-    staged = df.withColumn("_input_pos", tie)
+    """The rows in order, each with its partition and its index inside the partition.
+
+    Both steps are written once under the checkpoint folder: the input so that
+    range sampling and the sort read it once and its positions are fixed, and the sorted
+    result so that the per-partition counts and the rows they number are the same rows.
+    """
+    staged = materialize(df.withColumn("_input_pos", F.monotonically_increasing_id()), "order-input")
     ordered = staged.orderBy(*order, F.col("_input_pos"))
     mid = F.monotonically_increasing_id()
-    return (ordered.withColumn("_mid", mid)
-            .withColumn("_part", F.shiftright(F.col("_mid"), _LOW_BITS))
-            .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
+    positioned = (ordered.withColumn("_mid", mid)
+                  .withColumn("_part", F.shiftright(F.col("_mid"), _LOW_BITS))
+                  .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))))
+    return materialize(positioned, "order-positions")
 
 
 def _partition_offsets(positioned: DataFrame, weight: Column) -> DataFrame:

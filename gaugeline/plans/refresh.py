@@ -35,13 +35,14 @@ def build_catalog(src: Sources, params: C.CatalogParams = C.CatalogParams()) ->
 
 
 def refresh_catalog(spark: SparkSession, src: Sources, catalog_path: str,
-                    params: C.CatalogParams = C.CatalogParams(), force: bool = False) -> DataFrame:
+                    params: C.CatalogParams = C.CatalogParams(), force: bool = False,
+                    build: CatalogBuild | None = None) -> DataFrame:
     """Rebuild the whole catalog, number it, and replace the stored catalog in one write.
 
     An ODM1 database missing from the network registry fails the job before anything is
     written; an empty rebuild leaves the stored catalog alone unless ``force`` is set.
     """
     C.assert_registered(src.odm1_series_catalog, src.networks)
-    build = build_catalog(src, params)
+    build = build or build_catalog(src, params)
     numbered = C.catalog_renumber(build.rows)
     return catalog_store.catalog_replace(spark, catalog_path, numbered, force=force)

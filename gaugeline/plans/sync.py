@@ -20,6 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.session import materialize
+
 from gaugeline import schemas
 from gaugeline.functions import times
 from gaugeline.operators import observations as O
@@ -164,6 +166,8 @@ def sync_odm2(store: PointsStore, listed: DataFrame, values: DataFrame, *,
 
     ``listed`` has (ResultID, InfluxIdentifier), one row per series (``odm2_series``).
     """
+    # One row per series, used by several actions: materialise it once.
+    listed = materialize(listed, "listed")
     if load_id is None:
         load_id = store.next_load_id()
     marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
@@ -200,6 +204,7 @@ def sync_odm1(store: PointsStore, listed: DataFrame, values: DataFrame, *,
     ``listed`` has the six-column series key and InfluxIdentifier (``odm1_series``). Series
     of different databases that share an identifier load into it together.
     """
+    listed = materialize(listed, "listed")
     if load_id is None:
         load_id = store.next_load_id()
     marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
@@ -272,11 +277,13 @@ def sync_waterml(store: PointsStore, series: DataFrame, payloads: DataFrame, *,
 
     ``series`` has (InfluxIdentifier, url) with trimmed URLs (``gauge_series``).
     """
+    series = materialize(series, "series")
     if load_id is None:
         load_id = store.next_load_id()
     marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
-    parsed = W.parse_payloads(latest_payloads(payloads, series))
-    annotated = waterml_annotated(series, parsed, marks)
+    # The parsed documents feed the load, the counts and the status: parse them once.
+    parsed = materialize(W.parse_payloads(latest_payloads(payloads, series)).drop("sites"), "parsed")
+    annotated = materialize(waterml_annotated(series, parsed, marks), "annotated")
     written = store.append(_waterml_points(annotated), kind="waterml", load_id=load_id)
     per_series = annotated.groupBy("InfluxIdentifier").agg(
         F.count(F.lit(1)).alias("n_source"), F.count_if("in_delta").alias("n_delta"),
@@ -340,8 +347,8 @@ def sync_all(spark, src, catalog_path: str, store: PointsStore, params=None) ->
 
     params = params or C.CatalogParams()
     catalog_store.create_catalog(spark, catalog_path)
-    catalog = R.refresh_catalog(spark, src, catalog_path, params)
     build = R.build_catalog(src, params)
+    catalog = R.refresh_catalog(spark, src, catalog_path, params, build=build)
     collisions = C.identifier_collisions(build.lineage)
     first = store.next_load_id()
     marks = store.snapshot_marks(f"run={first}")

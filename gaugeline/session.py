@@ -46,3 +46,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/gaugeline/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    The result has no lineage: later actions read the written files instead of running the
+    plan again, and a lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

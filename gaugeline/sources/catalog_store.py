@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.session import materialize
+
 from gaugeline import schemas
 
 
@@ -40,7 +42,8 @@ def catalog_replace(spark: SparkSession, path: str, rows: DataFrame, force: bool
     nothing (an outage, a failed query) must not wipe the catalog. The refusal needs only
     the first row of the new set.
     """
-    staged = conform_catalog(rows, with_series_id=True)
+    # Materialise once: the emptiness check and the write then read the same rows.
+    staged = materialize(conform_catalog(rows, with_series_id=True), "catalog-rows")
     if not force and staged.isEmpty():
         return scan_catalog(spark, path)
     staged.write.mode("overwrite").parquet(path)

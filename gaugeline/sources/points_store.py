@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -131,15 +131,18 @@ class PointsStore:
         """
         if load_id is None:
             load_id = self.next_load_id()
-        staged = (points.select(*P.POINT_COLUMNS).withColumn("load_id", F.lit(load_id).cast("long"))
+        # Row counts are observed while the load is written, without a second pass.
+        seen = Observation(f"load-{load_id}")
+        staged = (points.select(*P.POINT_COLUMNS)
+                  .observe(seen, F.count(F.lit(1)).alias("n"),
+                           F.count_if(~is_number("DataValue")).alias("bad"))
+                  .withColumn("load_id", F.lit(load_id).cast("long"))
                   .sortWithinPartitions("InfluxIdentifier", "DateTime"))
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self.points_path))
-        written = self.load(load_id)
-        stats = written.agg(F.count(F.lit(1)).alias("n"),
-                            F.count_if(~is_number("DataValue")).alias("bad")).first()
-        self._log(load_id, kind, stats["n"], stats["bad"])
-        return written
+        stats = seen.get
+        self._log(load_id, kind, stats.get("n", 0), stats.get("bad", 0))
+        return self.load(load_id)
 
     def _log(self, load_id: int, kind: str, n_points: int, n_invalid: int) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)

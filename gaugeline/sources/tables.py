@@ -23,11 +23,14 @@ class Sources:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in schemas.TABLE_SCHEMAS:
-            return read_table(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in schemas.TABLE_SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
 
 def scan_relational(values: DataFrame, source: str | None = None) -> DataFrame:
