@@ -117,11 +117,14 @@ def repeated_timestamps(odm2_values: DataFrame, odm1_values: DataFrame) -> DataF
                            F.col("LocalDateTime").alias("DateTime"), "DataValue",
                            F.col("UTCOffset").alias("offset"))
     both = a.unionByName(b).where(F.col("DateTime").isNotNull())
-    return (both.groupBy("kind", "series", "DateTime")
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct("DataValue").alias("n_values"),
-                 F.count_distinct("offset").alias("n_offsets"))
-            .where(F.col("n_rows") >= 2))
+    key = ["kind", "series", "DateTime"]
+    # Repeated keys are found with a plain count (partial aggregation per task); only
+    # their rows go through the distinct counts, which need the values themselves.
+    repeated = both.groupBy(*key).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
+    rows = both.join(repeated, key, "left_semi")
+    distinct = rows.groupBy(*key).agg(F.count_distinct("DataValue").alias("n_values"),
+                                      F.count_distinct("offset").alias("n_offsets"))
+    return repeated.join(distinct, key).select(*key, "n_rows", "n_values", "n_offsets")
 
 
 def nodata_counts(odm2_values: DataFrame, results: DataFrame, odm2_variables: DataFrame) -> DataFrame:
