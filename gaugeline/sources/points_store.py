@@ -54,11 +54,12 @@ class PointsStore:
                kind: str = "initial") -> "PointsStore":
         """Create a store, optionally holding ``initial`` points as load 0."""
         store = cls(spark, path)
+        if initial is not None:
+            store.append(initial, kind=kind, load_id=0, first=True)
+            return store
         empty = spark.createDataFrame([], LOADED_POINTS)
         empty.write.mode("overwrite").partitionBy("load_id").parquet(store.points_path)
         spark.createDataFrame([], LOAD_LOG).write.mode("overwrite").parquet(store.log_path)
-        if initial is not None:
-            store.append(initial, kind=kind, load_id=0)
         return store
 
     # ------------------------------------------------------------------ reads
@@ -123,7 +124,8 @@ class PointsStore:
 
     # ------------------------------------------------------------------ writes
 
-    def append(self, points: DataFrame, kind: str, load_id: int | None = None) -> DataFrame:
+    def append(self, points: DataFrame, kind: str, load_id: int | None = None,
+               first: bool = False) -> DataFrame:
         """Write ``points`` as load ``load_id`` (next free id by default) and return them.
 
         The returned DataFrame reads the written files back, so later jobs see exactly the
@@ -138,16 +140,20 @@ class PointsStore:
                            F.count_if(~is_number("DataValue")).alias("bad"))
                   .withColumn("load_id", F.lit(load_id).cast("long"))
                   .sortWithinPartitions("InfluxIdentifier", "DateTime"))
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A new store replaces whatever the folder held; a later load replaces only itself.
+        overwrite = "static" if first else "dynamic"
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
          .partitionBy("load_id").parquet(self.points_path))
         stats = seen.get
-        self._log(load_id, kind, stats.get("n", 0), stats.get("bad", 0))
+        self._log(load_id, kind, stats.get("n", 0), stats.get("bad", 0), replace=first)
         return self.load(load_id)
 
-    def _log(self, load_id: int, kind: str, n_points: int, n_invalid: int) -> None:
+    def _log(self, load_id: int, kind: str, n_points: int, n_invalid: int,
+             replace: bool = False) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = [(int(load_id), kind, int(n_points or 0), int(n_invalid or 0), now)]
-        self.spark.createDataFrame(row, LOAD_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
+        mode = "overwrite" if replace else "append"
+        self.spark.createDataFrame(row, LOAD_LOG).coalesce(1).write.mode(mode).parquet(self.log_path)
 
     def delete_all(self) -> DataFrame:
         """Remove every stored series: the store becomes an empty table of the same columns."""
