@@ -64,6 +64,21 @@ def odm1_series(catalog_with_source: DataFrame) -> DataFrame:
     return catalog_with_source.select(*ODM1_KEY, "InfluxIdentifier").dropDuplicates(ODM1_KEY)
 
 
+def odm1_series_from_catalog(catalog: DataFrame, networks: DataFrame,
+                             name_contains: str | None = None) -> DataFrame:
+    """Distinct ODM1 series of a stored catalog (45 columns), with their database names.
+
+    A stored catalog row names its database only by network label and service id, so the
+    registry maps them back to ``source_name``; rows of other sources find no entry and
+    drop. ``name_contains`` keeps databases whose name contains it, ignoring case.
+    """
+    registry = networks.select("source_name", "Network", "SourceDataServiceID")
+    if name_contains is not None:
+        registry = registry.where(F.lower("source_name").contains(name_contains.lower()))
+    rows = catalog.join(registry, ["Network", "SourceDataServiceID"])
+    return rows.select(*ODM1_KEY, "InfluxIdentifier").dropDuplicates(ODM1_KEY)
+
+
 def join_catalog_values(odm2_listed: DataFrame, odm1_listed: DataFrame, odm2_values: DataFrame,
                         odm1_values: DataFrame) -> DataFrame:
     """Source values of every listed series at once, keyed by store identifier.

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.operators import catalog as C
+from gaugeline.session import materialize
 from gaugeline.sources import catalog_store
 from gaugeline.sources.tables import Sources
 
@@ -34,6 +36,15 @@ def build_catalog(src: Sources, params: C.CatalogParams = C.CatalogParams()) ->
     return CatalogBuild(rows=rows, lineage=lineage, odm2=odm2, odm1=odm1, gauges=gauges)
 
 
+def materialized_build(build: CatalogBuild) -> CatalogBuild:
+    """The same catalog, written once: later uses read the table instead of rebuilding it."""
+    lineage = materialize(build.lineage, "catalog-lineage")
+    kind = F.col("source_kind")
+    return CatalogBuild(rows=lineage.select(*C.schemas.CATALOG_COLUMNS), lineage=lineage,
+                        odm2=lineage.where(kind == "odm2"), odm1=lineage.where(kind == "odm1"),
+                        gauges=lineage.where(kind == "gauge"))
+
+
 def refresh_catalog(spark: SparkSession, src: Sources, catalog_path: str,
                     params: C.CatalogParams = C.CatalogParams(), force: bool = False,
                     build: CatalogBuild | None = None) -> DataFrame:

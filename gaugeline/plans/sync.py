@@ -20,13 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.session import materialize
-
 from gaugeline import schemas
 from gaugeline.functions import times
 from gaugeline.operators import observations as O
 from gaugeline.operators import points as P
 from gaugeline.operators import waterml as W
+from gaugeline.session import materialize
 from gaugeline.sources.points_store import PointsStore
 
 ODM1_KEY = schemas.ODM1_KEY
@@ -347,9 +346,10 @@ def sync_all(spark, src, catalog_path: str, store: PointsStore, params=None) ->
 
     params = params or C.CatalogParams()
     catalog_store.create_catalog(spark, catalog_path)
-    build = R.build_catalog(src, params)
+    C.assert_registered(src.odm1_series_catalog, src.networks)
+    build = R.materialized_build(R.build_catalog(src, params))
     catalog = R.refresh_catalog(spark, src, catalog_path, params, build=build)
-    collisions = C.identifier_collisions(build.lineage)
+    collisions = materialize(C.identifier_collisions(build.lineage), "collisions")
     first = store.next_load_id()
     marks = store.snapshot_marks(f"run={first}")
     odm1 = sync_odm1(store, O.odm1_series(build.odm1), src.odm1_data_values, marks=marks,

@@ -166,3 +166,15 @@ def test_empty_replacement_is_refused_unless_forced(spark):
     empty = one.where("false")
     assert catalog_store.catalog_replace(spark, path, empty).count() == 1
     assert catalog_store.catalog_replace(spark, path, empty, force=True).count() == 0
+
+
+def test_odm1_series_from_a_stored_catalog(spark, odm1):
+    from gaugeline.operators import observations as O
+
+    catalog, variables, units, levels, networks = odm1
+    rows = C.catalog_odm1(catalog, variables, units, levels, networks, P)
+    listed = O.odm1_series_from_catalog(rows, networks)
+    assert sorted((r["source_name"], r["SiteID"]) for r in listed.collect()) == [
+        ("db_one", 1), ("db_one", 2), ("db_two", 1)]
+    only_two = O.odm1_series_from_catalog(rows, networks, name_contains="TWO")
+    assert [r["source_name"] for r in only_two.collect()] == ["db_two"]
