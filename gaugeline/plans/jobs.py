@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.functions import identifiers as ids
-from gaugeline.functions import times
 from gaugeline.operators import catalog as C
 from gaugeline.operators import observations as O
 from gaugeline.operators import points as P
@@ -261,19 +260,8 @@ def orphan_values(spark, data_dir):
 def sync_lag(spark, data_dir):
     """How far each listed series' stored data trails its source, before syncing."""
     s = _src(spark, data_dir)
-    marks = _given_marks(s)
-    a = s.odm2_values.join(_listed_odm2(s), "ResultID").where(O.is_number("DataValue")).groupBy(
-        "InfluxIdentifier").agg(F.max("ValueDateTime").alias("source_last"))
-    ids2 = _listed_odm2(s).select("InfluxIdentifier").distinct()
-    listed1 = _listed_odm1(s)
-    b = s.odm1_data_values.join(listed1, schemas.ODM1_KEY).where(O.is_number("DataValue")).groupBy(
-        "InfluxIdentifier").agg(F.max("LocalDateTime").alias("source_last"))
-    ids1 = listed1.select("InfluxIdentifier").distinct()
-    per = (ids2.join(a, "InfluxIdentifier", "left")
-           .unionByName(ids1.join(b, "InfluxIdentifier", "left")))
-    j = per.join(marks, "InfluxIdentifier", "left")
-    return j.select("InfluxIdentifier", "source_last", "mark",
-                    F.expr("timestampdiff(SECOND, mark, source_last)").alias("lag_seconds"))
+    return S.sync_lag(_listed_odm2(s), _listed_odm1(s), s.odm2_values, s.odm1_data_values,
+                      _given_marks(s))
 
 
 # ----------------------------------------------------------------------------- stored points
@@ -303,14 +291,18 @@ def stale_store_series(spark, data_dir):
     return P.stale_store_series(s.stored_points, R.build_catalog(s, PARAMS).rows)
 
 
+def _odm2_batch(s: Sources) -> DataFrame:
+    """Every ODM2 value as raw store points, uncleaned, under its result's identifier."""
+    batch = O.values_odm2(s.odm2_values, s.odm2_results, s.odm2_results.select("ResultUUID"))
+    return batch.select(ids.identifier_uuid(F.col("ResultUUID")).alias("InfluxIdentifier"),
+                        "DateTime", "DataValue", F.col("UTCOffset").cast("double").alias("UTCOffset"))
+
+
 def points_upsert(spark, data_dir):
     """Load every ODM2 value as one batch over the stored points; return the current store."""
     s = _src(spark, data_dir)
     store = _store(spark, s, "points")
-    batch = O.values_odm2(s.odm2_values, s.odm2_results, s.odm2_results.select("ResultUUID"))
-    batch = batch.select(ids.identifier_uuid(F.col("ResultUUID")).alias("InfluxIdentifier"),
-                         "DateTime", "DataValue", F.col("UTCOffset").cast("double").alias("UTCOffset"))
-    store.append(batch, kind="upsert")
+    store.append(_odm2_batch(s), kind="upsert")
     return store.current()
 
 
@@ -417,3 +409,15 @@ def load_failures(spark, data_dir):
 def declared_vs_loaded(spark, data_dir):
     run = run_sync_all(spark, data_dir)
     return S.declared_vs_loaded(run.catalog, run.store.current())
+
+
+def store_compaction(spark, data_dir):
+    """Upsert every ODM2 value over the stored points, then fold all loads into one.
+
+    The store afterwards holds a single load whose points equal the resolved store before
+    compaction, so reads no longer need to resolve loads.
+    """
+    s = _src(spark, data_dir)
+    store = _store(spark, s, "points")
+    store.append(_odm2_batch(s), kind="upsert")
+    return store.compact()

@@ -180,6 +180,25 @@ def sync_odm2(store: PointsStore, listed: DataFrame, values: DataFrame, *,
     return SyncResult(written, counts, failures, load_id)
 
 
+def sync_lag(odm2_listed: DataFrame, odm1_listed: DataFrame, odm2_values: DataFrame,
+             odm1_values: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per listed series: the last source time with a value, the mark, and the gap in seconds.
+
+    Source times are aggregated per series before they meet the marks (one row per series).
+    """
+    a = (odm2_values.where(O.is_number("DataValue")).join(odm2_listed, "ResultID")
+         .groupBy("InfluxIdentifier").agg(F.max("ValueDateTime").alias("source_last")))
+    b = (odm1_values.where(O.is_number("DataValue")).join(odm1_listed, ODM1_KEY)
+         .groupBy("InfluxIdentifier").agg(F.max("LocalDateTime").alias("source_last")))
+    ids2 = odm2_listed.select("InfluxIdentifier").distinct()
+    ids1 = odm1_listed.select("InfluxIdentifier").distinct()
+    per = (ids2.join(a, "InfluxIdentifier", "left")
+           .unionByName(ids1.join(b, "InfluxIdentifier", "left")))
+    return per.join(marks, "InfluxIdentifier", "left").select(
+        "InfluxIdentifier", "source_last", "mark",
+        F.expr("timestampdiff(SECOND, mark, source_last)").alias("lag_seconds"))
+
+
 # ---------------------------------------------------------------------------- ODM1
 
 def odm1_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame,
