@@ -28,11 +28,14 @@ def sanitize(s: Column) -> Column:
     return F.regexp_replace(encoded, r"[^A-Za-z0-9_]", "_")
 
 
-def identifier_wof(site_code, variable_code, qc_id, source_id, method_id) -> Column:
-    """``wof_{site}_{variable}_{qc id}_{source id}_{method id}``, sanitized; NULL if any part is."""
-    raw = F.concat(F.lit("wof_"), _text(site_code), F.lit("_"), _text(variable_code), F.lit("_"),
-                   _text(qc_id), F.lit("_"), _text(source_id), F.lit("_"), _text(method_id))
-    return sanitize(raw)
+def identifier_wof(site_code, variable_code, qc_id, source_id, method_id, raw: bool = False) -> Column:
+    """``wof_{site}_{variable}_{qc id}_{source id}_{method id}``, sanitized; NULL if any part is.
+
+    With ``raw`` the joined text is returned unsanitized, as some older stores named series.
+    """
+    joined = F.concat(F.lit("wof_"), _text(site_code), F.lit("_"), _text(variable_code), F.lit("_"),
+                      _text(qc_id), F.lit("_"), _text(source_id), F.lit("_"), _text(method_id))
+    return joined if raw else sanitize(joined)
 
 
 def identifier_uuid(result_uuid) -> Column:

@@ -108,3 +108,9 @@ def test_truncate_to_second_keeps_ntz(spark):
     out = df.select(times.truncate_to_second(F.col("t")).alias("x"))
     assert out.schema["x"].dataType.typeName() == "timestamp_ntz"
     assert out.first()["x"] == dt.datetime(2024, 1, 1, 10, 0, 0)
+
+
+def test_identifier_wof_raw_form(spark):
+    expr = ids.identifier_wof(F.col("s"), F.col("v"), F.col("q"), F.col("src"), F.col("m"), raw=True)
+    got = _one(spark, expr, "s string, v string, q int, src int, m int", ("A B", "x+y", 1, 2, 3))
+    assert got == "wof_A B_x+y_1_2_3"

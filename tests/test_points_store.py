@@ -59,3 +59,19 @@ def test_compact_keeps_current_points(spark):
     store.compact()
     assert _current(store) == before
     assert store.loads().select("load_id").distinct().count() == 1
+
+
+def test_range_read_bounds_are_exclusive_in_all_four_combinations(spark):
+    from gaugeline.operators import points as P
+
+    pts = _pts(spark, [("a", T0 + dt.timedelta(hours=h), float(h), -7.0) for h in range(5)])
+    t1, t3 = T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=3)
+    requests = spark.createDataFrame(
+        [("a", t1, t3), ("a", t1, None), ("a", None, t3), ("a", None, None), ("b", None, None)],
+        "InfluxIdentifier string, start timestamp_ntz, end timestamp_ntz")
+    got = {}
+    for r in P.series_range(pts, requests).collect():
+        got.setdefault((r["start"], r["end"]), []).append(r["DataValue"])
+    assert {k: sorted(v) for k, v in got.items()} == {
+        (t1, t3): [2.0], (t1, None): [2.0, 3.0, 4.0], (None, t3): [0.0, 1.0, 2.0],
+        (None, None): [0.0, 1.0, 2.0, 3.0, 4.0]}
