@@ -71,22 +71,38 @@ def stale_store_series(points: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_series.join(named, "InfluxIdentifier", "left_anti")
 
 
+def _greatest_value_then_offset(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: the greatest value and, among rows with that value, the greatest offset.
+
+    Two grouped aggregates over primitive buffers (hash aggregation, no sort): first the
+    greatest offset per (keys, value), then the value with the greatest ordering. A NULL
+    value ranks lowest, as in a struct comparison.
+    """
+    # Grouping normalises -0.0 to 0.0; the value itself comes from an aggregate, as stored.
+    per_value = df.groupBy(*keys, F.col("DataValue").alias("_value")).agg(
+        F.min("DataValue").alias("DataValue"), F.max("UTCOffset").alias("UTCOffset")).drop("_value")
+    best = F.max("DataValue")
+    offset = F.when(best.isNull(), F.max("UTCOffset")).otherwise(F.max_by("UTCOffset", "DataValue"))
+    return per_value.groupBy(*keys).agg(best.alias("DataValue"), offset.alias("UTCOffset"))
+
+
 def resolve_current(loads: DataFrame) -> DataFrame:
     """Current points of a store made of loads: one per (series, time).
 
     The newest load wins; within a load the greatest value, then the greatest offset.
-    A grouped max over a struct is a partial-then-final aggregate, so a long series is
-    spread over many tasks by its times.
+    Rows are hash-partitioned once by (series, time), so a long series spreads over many
+    tasks by its times, and the three aggregates below run without further shuffles.
     """
-    best = F.max(F.struct("load_id", "DataValue", "UTCOffset"))
-    return (loads.groupBy("InfluxIdentifier", "DateTime").agg(best.alias("_w"))
-            .select("InfluxIdentifier", "DateTime", F.col("_w.DataValue").alias("DataValue"),
-                    F.col("_w.UTCOffset").alias("UTCOffset")))
+    key = ["InfluxIdentifier", "DateTime"]
+    spread = loads.repartition(*key)
+    per_load = _greatest_value_then_offset(spread, [*key, "load_id"])
+    return per_load.groupBy(*key).agg(
+        F.max_by("DataValue", "load_id").alias("DataValue"),
+        F.max_by("UTCOffset", "load_id").alias("UTCOffset"))
 
 
 def collapse_repeats(points: DataFrame) -> DataFrame:
     """One point per (series, time) within a batch: greatest value, then greatest offset."""
-    best = F.max(F.struct("DataValue", "UTCOffset"))
-    return (points.groupBy("InfluxIdentifier", "DateTime").agg(best.alias("_w"))
-            .select("InfluxIdentifier", "DateTime", F.col("_w.DataValue").alias("DataValue"),
-                    F.col("_w.UTCOffset").alias("UTCOffset")))
+    key = ["InfluxIdentifier", "DateTime"]
+    out = _greatest_value_then_offset(points.repartition(*key), key)
+    return out.select(*POINT_COLUMNS)
