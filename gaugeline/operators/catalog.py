@@ -361,10 +361,19 @@ def store_query_url(catalog: DataFrame) -> DataFrame:
     return catalog.select("InfluxIdentifier", "GetDataInflux")
 
 
+RENUMBER_KEYS = ["Network", "SiteCode", "VariableCode", "InfluxIdentifier"]
+
+
 def catalog_renumber(catalog: DataFrame) -> DataFrame:
-    """Number catalog rows 1..n: networks ascending (NULL last), then site, variable, identifier."""
+    """Number catalog rows 1..n: networks ascending (NULL last), then site, variable, identifier.
+
+    Ties are broken by the remaining catalog columns (ascending, NULL first), so numbers
+    are reproducible from the rows alone; only exact copies take their numbers in any order.
+    """
     order = [F.col("Network").asc_nulls_last(), F.col("SiteCode").asc(),
              F.col("VariableCode").asc(), F.col("InfluxIdentifier").asc()]
+    order += [F.col(c).asc_nulls_first() for c in schemas.CATALOG_COLUMNS
+              if c not in RENUMBER_KEYS and c in catalog.columns]
     return number_rows(catalog, order, out="SeriesID")
 
 
