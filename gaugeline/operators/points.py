@@ -1,7 +1,8 @@
 """Operators over stored points: marks, first and last points, range reads, profiles.
 
-A store point is (InfluxIdentifier, DateTime, DataValue, UTCOffset). A NaN or NULL value is
-stored but does not count as data for marks, first and last points.
+A store point is (InfluxIdentifier, DateTime, DataValue, UTCOffset), one per series and time.
+A NaN or NULL value is stored but does not count as data for marks, first and last points.
+Aggregates here keep primitive buffers, so Spark runs them as hash aggregates.
 """
 
 from __future__ import annotations
@@ -16,20 +17,16 @@ POINT_COLUMNS = ["InfluxIdentifier", "DateTime", "DataValue", "UTCOffset"]
 
 def series_end_time(points: DataFrame) -> DataFrame:
     """Time and value of the last point with a value, per series."""
-    last = F.max(F.struct("DateTime", "DataValue"))
     return (points.where(is_number("DataValue")).groupBy("InfluxIdentifier")
-            .agg(last.alias("_p"))
-            .select("InfluxIdentifier", F.col("_p.DateTime").alias("last_entry"),
-                    F.col("_p.DataValue").alias("last_value")))
+            .agg(F.max("DateTime").alias("last_entry"),
+                 F.max_by("DataValue", "DateTime").alias("last_value")))
 
 
 def series_start_time(points: DataFrame) -> DataFrame:
     """Time and value of the first point with a value, per series."""
-    first = F.min(F.struct("DateTime", "DataValue"))
     return (points.where(is_number("DataValue")).groupBy("InfluxIdentifier")
-            .agg(first.alias("_p"))
-            .select("InfluxIdentifier", F.col("_p.DateTime").alias("first_entry"),
-                    F.col("_p.DataValue").alias("first_value")))
+            .agg(F.min("DateTime").alias("first_entry"),
+                 F.min_by("DataValue", "DateTime").alias("first_value")))
 
 
 def marks(points: DataFrame) -> DataFrame:
