@@ -55,53 +55,64 @@ def _given_marks(src: Sources) -> DataFrame:
 # ----------------------------------------------------------------------------- catalog
 
 def catalog_odm2(spark, data_dir):
+    """Catalog rows of every listed ODM2 time-series result that has values."""
     return _odm2_catalog(_src(spark, data_dir))
 
 
 def catalog_odm1(spark, data_dir):
+    """Catalog rows of every ODM1 series with values declared, across registered databases."""
     return _odm1_catalog(_src(spark, data_dir))
 
 
 def catalog_seed(spark, data_dir):
+    """The external gauge list conformed to the catalog, with identifiers and store URLs."""
     return C.catalog_seed(_src(spark, data_dir).station_list, PARAMS)
 
 
 def join_odm2_metadata(spark, data_dir):
+    """Each ODM2 result with its variable, level, units, action, method and organisations."""
     s = _src(spark, data_dir)
     return C.join_odm2_metadata(s.odm2_results, s.odm2_feature_actions, s.odm_variables,
                                 s.odm_units, s.odm_levels, PARAMS)
 
 
 def join_optional_time_units(spark, data_dir):
+    """Each ODM2 time-series result with its time-spacing unit, NULL when unknown."""
     s = _src(spark, data_dir)
     return C.join_optional_time_units(s.odm2_results, s.odm_units)
 
 
 def join_odm1_metadata(spark, data_dir):
+    """Each ODM1 series row with its variable level, units and QC level."""
     s = _src(spark, data_dir)
     return C.join_odm1_metadata(s.odm1_series_catalog, s.odm_variables, s.odm_units, s.odm_levels)
 
 
 def join_network_registry(spark, data_dir):
+    """Each ODM1 series row with its database's network label, service path and id."""
     s = _src(spark, data_dir)
     return C.join_network_registry(s.odm1_series_catalog, s.networks).select(
         *schemas.ODM1_KEY, "Network", "wof", "SourceDataServiceID")
 
 
 def latest_value_time(spark, data_dir):
+    """Latest value time of every ODM2 result that has values."""
     return C.latest_value_time(_src(spark, data_dir).odm2_values)
 
 
 def filter_nonempty_series(spark, data_dir):
+    """ODM2 results and ODM1 series whose declared value count is positive."""
     s = _src(spark, data_dir)
     return C.filter_nonempty_series(s.odm2_results, s.odm1_series_catalog)
 
 
 def catalog_union(spark, data_dir):
+    """All catalog rows of all sources, stacked by column name."""
     return R.build_catalog(_src(spark, data_dir), PARAMS).rows
 
 
 def refresh_catalog(spark, data_dir, force: bool = False):
+    """Rebuild, number and store the whole catalog; return the stored rows."""
     path = new_work_dir(spark, "catalog")
     catalog_store.create_catalog(spark, path)
     return R.refresh_catalog(spark, _src(spark, data_dir), path, PARAMS, force=force)
@@ -118,6 +129,7 @@ def catalog_replace(spark, data_dir, force: bool = False):
 
 
 def catalog_append(spark, data_dir):
+    """Append the conformed gauge list to an empty catalog table."""
     path = new_work_dir(spark, "catalog")
     catalog_store.create_catalog(spark, path)
     rows = C.catalog_seed(_src(spark, data_dir).station_list, PARAMS)
@@ -125,26 +137,31 @@ def catalog_append(spark, data_dir):
 
 
 def catalog_renumber(spark, data_dir):
+    """Series numbers 1..n of the rebuilt catalog, per network in turn."""
     rows = R.build_catalog(_src(spark, data_dir), PARAMS).rows
     return C.catalog_renumber(rows).select("SeriesID", "Network", "SiteCode", "VariableCode",
                                            "InfluxIdentifier")
 
 
 def catalog_sorted(spark, data_dir):
+    """The ODM1 catalog ranked by site code, variable code and identifier."""
     return C.catalog_sorted(_odm1_catalog(_src(spark, data_dir), lineage=True))
 
 
 def catalog_by_network(spark, data_dir, network: str = PARAMS.network):
+    """Stored catalog rows of one network."""
     return C.catalog_by_network(refresh_catalog(spark, data_dir), network).select(
         *schemas.CATALOG_COLUMNS)
 
 
 def catalog_by_organization(spark, data_dir, organization: str = "USGS"):
+    """Stored catalog rows of one source organisation, active or not."""
     return C.catalog_by_organization(refresh_catalog(spark, data_dir), organization).select(
         *schemas.CATALOG_COLUMNS)
 
 
 def scan_catalog(spark, data_dir):
+    """Refresh the catalog, then read it back as the list of series to sync."""
     path = new_work_dir(spark, "catalog")
     catalog_store.create_catalog(spark, path)
     R.refresh_catalog(spark, _src(spark, data_dir), path, PARAMS)
@@ -152,50 +169,61 @@ def scan_catalog(spark, data_dir):
 
 
 def scan_relational(spark, data_dir, source: str | None = None):
+    """The ODM1 values table with its declared types (optionally one database)."""
     return _scan_relational(_src(spark, data_dir).odm1_data_values, source)
 
 
 def catalog_repeats(spark, data_dir):
+    """Identifiers listed on several catalog rows, with their distinct-row counts."""
     return C.catalog_repeats(R.build_catalog(_src(spark, data_dir), PARAMS).rows)
 
 
 def identifier_collisions(spark, data_dir):
+    """Identifiers shared by several distinct series of the catalog."""
     return C.identifier_collisions(R.build_catalog(_src(spark, data_dir), PARAMS).lineage)
 
 
 # ----------------------------------------------------------------------------- derivations
 
 def identifier_wof(spark, data_dir):
+    """Store identifier of every ODM1 series row."""
     return C.identifier_wof(_src(spark, data_dir).odm1_series_catalog)
 
 
 def identifier_uuid(spark, data_dir):
+    """Store identifier of every ODM2 result."""
     r = _src(spark, data_dir).odm2_results
     return r.select("ResultID", ids.identifier_uuid(F.col("ResultUUID")).alias("InfluxIdentifier"))
 
 
 def identifier_usgs(spark, data_dir):
+    """Store identifier of every external gauge series."""
     return C.identifier_usgs(_src(spark, data_dir).station_list)
 
 
 def data_url_odm2(spark, data_dir):
+    """Web-service data URL of every ODM2 catalog row."""
     return C.data_url_odm2(_odm2_catalog(_src(spark, data_dir)))
 
 
 def data_url_odm1(spark, data_dir):
+    """Web-service data URL of every registered ODM1 series row."""
     s = _src(spark, data_dir)
     return C.data_url_odm1(s.odm1_series_catalog, s.networks, PARAMS)
 
 
 def store_query_url(spark, data_dir):
+    """Store query URL of every catalog row."""
     return C.store_query_url(R.build_catalog(_src(spark, data_dir), PARAMS).rows)
 
 
 def utc_offset_hours(spark, data_dir):
+    """Hour boundaries from UTC to local begin time of every ODM1 series row."""
     return C.utc_offset_hours(_src(spark, data_dir).odm1_series_catalog)
 
 
 def split_timestamp_offset(spark, data_dir):
+    """Local time and UTC offset split out of every prefixed WaterML value."""
     return W.split_timestamp_offset(W.parse_payloads(_src(spark, data_dir).waterml_payloads))
 
 
@@ -222,36 +250,43 @@ def _listed_odm1(s: Sources) -> DataFrame:
 
 
 def join_catalog_values(spark, data_dir):
+    """Source values of every listed series, keyed by store identifier."""
     s = _src(spark, data_dir)
     return O.join_catalog_values(_listed_odm2(s), _listed_odm1(s), s.odm2_values, s.odm1_data_values)
 
 
 def clean_observations(spark, data_dir):
+    """Observations of both sources whose value, offset and time are usable."""
     s = _src(spark, data_dir)
     return O.clean_observations(s.odm1_data_values, s.odm2_values)
 
 
 def incremental_delta(spark, data_dir):
+    """Values of listed ODM2 series at or after their mark in the given store."""
     s = _src(spark, data_dir)
     return S.incremental_delta(_listed_odm2(s), s.odm2_values, _given_marks(s))
 
 
 def late_rows(spark, data_dir):
+    """Values older than their series' mark that the store does not hold."""
     s = _src(spark, data_dir)
     return S.late_rows(_listed_odm2(s), s.odm2_values, _given_marks(s), s.stored_points)
 
 
 def repeated_timestamps(spark, data_dir):
+    """Source series and times present more than once."""
     s = _src(spark, data_dir)
     return O.repeated_timestamps(s.odm2_values, s.odm1_data_values)
 
 
 def nodata_counts(spark, data_dir):
+    """Per ODM2 result: value rows, no-data sentinel rows and NaN rows."""
     s = _src(spark, data_dir)
     return O.nodata_counts(s.odm2_values, s.odm2_results, C.odm2_variables(s.odm_variables, PARAMS))
 
 
 def orphan_values(spark, data_dir):
+    """Value rows of series no catalog lists, per source series."""
     s = _src(spark, data_dir)
     return O.orphan_values(s.odm2_values, s.odm2_results, _odm2_catalog(s), s.odm1_data_values,
                            _odm1_catalog(s, lineage=True))
@@ -267,10 +302,12 @@ def sync_lag(spark, data_dir):
 # ----------------------------------------------------------------------------- stored points
 
 def series_end_time(spark, data_dir):
+    """Last stored point with a value, per series."""
     return P.series_end_time(_src(spark, data_dir).stored_points)
 
 
 def series_start_time(spark, data_dir):
+    """First stored point with a value, per series."""
     return P.series_start_time(_src(spark, data_dir).stored_points)
 
 
@@ -283,10 +320,12 @@ def series_range(spark, data_dir):
 
 
 def series_profile(spark, data_dir):
+    """Per stored series: counts, first and last time, value range."""
     return P.series_profile(_src(spark, data_dir).stored_points)
 
 
 def stale_store_series(spark, data_dir):
+    """Stored series that no catalog row names any more."""
     s = _src(spark, data_dir)
     return P.stale_store_series(s.stored_points, R.build_catalog(s, PARAMS).rows)
 
@@ -322,6 +361,7 @@ def points_upsert_by_details(spark, data_dir):
 
 
 def points_delete_all(spark, data_dir):
+    """Delete every stored series; return the (empty) store."""
     s = _src(spark, data_dir)
     return _store(spark, s, "points").delete_all()
 
@@ -333,26 +373,32 @@ def _parsed(spark, data_dir):
 
 
 def waterml_site_codes(spark, data_dir):
+    """Sites of every site-list document, in document order."""
     return W.waterml_site_codes(_parsed(spark, data_dir))
 
 
 def waterml_site_series(spark, data_dir):
+    """Series of the first site of each site-list document."""
     return W.waterml_site_series(_parsed(spark, data_dir))
 
 
 def waterml_series(spark, data_dir):
+    """Header of the first time series of each headed values document."""
     return W.waterml_series(_parsed(spark, data_dir))
 
 
 def waterml_values(spark, data_dir):
+    """Values of the first values block of each headed document."""
     return W.waterml_values(_parsed(spark, data_dir))
 
 
 def waterml_values_prefixed(spark, data_dir):
+    """Values of every prefixed gauge document."""
     return W.waterml_values_prefixed(_parsed(spark, data_dir))
 
 
 def waterml_errors(spark, data_dir):
+    """One reason per payload that yields no rows."""
     return W.waterml_errors(_parsed(spark, data_dir))
 
 
@@ -361,6 +407,7 @@ def _gauges(s: Sources) -> DataFrame:
 
 
 def errors_by_series(spark, data_dir):
+    """Sorted error reasons per gauge series."""
     s = _src(spark, data_dir)
     return S.errors_by_series(_gauges(s), s.waterml_payloads, _given_marks(s))
 
@@ -368,12 +415,14 @@ def errors_by_series(spark, data_dir):
 # ----------------------------------------------------------------------------- syncs
 
 def sync_odm2(spark, data_dir):
+    """Load new ODM2 values into a store holding the stored points; return the points written."""
     s = _src(spark, data_dir)
     store = _store(spark, s, "sync")
     return S.sync_odm2(store, _listed_odm2(s), s.odm2_values).written
 
 
 def sync_odm1(spark, data_dir):
+    """Load new ODM1 values into a store holding the stored points; return the points written."""
     s = _src(spark, data_dir)
     store = _store(spark, s, "sync")
     collisions = C.identifier_collisions(_odm1_catalog(s, lineage=True))
@@ -381,6 +430,7 @@ def sync_odm1(spark, data_dir):
 
 
 def sync_waterml(spark, data_dir):
+    """Load the latest gauge documents into a store holding the stored points; return points written."""
     s = _src(spark, data_dir)
     store = _store(spark, s, "sync")
     return S.sync_waterml(store, _gauges(s), s.waterml_payloads).written
@@ -395,18 +445,22 @@ def run_sync_all(spark, data_dir):
 
 
 def sync_all(spark, data_dir):
+    """Refresh the catalog and run all three loads; return the points written."""
     return run_sync_all(spark, data_dir).written
 
 
 def load_counts(spark, data_dir):
+    """Per-series counts of one scheduled run: found, after the mark, clean, written."""
     return run_sync_all(spark, data_dir).counts
 
 
 def load_failures(spark, data_dir):
+    """Series of one scheduled run that failed, with one reason each."""
     return run_sync_all(spark, data_dir).failures
 
 
 def declared_vs_loaded(spark, data_dir):
+    """Declared observation count of each catalog identifier against the points stored after a run."""
     run = run_sync_all(spark, data_dir)
     return S.declared_vs_loaded(run.catalog, run.store.current())
 
