@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeline.functions.urls import fill
+
+# Identifier formats before sanitizing; names in braces are filled per series.
+WOF_IDENTIFIER = "wof_{site}_{variable}_{qc_id}_{source_id}_{method_id}"
+USGS_IDENTIFIER = "usgs_{site_name}_{variable}_{service_id}_{param}"
+UUID_IDENTIFIER = "uuid_{uuid}"
+
 
 def _text(c) -> Column:
     return (c if isinstance(c, Column) else F.col(c)).cast("string")
@@ -33,14 +40,14 @@ def identifier_wof(site_code, variable_code, qc_id, source_id, method_id, raw: b
 
     With ``raw`` the joined text is returned unsanitized, as some older stores named series.
     """
-    joined = F.concat(F.lit("wof_"), _text(site_code), F.lit("_"), _text(variable_code), F.lit("_"),
-                      _text(qc_id), F.lit("_"), _text(source_id), F.lit("_"), _text(method_id))
+    joined = fill(WOF_IDENTIFIER, site=_text(site_code), variable=_text(variable_code),
+                  qc_id=_text(qc_id), source_id=_text(source_id), method_id=_text(method_id))
     return joined if raw else sanitize(joined)
 
 
 def identifier_uuid(result_uuid) -> Column:
     """``uuid_`` and the lower-case UUID with hyphens as underscores."""
-    return F.concat(F.lit("uuid_"), F.replace(F.lower(_text(result_uuid)), F.lit("-"), F.lit("_")))
+    return fill(UUID_IDENTIFIER, uuid=F.replace(F.lower(_text(result_uuid)), F.lit("-"), F.lit("_")))
 
 
 def url_query_param(url, name: str) -> Column:
@@ -61,7 +68,7 @@ def identifier_usgs(site_name, variable_code, service_id, url) -> Column:
     The site name is used as delivered, padding included: runs of white space become one
     space and the ends are trimmed only after the parts are joined.
     """
-    raw = F.concat(F.lit("usgs_"), _text(site_name), F.lit("_"), _text(variable_code), F.lit("_"),
-                   _text(service_id), F.lit("_"), gauge_param(url))
+    raw = fill(USGS_IDENTIFIER, site_name=_text(site_name), variable=_text(variable_code),
+               service_id=_text(service_id), param=gauge_param(url))
     collapsed = F.trim(F.regexp_replace(raw, r"\s+", " "))
     return sanitize(collapsed)

@@ -7,42 +7,59 @@ credential is part of the data.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# URL formats; names in braces are filled per series, the rest is literal text.
+ODM2_DATA_URL = ("{wof_base}/GetValues?location=wofpy:{site}&variable=wofpy:{variable}"
+                 "&methodCode={method_id}&sourceCode={organization_id}"
+                 "&qualityControlLevelCode={level_code}&startDate=&endDate=")
+ODM1_DATA_URL = ("{base}/{wof}/REST/waterml_1_1.svc/datavalues?location={ns}:{site}"
+                 "&variable={ns}:{variable}/methodCode={method_id}/sourceCode={source_id}"
+                 "/qualityControlLevelCode={qc_id}&startDate=&endDate=")
+STORE_QUERY_URL = "{store_base}/query?db={db}&q=SELECT%20%2A%20FROM%20%22{identifier}%22"
+
+_PLACEHOLDER = re.compile(r"\{(\w+)\}")
+
 
 def _text(c) -> Column:
-    return (c if isinstance(c, Column) else F.col(c)).cast("string")
+    if isinstance(c, Column):
+        return c.cast("string")
+    return F.lit(c) if isinstance(c, str) else F.col(c).cast("string")
+
+
+def fill(template: str, **parts) -> Column:
+    """The template as a column: literal text joined with the given parts, NULL if any is."""
+    pieces, pos = [], 0
+    for m in _PLACEHOLDER.finditer(template):
+        if m.start() > pos:
+            pieces.append(F.lit(template[pos:m.start()]))
+        part = parts[m.group(1)]
+        pieces.append(part.cast("string") if isinstance(part, Column) else F.lit(str(part)))
+        pos = m.end()
+    if pos < len(template):
+        pieces.append(F.lit(template[pos:]))
+    return F.concat(*pieces)
 
 
 def data_url_odm2(wof_base: str, site_code, variable_code, method_id, organization_id,
                   level_code) -> Column:
     """GetValues URL of an ODM2 series on its WaterOneFlow service."""
-    return F.concat(
-        F.lit(wof_base), F.lit("/GetValues?location=wofpy:"), _text(site_code),
-        F.lit("&variable=wofpy:"), _text(variable_code),
-        F.lit("&methodCode="), _text(method_id),
-        F.lit("&sourceCode="), _text(organization_id),
-        F.lit("&qualityControlLevelCode="), _text(level_code),
-        F.lit("&startDate=&endDate="),
-    )
+    return fill(ODM2_DATA_URL, wof_base=wof_base, site=_text(site_code),
+                variable=_text(variable_code), method_id=_text(method_id),
+                organization_id=_text(organization_id), level_code=_text(level_code))
 
 
 def data_url_odm1(base: str, ns: str, wof, site_code, variable_code, method_id, source_id,
                   qc_id) -> Column:
     """REST data-values URL of an ODM1 series on its database's service path."""
-    return F.concat(
-        F.lit(base), F.lit("/"), _text(wof), F.lit("/REST/waterml_1_1.svc/datavalues?location="),
-        F.lit(ns), F.lit(":"), _text(site_code),
-        F.lit("&variable="), F.lit(ns), F.lit(":"), _text(variable_code),
-        F.lit("/methodCode="), _text(method_id),
-        F.lit("/sourceCode="), _text(source_id),
-        F.lit("/qualityControlLevelCode="), _text(qc_id),
-        F.lit("&startDate=&endDate="),
-    )
+    return fill(ODM1_DATA_URL, base=base, wof=_text(wof), ns=ns, site=_text(site_code),
+                variable=_text(variable_code), method_id=_text(method_id),
+                source_id=_text(source_id), qc_id=_text(qc_id))
 
 
 def store_query_url(store_base: str, db: str, identifier) -> Column:
     """Store URL whose query returns every point of the series (``SELECT * FROM "id"``)."""
-    return F.concat(F.lit(store_base), F.lit("/query?db="), F.lit(db),
-                    F.lit("&q=SELECT%20%2A%20FROM%20%22"), _text(identifier), F.lit("%22"))
+    return fill(STORE_QUERY_URL, store_base=store_base, db=db, identifier=_text(identifier))

@@ -33,17 +33,15 @@ class _StreamState:
         self.spark, self.store, self.folder = spark, store, folder.rstrip("/")
 
     def marks(self) -> DataFrame:
+        """The marks taken when the stream first started (taken now on a first start).
+
+        A flag written after the snapshot tells a complete snapshot from an interrupted one.
+        """
         path = f"{self.folder}/marks"
-        try:
-            snap = self.spark.read.schema(MARKS).parquet(path)
-            snap.limit(1).collect()
-            if self._exists(f"{self.folder}/marks_done"):
-                return snap
-        except AnalysisException:
-            pass
-        self.store.marks().write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
-            f"{self.folder}/marks_done")
+        if not self._exists(f"{self.folder}/marks_done"):
+            self.store.marks().write.mode("overwrite").parquet(path)
+            self.spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(
+                f"{self.folder}/marks_done")
         return self.spark.read.schema(MARKS).parquet(path)
 
     def _exists(self, path: str) -> bool:

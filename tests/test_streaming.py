@@ -45,3 +45,34 @@ def test_restart_resumes_and_equals_batch(spark, sf0001):
     assert 0 < first <= got.count()
     assert _rows(got) == _rows(want)
     assert _rows(store.current()) == _rows(batch_store.current())
+
+
+def test_waterml_stream_counts_only_the_latest_fetch(spark):
+    import datetime as dt
+
+    from tests.test_waterml_sync import PAYLOADS, POINTS, doc
+
+    t = dt.datetime(2024, 1, 1)
+    work = new_work_dir(spark, "stream-test")
+    landing = f"{work}/landing"
+    store = PointsStore.create(spark, f"{work}/store", spark.createDataFrame([], POINTS))
+    series = spark.createDataFrame([("g1", "http://g/1"), ("g2", "http://g/2")],
+                                   "InfluxIdentifier string, url string")
+    older = (1, "http://g/1", t, 200, doc(("2024-01-01T00:00:00.000", "1"), ("2024-01-02T00:00:00.000", "2")), None)
+    other = (2, "http://g/2", t, 200, doc(("2024-01-01T00:00:00.000", "5")), None)
+    newer = (3, "http://g/1", t + dt.timedelta(days=1), 200, doc(("2024-01-03T00:00:00.000", "3")), None)
+    folder = f"{work}/state"
+
+    def land_and_run(rows, name):
+        spark.createDataFrame(rows, PAYLOADS).coalesce(1).write.parquet(f"{landing}/{name}")
+        stream = spark.readStream.schema(PAYLOADS).option("recursiveFileLookup", "true").parquet(landing)
+        T.start_waterml_stream(spark, store, series, stream, folder).awaitTermination()
+
+    land_and_run([older, other], "a")
+    land_and_run([newer], "b")
+    got = sorted((r["InfluxIdentifier"], r["DataValue"]) for r in T.waterml_stream_written(spark, store, folder).collect())
+    assert got == [("g1", 3.0), ("g2", 5.0)]
+    batch_store = PointsStore.create(spark, f"{work}/batch", spark.createDataFrame([], POINTS))
+    payloads = spark.createDataFrame([older, other, newer], PAYLOADS)
+    want = sorted((r["InfluxIdentifier"], r["DataValue"]) for r in S.sync_waterml(batch_store, series, payloads).written.collect())
+    assert got == want
