@@ -54,3 +54,21 @@ def test_marks_read_only_the_columns_they_need(spark, sf0001):
 def test_dimension_joins_are_planned_by_size(spark, sf0001):
     plan = plan_of(jobs.catalog_odm1(spark, sf0001))
     assert "BroadcastHashJoin" in plan
+
+
+def _jobs_run(spark, fn, data_dir, group):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        fn(spark, data_dir).write.format("noop").mode("overwrite").save()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_series(spark, sf0001, sf001):
+    small = _jobs_run(spark, jobs.sync_odm2, sf0001, "sync-small")
+    large = _jobs_run(spark, jobs.sync_odm2, sf001, "sync-large")
+    # Ten times the series; a per-series loop would multiply the jobs, runtime re-planning
+    # may add a few.
+    assert large <= small + 5, (small, large)
