@@ -20,7 +20,7 @@ from gaugeline.operators import points as P
 from gaugeline.operators import waterml as W
 from gaugeline.plans import refresh as R
 from gaugeline.plans import sync as S
-from gaugeline.session import new_work_dir
+from gaugeline.session import materialize, new_work_dir
 from gaugeline.sources import catalog_store
 from gaugeline.sources.points_store import PointsStore
 from gaugeline.sources.tables import Sources, scan_relational as _scan_relational
@@ -425,8 +425,10 @@ def sync_odm1(spark, data_dir):
     """Load new ODM1 values into a store holding the stored points; return the points written."""
     s = _src(spark, data_dir)
     store = _store(spark, s, "sync")
-    collisions = C.identifier_collisions(_odm1_catalog(s, lineage=True))
-    return S.sync_odm1(store, _listed_odm1(s), s.odm1_data_values, collisions=collisions).written
+    # The catalog feeds both the listed series and the collision report: write it once.
+    catalog = materialize(_odm1_catalog(s, lineage=True), "odm1-catalog")
+    return S.sync_odm1(store, O.odm1_series(catalog), s.odm1_data_values,
+                       collisions=C.identifier_collisions(catalog)).written
 
 
 def sync_waterml(spark, data_dir):
