@@ -63,3 +63,20 @@ def data_url_odm1(base: str, ns: str, wof, site_code, variable_code, method_id,
 def store_query_url(store_base: str, db: str, identifier) -> Column:
     """Store URL whose query returns every point of the series (``SELECT * FROM "id"``)."""
     return fill(STORE_QUERY_URL, store_base=store_base, db=db, identifier=_text(identifier))
+
+
+def with_start_date(url, mark) -> Column:
+    """The URL asking only for data from the mark's date on: ``startDT`` becomes that date.
+
+    Without a mark the URL is unchanged; a URL without ``startDT`` gets one appended.
+    Fetching from the mark's date re-reads at most that day, which the inclusive mark
+    drops again on load.
+    """
+    url = _text(url)
+    day = F.date_format(mark if isinstance(mark, Column) else F.col(mark), "yyyy-MM-dd")
+    replaced = F.regexp_replace(url, r"([?&])startDT=[^&#]*", F.concat(F.lit("$1startDT="), day))
+    appended = F.concat(url, F.when(url.contains("?"), F.lit("&")).otherwise(F.lit("?")),
+                        F.lit("startDT="), day)
+    return (F.when(day.isNull(), url)
+            .when(url.rlike(r"[?&]startDT="), replaced)
+            .otherwise(appended))

@@ -45,19 +45,36 @@ def _doc_id(url: str, fetched_at: _dt.datetime) -> int:
     return int.from_bytes(digest[:8], "big") & ((1 << 63) - 1)
 
 
+def fetch_from_marks(series: DataFrame, marks: DataFrame) -> DataFrame:
+    """Gauge series with their URL asking only for data from the series' mark on."""
+    from gaugeline.functions.urls import with_start_date
+
+    j = series.join(marks, "InfluxIdentifier", "left")
+    url = F.trim(F.col("url"))
+    return j.select("InfluxIdentifier", url.alias("url"),
+                    with_start_date(url, F.col("mark")).alias("fetch_url"))
+
+
 def fetch_payloads(series: DataFrame, partitions: int = 64,
                    make_transport: Callable[[], Transport] = http_transport) -> DataFrame:
-    """Fetch every distinct trimmed ``url`` of ``series`` and return landed payload rows."""
-    urls = series.select(F.trim(F.col("url")).alias("url")).where(F.col("url") != "").distinct()
+    """Fetch every distinct trimmed ``url`` of ``series`` and return landed payload rows.
+
+    When ``series`` has a ``fetch_url`` (see ``fetch_from_marks``) that address is requested,
+    and the payload is still recorded under ``url``, the catalog's address of the series.
+    """
+    url = F.trim(F.col("url"))
+    target = F.col("fetch_url") if "fetch_url" in series.columns else url
+    urls = (series.select(url.alias("url"), target.alias("fetch_url"))
+            .where(F.col("url") != "").distinct())
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = make_transport()
         for batch in batches:
             out = []
-            for url in batch["url"]:
+            for url, fetch_url in zip(batch["url"], batch["fetch_url"]):
                 now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 try:
-                    status, body = get(url)
+                    status, body = get(fetch_url)
                     error = None if status == 200 else f"HTTP status {status}"
                     body = body if status == 200 else None
                 except Exception as e:  # a failed request is data, not a failed job

@@ -36,3 +36,39 @@ def test_fetched_payloads_parse(spark):
     landed = fetch_payloads(series, partitions=1, make_transport=fake_transport)
     vals = W.waterml_values_prefixed(W.parse_payloads(landed)).collect()
     assert [(r["value_text"], r["UTCOffset"]) for r in vals] == [("1.5", -7.0)]
+
+
+def test_start_date_follows_the_mark(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from gaugeline.functions.urls import with_start_date
+
+    df = spark.createDataFrame([
+        ("http://g/dv/?sites=1&startDT=2023-01-01&statCd=3", dt.datetime(2024, 5, 6, 7, 8)),
+        ("http://g/dv/?sites=1", dt.datetime(2024, 5, 6)),
+        ("http://g/dv/?startDT=2023-01-01", None)], "u string, m timestamp_ntz")
+    got = [r["x"] for r in df.select(with_start_date(F.col("u"), F.col("m")).alias("x")).collect()]
+    assert got == ["http://g/dv/?sites=1&startDT=2024-05-06&statCd=3", "http://g/dv/?sites=1&startDT=2024-05-06",
+                   "http://g/dv/?startDT=2023-01-01"]
+
+
+def test_fetch_from_marks_records_the_catalog_url(spark):
+    import datetime as dt
+
+    from gaugeline.sources.fetch import fetch_from_marks
+
+    def echo_transport():
+        # The reply body is the requested address, so the test sees what was asked for.
+        def get(url):
+            return 200, url
+        return get
+
+    series = spark.createDataFrame([("a", " http://g.example/ok?startDT=2020-01-01")],
+                                   "InfluxIdentifier string, url string")
+    marks = spark.createDataFrame([("a", dt.datetime(2024, 2, 3, 4, 5))], "InfluxIdentifier string, mark timestamp_ntz")
+    rows = fetch_payloads(fetch_from_marks(series, marks), partitions=1,
+                          make_transport=echo_transport).collect()
+    assert [(r["url"], r["body"]) for r in rows] == [
+        ("http://g.example/ok?startDT=2020-01-01", "http://g.example/ok?startDT=2024-02-03")]
