@@ -364,7 +364,7 @@ def sync_all(spark, src, catalog_path: str, store: PointsStore, params=None) ->
     from gaugeline.sources import catalog_store
 
     params = params or C.CatalogParams()
-    catalog_store.create_catalog(spark, catalog_path)
+    catalog_store.ensure_catalog(spark, catalog_path)
     C.assert_registered(src.odm1_series_catalog, src.networks)
     build = R.materialized_build(R.build_catalog(src, params))
     catalog = R.refresh_catalog(spark, src, catalog_path, params, build=build)

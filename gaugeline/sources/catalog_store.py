@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,14 @@ def create_catalog(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], schemas.STORED_CATALOG).write.mode("overwrite").parquet(path)
 
 
+def ensure_catalog(spark: SparkSession, path: str) -> None:
+    """Create an empty catalog table unless one is already stored at ``path``."""
+    try:
+        spark.read.schema(schemas.STORED_CATALOG).parquet(path)
+    except AnalysisException:
+        create_catalog(spark, path)
+
+
 def scan_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored catalog with its declared schema: every row, all sources."""
     return spark.read.schema(schemas.STORED_CATALOG).parquet(path)

@@ -178,3 +178,13 @@ def test_odm1_series_from_a_stored_catalog(spark, odm1):
         ("db_one", 1), ("db_one", 2), ("db_two", 1)]
     only_two = O.odm1_series_from_catalog(rows, networks, name_contains="TWO")
     assert [r["source_name"] for r in only_two.collect()] == ["db_two"]
+
+
+def test_a_stored_catalog_is_kept_by_ensure(spark):
+    path = new_work_dir(spark, "catalog")
+    catalog_store.ensure_catalog(spark, path)
+    assert catalog_store.scan_catalog(spark, path).count() == 0
+    one = spark.createDataFrame([("X", "wof_x")], "Network string, InfluxIdentifier string")
+    catalog_store.catalog_append(spark, path, one)
+    catalog_store.ensure_catalog(spark, path)
+    assert catalog_store.scan_catalog(spark, path).count() == 1
