@@ -16,12 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Points and times are wall-clock values without zone; pin the session zone so
-    # conversions that pass through TIMESTAMP are exact.
-    "spark.sql.session.timeZone": "UTC",
-    # Dynamic partition overwrite makes re-writing one load idempotent.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
+# Not set here: the session time zone (results do not depend on it, all times are
+# wall-clock values) and the partition overwrite mode (each store write sets its own).
 
 
 def apply_recommended_conf(spark: SparkSession) -> None:
