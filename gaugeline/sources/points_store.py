@@ -176,8 +176,6 @@ class PointsStore:
         staged_path = f"{self.path}/compacting-{new_id}"
         current.write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.schema(schemas.POINTS).parquet(staged_path)
-        empty = self.spark.createDataFrame([], LOADED_POINTS)
-        (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("load_id").parquet(self.points_path))
-        self.spark.createDataFrame([], LOAD_LOG).write.mode("overwrite").parquet(self.log_path)
-        return self.append(staged, kind="compacted", load_id=new_id)
+        # One overwrite replaces every load with the compacted one and restarts the log; the
+        # staged copy stays until then, so a failure before it leaves the store unchanged.
+        return self.append(staged, kind="compacted", load_id=new_id, first=True)
