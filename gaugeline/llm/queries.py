@@ -7,21 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeline.llm.decontamination import contained_items
 from gaugeline.llm.packing import pack_sequences
+from gaugeline.llm.quality_classifier import classify, fit, is_rejected
+from gaugeline.llm.rule_ledger import passes, rule_ledger
 from gaugeline.llm.similarity_join import similarity_classes
 
+GOOD = "quality = 1 AND toxic = 0"  # what the labels call a document to keep
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's pieces lie in packed sequences of 2048 tokens."""
-    packed = pack_sequences(_table(spark, folder, "documents"), _tokenizer())
+    packed = pack_sequences(_table(spark, folder, "documents"), tokenizer_file())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
 
@@ -29,3 +34,22 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near copies, named by the smallest doc_id in it."""
     return similarity_classes(_table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return contained_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def rule_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule measurements and whether the standard policy keeps it."""
+    ledger = rule_ledger(_table(spark, folder, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         (~passes("base-1")).alias("base_failed"), passes("standard-1").alias("kept"), "failures")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's classifier scores and whether it is kept."""
+    docs = _table(spark, folder, "documents")
+    scores = classify(docs, fit(docs, _table(spark, folder, "labels"), GOOD))
+    return scores.withColumn("kept", ~is_rejected())

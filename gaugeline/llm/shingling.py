@@ -15,6 +15,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 20
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,11 +56,11 @@ def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and where each text's words start in that list."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_SPACES[data]
+    inside = ~gaps[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     text_starts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -76,6 +77,16 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         return _mix(sums), before[offsets]
 
 
+def word_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text: its bytes and the hashes of its words, here runs of letters or digits."""
+    data, offsets = string_buffers(column)
+    for first, last in _slices(offsets):
+        base = offsets[first]
+        words, bounds = _word_hashes(data[base:offsets[last]], offsets[first:last + 1] - base, _MARKS)
+        for i in range(last - first):
+            yield data[offsets[first + i]:offsets[first + i + 1]], words[bounds[i]:bounds[i + 1]]
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles of ``width`` words as sorted 64-bit hashes.
 
