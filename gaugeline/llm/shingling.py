@@ -87,6 +87,16 @@ def word_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield data[offsets[first + i]:offsets[first + i + 1]], words[bounds[i]:bounds[i + 1]]
 
 
+def space_word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of each text's words in order; words are what stands between white space."""
+    data, offsets = string_buffers(column)
+    for first, last in _slices(offsets):
+        base = offsets[first]
+        words, bounds = _word_hashes(data[base:offsets[last]], offsets[first:last + 1] - base)
+        for i in range(last - first):
+            yield words[bounds[i]:bounds[i + 1]]
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles of ``width`` words as sorted 64-bit hashes.
 
