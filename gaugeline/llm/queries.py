@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm.decontamination import contained_items
+from gaugeline.llm.lattice_model import score_documents
+from gaugeline.llm.license_rules import license_matches
+from gaugeline.llm.main_text import main_texts
 from gaugeline.llm.packing import pack_sequences
 from gaugeline.llm.quality_classifier import classify, fit, is_rejected
 from gaugeline.llm.rule_ledger import passes, rule_ledger
 from gaugeline.llm.similarity_join import similarity_classes
+from gaugeline.llm.warc_archives import read_archives, write_archives
+from gaugeline.session import materialize, new_work_dir
 
 GOOD = "quality = 1 AND toxic = 0"  # what the labels call a document to keep
 
@@ -53,3 +58,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     scores = classify(docs, fit(docs, _table(spark, folder, "labels"), GOOD))
     return scores.withColumn("kept", ~is_rejected())
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents show."""
+    return license_matches(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"), text_col="text")
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages into web archives under the checkpoint folder and read them back."""
+    archives = new_work_dir(spark, "archives")
+    archives = archives if "://" in archives or archives.startswith("file:") else f"file://{archives}"
+    written = materialize(write_archives(_table(spark, folder, "pages"), archives), "archive-list")
+    return read_archives(written, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents; a tenth of them, by id, is held out."""
+    return score_documents(_table(spark, folder, "documents"), "crc32(CAST(doc_id AS string)) % 10 = 0", tokenizer_file())
