@@ -68,14 +68,14 @@ def odm1_series_from_catalog(catalog: DataFrame, networks: DataFrame,
                              name_contains: str | None = None) -> DataFrame:
     """Distinct ODM1 series of a stored catalog (45 columns), with their database names.
 
-    A stored catalog row names its database only by network label and service id, so the
-    registry maps them back to ``source_name``; rows of other sources find no entry and
-    drop. ``name_contains`` keeps databases whose name contains it, ignoring case.
+    A stored catalog row names its database only by network label, so the registry maps it
+    back to ``source_name``: every database with that label. Rows of other sources find no entry
+    and drop. ``name_contains`` keeps databases whose name contains it, ignoring case.
     """
-    registry = networks.select("source_name", "Network", "SourceDataServiceID")
+    registry = networks.select("source_name", "Network")
     if name_contains is not None:
         registry = registry.where(F.lower("source_name").contains(name_contains.lower()))
-    rows = catalog.join(registry, ["Network", "SourceDataServiceID"])
+    rows = catalog.join(registry, "Network")
     return rows.select(*ODM1_KEY, "InfluxIdentifier").dropDuplicates(ODM1_KEY)
 
 

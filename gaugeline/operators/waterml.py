@@ -58,8 +58,10 @@ _corrupt_record string
 
 WELL_FORMED_SCHEMA = "_corrupt_record string"
 
-# Root element after an optional XML declaration and comments: prefix and local name.
-_ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?:[^-]|-[^-])*-->\s*)*<([A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)"
+# Root element after the prolog (declaration, processing instructions, comments and document
+# type, in any order): prefix and local name.
+_ROOT = (r"(?s)^\uFEFF?(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
+         r"<([\p{L}_][\w.-]*:)?([\p{L}_][\w.-]*)")
 
 ERROR_REASONS = ["fetch_failed", "empty", "not_xml", "no_target", "missing_header",
                  "missing_nodata", "bad_value"]
@@ -92,6 +94,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         (F.col("body").isNotNull() & F.col("kind").isNull()).alias("_empty_body"),
         F.regexp_like(F.coalesce(F.col("body"), F.lit("")), F.lit(_ROOT)).alias("_has_root"),
     )
+    # Exploding one struct is a step that Spark doesn't merge with the many uses below, so each
+    # body is parsed once.
+    parsed = parsed.select(F.explode(F.array(F.struct(*parsed.columns))).alias("p")).select("p.*")
     corrupt = F.coalesce(F.col("sites_doc._corrupt_record"), F.col("values_doc._corrupt_record"),
                          F.col("other_doc._corrupt_record"))
     ts = F.get(F.col("values_doc.timeSeries"), 0)

@@ -91,6 +91,7 @@ def join_odm1_metadata(spark, data_dir):
 def join_network_registry(spark, data_dir):
     """Each ODM1 series row with its database's network label, service path and id."""
     s = _src(spark, data_dir)
+    C.assert_registered(s.odm1_series_catalog, s.networks)
     return C.join_network_registry(s.odm1_series_catalog, s.networks).select(
         *schemas.ODM1_KEY, "Network", "wof", "SourceDataServiceID")
 
@@ -451,6 +452,12 @@ def sync_all(spark, data_dir):
     return run_sync_all(spark, data_dir).written
 
 
+def sync_stored_catalog(spark, data_dir):
+    """Run all three loads for the series of the stored catalog; return the points written."""
+    s = _src(spark, data_dir)
+    return S.sync_stored_catalog(s, refresh_catalog(spark, data_dir), _store(spark, s, "sync")).written
+
+
 def load_counts(spark, data_dir):
     """Per-series counts of one scheduled run: found, after the mark, clean, written."""
     return run_sync_all(spark, data_dir).counts

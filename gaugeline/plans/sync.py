@@ -258,7 +258,11 @@ def latest_payloads(payloads: DataFrame, urls: DataFrame) -> DataFrame:
 
 
 def waterml_annotated(series: DataFrame, parsed: DataFrame, marks: DataFrame) -> DataFrame:
-    """Value rows of each gauge series' latest document with mark and flags."""
+    """Value rows of each gauge series' latest document with mark and flags.
+
+    The body of a failed fetch is never loaded, even if it would parse.
+    """
+    parsed = parsed.where(~F.col("reason").eqNullSafe("fetch_failed"))
     docs = parsed.select("doc_id", "url")
     lm = _with_cut(series.join(marks, "InfluxIdentifier", "left"), precise=True)
     sd = lm.join(docs, "url")
@@ -331,8 +335,7 @@ def errors_by_series(series: DataFrame, payloads: DataFrame, marks: DataFrame) -
     doc_errors = s.select("InfluxIdentifier", doc_reason.alias("error"))
     annotated = waterml_annotated(series, parsed, marks)
     lost = (annotated.groupBy("InfluxIdentifier")
-            .agg(F.count_if("in_delta").alias("d"),
-                 F.count_if(F.col("in_delta") & F.col("clean")).alias("c"))
+            .agg(F.count(F.lit(1)).alias("d"), F.count_if("clean").alias("c"))
             .where((F.col("d") > 0) & (F.col("c") == 0))
             .select("InfluxIdentifier", F.lit("all_rejected").alias("error")))
     errors = doc_errors.unionByName(lost).where(F.col("error").isNotNull())
@@ -369,14 +372,28 @@ def sync_all(spark, src, catalog_path: str, store: PointsStore, params=None) ->
     build = R.materialized_build(R.build_catalog(src, params))
     catalog = R.refresh_catalog(spark, src, catalog_path, params, build=build)
     collisions = materialize(C.identifier_collisions(build.lineage), "collisions")
+    return _load_all(src, catalog, store, O.odm1_series(build.odm1), O.odm2_series(build.odm2, src.odm2_results),
+                     gauge_series(build.gauges), collisions)
+
+
+def sync_stored_catalog(src, catalog: DataFrame, store: PointsStore) -> SystemRun:
+    """Run the three loads for the series of a catalog as it is stored, without rebuilding it.
+
+    Series that the catalog no longer names, or doesn't name yet, load nothing.
+    """
+    return _load_all(src, catalog, store, O.odm1_series_from_catalog(catalog, src.networks),
+                     O.odm2_series(catalog, src.odm2_results), gauge_series(catalog), None)
+
+
+def _load_all(src, catalog: DataFrame, store: PointsStore, odm1_listed: DataFrame, odm2_listed: DataFrame,
+              gauges_listed: DataFrame, collisions: DataFrame | None) -> SystemRun:
+    """The three loads, each against the marks from before any of them."""
     first = store.next_load_id()
     marks = store.snapshot_marks(f"run={first}")
-    odm1 = sync_odm1(store, O.odm1_series(build.odm1), src.odm1_data_values, marks=marks,
-                     collisions=collisions, load_id=first)
-    odm2 = sync_odm2(store, O.odm2_series(build.odm2, src.odm2_results), src.odm2_values,
-                     marks=marks, collisions=collisions, load_id=first + 1)
-    gauges = sync_waterml(store, gauge_series(build.gauges), src.waterml_payloads, marks=marks,
-                          collisions=collisions, load_id=first + 2)
+    odm1 = sync_odm1(store, odm1_listed, src.odm1_data_values, marks=marks, collisions=collisions, load_id=first)
+    odm2 = sync_odm2(store, odm2_listed, src.odm2_values, marks=marks, collisions=collisions, load_id=first + 1)
+    gauges = sync_waterml(store, gauges_listed, src.waterml_payloads, marks=marks, collisions=collisions,
+                          load_id=first + 2)
     written = P.collapse_repeats(odm1.written.unionByName(odm2.written).unionByName(gauges.written))
     counts = odm1.counts.unionByName(odm2.counts).unionByName(gauges.counts)
     failures = odm1.failures.unionByName(odm2.failures).unionByName(gauges.failures)

@@ -2,7 +2,7 @@
 
 Layout under the store folder:
 
-* ``points/load_id=N/``: the points written by load ``N``, sorted by series and time so
+* ``points/load_id=N/``: the points written by load ``N``, one per series and time, sorted so
   Parquet row-group statistics let series and time filters skip data;
 * ``loads/``: one row per load (id, kind, row count, rows without a value, time written).
 
@@ -87,13 +87,17 @@ class PointsStore:
         """The points of one load (partition pruning reads only its folder)."""
         return self.loads().where(F.col("load_id") == F.lit(load_id)).select(*P.POINT_COLUMNS)
 
+    def _stored_loads(self) -> set[int]:
+        """Ids of the loads whose files are there, logged or not."""
+        return {int(f.rpartition("load_id=")[2].partition("/")[0])
+                for f in self.loads().inputFiles() if "load_id=" in f}
+
     def current(self) -> DataFrame:
         """Current points: one per (series, time), newest load first.
 
         With a single load nothing needs resolving and the scan is returned as is.
         """
-        rows = [r for r in self._log_rows() if (r["n_points"] or 0) > 0]
-        if len(rows) <= 1:
+        if len(self._stored_loads()) <= 1:
             return self.loads().select(*P.POINT_COLUMNS)
         return P.resolve_current(self.loads())
 
@@ -105,7 +109,8 @@ class PointsStore:
         the marks over the current points and no resolution shuffle is needed.
         """
         rows = [r for r in self._log_rows() if (r["n_points"] or 0) > 0]
-        if all((r["n_invalid"] or 0) == 0 for r in rows[1:]):
+        logged = self._stored_loads() <= {r["load_id"] for r in rows}
+        if logged and all((r["n_invalid"] or 0) == 0 for r in rows[1:]):
             return P.marks(self.loads())
         return P.marks(self.current())
 
@@ -128,6 +133,8 @@ class PointsStore:
                first: bool = False) -> DataFrame:
         """Write ``points`` as load ``load_id`` (next free id by default) and return them.
 
+        Points repeated within the load are stored once: the greatest value, then offset.
+
         The returned DataFrame reads the written files back, so later jobs see exactly the
         rows that were stored, not a re-evaluation of the lineage that produced them.
         """
@@ -135,7 +142,7 @@ class PointsStore:
             load_id = self.next_load_id()
         # Row counts are observed while the load is written, without a second pass.
         seen = Observation(f"load-{load_id}")
-        staged = (points.select(*P.POINT_COLUMNS)
+        staged = (P.collapse_repeats(points)
                   .observe(seen, F.count(F.lit(1)).alias("n"),
                            F.count_if(~is_number("DataValue")).alias("bad"))
                   .withColumn("load_id", F.lit(load_id).cast("long"))
@@ -145,6 +152,10 @@ class PointsStore:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
          .partitionBy("load_id").parquet(self.points_path))
         stats = seen.get
+        if not stats.get("n", 0) and load_id in self._stored_loads():
+            # Nothing was written, so nothing replaced an earlier attempt of the same load.
+            (self.spark.createDataFrame([], schemas.POINTS).write.mode("overwrite")
+             .parquet(f"{self.points_path}/load_id={load_id}"))
         self._log(load_id, kind, stats.get("n", 0), stats.get("bad", 0), replace=first)
         return self.load(load_id)
 
@@ -168,8 +179,7 @@ class PointsStore:
 
     def compact(self) -> DataFrame:
         """Fold all loads into one new load holding only the current points."""
-        rows = self._log_rows()
-        if len([r for r in rows if (r["n_points"] or 0) > 0]) <= 1:
+        if len(self._stored_loads()) <= 1:
             return self.current()
         new_id = self.next_load_id()
         current = self.current()

@@ -8,16 +8,21 @@ from gaugeline.operators import observations as O
 from gaugeline.plans import sync as S
 from gaugeline.session import new_work_dir
 from gaugeline.sources.points_store import PointsStore
-from gaugeline.sources.tables import Sources
+from gaugeline.sources.tables import Sources, table_path
 from gaugeline.streaming import sync as T
 
 PARAMS = C.CatalogParams()
 
 
 def _table_stream(spark, data_dir: str, name: str):
-    """A file stream over one source table's files in ``data_dir``."""
-    return (spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+    """A file stream over one source table, be it a single file or a folder of part files.
+
+    A stream's path must be a folder or a pattern; the braces make the table's own path a
+    pattern that only it matches.
+    """
+    path = table_path(data_dir, name)
+    folder, _, file = path.rpartition("/")
+    return spark.readStream.schema(schemas.TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{file}}}")
 
 
 def stream_sync(spark, data_dir):
