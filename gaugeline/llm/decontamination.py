@@ -72,7 +72,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     lengths = sorted(r.length for r in keys.select("length").distinct().collect())
 
     minima = ", ".join(
-        f"transform(sequence(0, (size(s) - 1) div {n}), k -> struct({n} AS length, array_min(slice(s, int(k) * {n} + 1, {n})) AS hash))"
+        f"transform(sequence(0, greatest(size(s) - 1, 0) div {n}), k -> struct({n} AS length, array_min(slice(s, int(k) * {n} + 1, {n})) AS hash))"
         for n in lengths) or "CAST(array() AS array<struct<length: int, hash: bigint>>)"
     found = (docs.select("doc", F.explode(F.expr(f"transform(array({shingles_sql('text')}), s -> concat({minima}))[0]")).alias("b"))
              .select("doc", "b.length", "b.hash")

@@ -180,8 +180,8 @@ def extract(html: str) -> str:
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", text_col: str = "main_text") -> DataFrame:
-    """The pages' columns without ``html_col``, and their main text; empty for a null page."""
-    kept = [c for c in pages.columns if c != html_col]
+    """The pages' columns without ``html_col``, and ``text_col``, their main text; empty for a null page."""
+    kept = [c for c in pages.columns if c not in (html_col, text_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -163,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame, good: str, id_col: str = "doc_id", t
     if (y >= 0).sum() < 20 or len(set(y[y >= 0])) < 2:
         return None
     words = [np.array(w.values.to_numpy(zero_copy_only=False), np.int64).view(np.uint64) for w in rows["words"]]
-    labelled_at = np.flatnonzero(y >= 0)
+    labelled_at = np.random.default_rng(0).permutation(np.flatnonzero(y >= 0))
     train, held = labelled_at[np.arange(len(labelled_at)) % 4 > 0], labelled_at[::4]
     telling = _telling_words([words[i] for i in train], y[train].astype(float))
     style = np.array([s.values.to_numpy() for s in rows["style"]])

@@ -72,7 +72,7 @@ def measurements(text: str) -> Column:
     and count if they hold a word.
     """
     text = f"coalesce({text}, '')"
-    trimmed = f"btrim({text}, ' \\t\\n\\u000b\\f\\r')"
+    trimmed = f"btrim({text}, ' \\t\\n\\u000b\\u000c\\r')"
     words = f"IF({trimmed} = '', CAST(array() AS array<string>), split({trimmed}, '{WORD_GAPS}'))"
     lines = f"filter(split({text}, '\\\\n'), x -> x RLIKE '[^ \\\\t-\\\\r]')"
     counted = _bind(lines, "l", "struct(size(l) AS n, size(l) - size(array_distinct(l)) AS again)")
