@@ -11,7 +11,6 @@ import json
 import re
 from collections.abc import Iterator
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +36,10 @@ class WordEncoder:
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.plain = self._without_splitting(json.loads(definition))
+        if self.plain:
+            vocabulary = self.plain.get_vocab()
+            self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
     @staticmethod
     def _without_splitting(definition: dict) -> Tokenizer | None:
@@ -67,13 +70,20 @@ class WordEncoder:
                 plain.append((word, text.lower()))
             else:
                 rest.append((word, text))
-        for tokenizer, group in ((self.plain, plain), (self.whole, rest)):
-            for start in range(0, len(group), 10_000):
-                part = group[start:start + 10_000]
-                found = tokenizer.encode_batch_fast([text for _, text in part], add_special_tokens=False)
-                for (word, _), tokens in zip(part, found, strict=True):
-                    ids = tokens.ids
-                    yield word, pack(f"<{len(ids)}I", *ids)
+        for start in range(0, len(rest), 10_000):
+            part = rest[start:start + 10_000]
+            found = self.whole.encode_batch_fast([text for _, text in part], add_special_tokens=False)
+            for (word, _), tokens in zip(part, found, strict=True):
+                yield word, np.array(tokens.ids, "<u4").tobytes()
+        # Plain words end with their only word-end token, so many are encoded as one text.
+        for start in range(0, len(plain), 20_000):
+            part = plain[start:start + 20_000]
+            joined = [" ".join([text for _, text in part[i:i + 100]]) for i in range(0, len(part), 100)]
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in self.plain.encode_batch_fast(joined, add_special_tokens=False)])
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            data = ids.tobytes()
+            for (word, _), first, last in zip(part, [0, *ends[:-1]], ends, strict=True):
+                yield word, data[first:last]
 
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """A dictionary that holds all the words."""
