@@ -15,6 +15,7 @@ groups older than any series needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from gaugeline.operators import observations as O
 from gaugeline.operators import points as P
 from gaugeline.operators import waterml as W
 from gaugeline.session import materialize
+from gaugeline.sources.fetch import PAYLOAD_SCHEMA, Transport, fetch_from_marks, fetch_payloads, http_transport
 from gaugeline.sources.points_store import PointsStore
 
 ODM1_KEY = schemas.ODM1_KEY
@@ -322,6 +324,23 @@ def sync_waterml(store: PointsStore, series: DataFrame, payloads: DataFrame, *,
     return SyncResult(written, counts, failures, load_id)
 
 
+def fetch_and_sync_waterml(store: PointsStore, series: DataFrame, landing: str, *, partitions: int = 64,
+                           make_transport: Callable[[], Transport] = http_transport) -> SyncResult:
+    """Fetch each gauge series' document from its mark on, land the replies and load them.
+
+    Replies are written to a folder of this load under ``landing`` before they are parsed, so a
+    retried parse asks no server again.
+    """
+    spark = store.spark
+    load_id = store.next_load_id()
+    marks = store.snapshot_marks(f"load_id={load_id}")
+    folder = f"{landing.rstrip('/')}/load_id={load_id}"
+    replies = fetch_payloads(fetch_from_marks(series, marks), partitions, make_transport)
+    replies.write.mode("overwrite").parquet(folder)
+    landed = spark.read.schema(PAYLOAD_SCHEMA).parquet(folder)
+    return sync_waterml(store, series, landed, marks=marks, load_id=load_id)
+
+
 def errors_by_series(series: DataFrame, payloads: DataFrame, marks: DataFrame) -> DataFrame:
     """All error reasons per gauge series: a failed latest document, or all rows lost.
 

@@ -17,6 +17,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.urls import with_start_date
+
+GROUP_CHARS = 16_000_000  # a task hands on its replies when they hold so many characters
 PAYLOAD_SCHEMA = ("doc_id bigint, url string, fetched_at timestamp_ntz, status int, "
                   "body string, error string")
 
@@ -46,13 +49,16 @@ def _doc_id(url: str, fetched_at: _dt.datetime) -> int:
 
 
 def fetch_from_marks(series: DataFrame, marks: DataFrame) -> DataFrame:
-    """Gauge series with their URL asking only for data from the series' mark on."""
-    from gaugeline.functions.urls import with_start_date
+    """Gauge series with their URL asking only for data from the series' mark on.
 
-    j = series.join(marks, "InfluxIdentifier", "left")
-    url = F.trim(F.col("url"))
-    return j.select("InfluxIdentifier", url.alias("url"),
-                    with_start_date(url, F.col("mark")).alias("fetch_url"))
+    Series that share a URL share one request, from the earliest of their marks; if one of them
+    has no mark, the request is for all data.
+    """
+    series = series.select("InfluxIdentifier", F.trim(F.col("url")).alias("url"))
+    start = F.when(F.count("mark") == F.count(F.lit(1)), F.min("mark")).alias("start")
+    starts = series.join(marks, "InfluxIdentifier", "left").groupBy("url").agg(start)
+    return series.join(starts, "url").select(
+        "InfluxIdentifier", "url", with_start_date(F.col("url"), F.col("start")).alias("fetch_url"))
 
 
 def fetch_payloads(series: DataFrame, partitions: int = 64,
@@ -69,8 +75,9 @@ def fetch_payloads(series: DataFrame, partitions: int = 64,
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = make_transport()
+        names = ["doc_id", "url", "fetched_at", "status", "body", "error"]
         for batch in batches:
-            out = []
+            out, held = [], 0
             for url, fetch_url in zip(batch["url"], batch["fetch_url"]):
                 now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 try:
@@ -80,6 +87,11 @@ def fetch_payloads(series: DataFrame, partitions: int = 64,
                 except Exception as e:  # a failed request is data, not a failed job
                     status, body, error = 0, None, f"{type(e).__name__}: {e}"
                 out.append((_doc_id(url, now), url, now, int(status), body, error))
-            yield pd.DataFrame(out, columns=["doc_id", "url", "fetched_at", "status", "body", "error"])
+                held += len(body or "")
+                if held >= GROUP_CHARS:
+                    yield pd.DataFrame(out, columns=names)
+                    out, held = [], 0
+            if out:
+                yield pd.DataFrame(out, columns=names)
 
     return urls.repartition(partitions).mapInPandas(fetch, PAYLOAD_SCHEMA)

@@ -4,18 +4,21 @@ Layout under the store folder:
 
 * ``points/load_id=N/``: the points written by load ``N``, one per series and time, sorted so
   Parquet row-group statistics let series and time filters skip data;
+* ``load_marks/load_id=N/``: per series, the time of the last point with a value in load ``N``;
 * ``loads/``: one row per load (id, kind, row count, rows without a value, time written).
 
 A write never rewrites another load. Re-writing load ``N`` (a retried task or a replayed
 streaming batch) replaces only that load's partition, so it is idempotent. The current
 store is resolved on read: per (series, time) the newest load wins, and within a load the
-greatest value, then the greatest offset. ``compact`` folds all loads into one.
+greatest value, then the greatest offset. ``compact`` adds a load that holds all current points;
+from then on older loads are not read, and their folders may be removed to free space.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,41 +82,66 @@ class PointsStore:
         rows = self._log_rows()
         return (max(r["load_id"] for r in rows) + 1) if rows else 0
 
-    def loads(self) -> DataFrame:
-        """All stored points with their ``load_id``."""
+    def _files(self) -> DataFrame:
         return self.spark.read.schema(LOADED_POINTS).parquet(self.points_path)
 
+    def _first_load(self, log: list | None = None) -> int:
+        """The newest compacted load, which replaces all older ones; 0 without one."""
+        log = self._log_rows() if log is None else log
+        return max((r["load_id"] for r in log if r["kind"] == "compacted"), default=0)
+
+    def loads(self) -> DataFrame:
+        """The points of all loads in use, with their ``load_id``."""
+        return self._files().where(F.col("load_id") >= F.lit(self._first_load()))
+
     def load(self, load_id: int) -> DataFrame:
         """The points of one load (partition pruning reads only its folder)."""
-        return self.loads().where(F.col("load_id") == F.lit(load_id)).select(*P.POINT_COLUMNS)
+        return self._files().where(F.col("load_id") == F.lit(load_id)).select(*P.POINT_COLUMNS)
 
-    def _stored_loads(self) -> set[int]:
-        """Ids of the loads whose files are there, logged or not."""
-        return {int(f.rpartition("load_id=")[2].partition("/")[0])
-                for f in self.loads().inputFiles() if "load_id=" in f}
+    def _stored_loads(self, first: int) -> set[int]:
+        """Ids from ``first`` on of the loads whose files are there, logged or not."""
+        found = {int(f.rpartition("load_id=")[2].partition("/")[0])
+                 for f in self._files().inputFiles() if "load_id=" in f}
+        return {i for i in found if i >= first}
 
     def current(self) -> DataFrame:
         """Current points: one per (series, time), newest load first.
 
         With a single load nothing needs resolving and the scan is returned as is.
         """
-        if len(self._stored_loads()) <= 1:
-            return self.loads().select(*P.POINT_COLUMNS)
-        return P.resolve_current(self.loads())
+        loads = self.loads()
+        if len(self._stored_loads(self._first_load())) <= 1:
+            return loads.select(*P.POINT_COLUMNS)
+        return P.resolve_current(loads)
 
     def marks(self) -> DataFrame:
         """Per series, the time of the last current point that has a value.
 
         When no load after the first stored a NaN or NULL value, a point with a value can
         only be replaced by another point with a value, so the marks over all loads equal
-        the marks over the current points and no resolution shuffle is needed.
+        the marks over the current points. Then the marks kept with each load are enough, and
+        no point is read.
         """
-        rows = [r for r in self._log_rows() if (r["n_points"] or 0) > 0]
-        logged = self._stored_loads() <= {r["load_id"] for r in rows}
+        log = self._log_rows()
+        first = self._first_load(log)
+        rows = [r for r in log if r["load_id"] >= first and (r["n_points"] or 0) > 0]
+        logged = self._stored_loads(first) <= {r["load_id"] for r in rows}
         if logged and all((r["n_invalid"] or 0) == 0 for r in rows[1:]):
-            return P.marks(self.loads())
+            return self._marks_of_loads([r["load_id"] for r in rows])
         return P.marks(self.current())
 
+    def _load_marks_path(self, load_id: int) -> str:
+        return f"{self.path}/load_marks/load_id={load_id}"
+
+    def _marks_of_loads(self, load_ids: list[int]) -> DataFrame:
+        if not load_ids:
+            return self.spark.createDataFrame([], MARKS)
+        try:
+            kept = self.spark.read.schema(MARKS).parquet(*map(self._load_marks_path, load_ids))
+        except AnalysisException:  # a load written before marks were kept has none
+            return P.marks(self.loads())
+        return kept.groupBy("InfluxIdentifier").agg(F.max("mark").alias("mark"))
+
     def snapshot_marks(self, label: str) -> DataFrame:
         """Write the current marks once and return them read back.
 
@@ -152,12 +180,18 @@ class PointsStore:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
          .partitionBy("load_id").parquet(self.points_path))
         stats = seen.get
-        if not stats.get("n", 0) and load_id in self._stored_loads():
+        if not stats.get("n", 0) and load_id in self._stored_loads(load_id):
             # Nothing was written, so nothing replaced an earlier attempt of the same load.
             (self.spark.createDataFrame([], schemas.POINTS).write.mode("overwrite")
              .parquet(f"{self.points_path}/load_id={load_id}"))
+        written = self.load(load_id)
+        P.marks(written).write.mode("overwrite").parquet(self._load_marks_path(load_id))
         self._log(load_id, kind, stats.get("n", 0), stats.get("bad", 0), replace=first)
-        return self.load(load_id)
+        return written
+
+    def reserve(self, load_id: int, kind: str) -> None:
+        """Log a load before it is written, so that no other load takes its id."""
+        self._log(load_id, kind, 0, 0)
 
     def _log(self, load_id: int, kind: str, n_points: int, n_invalid: int,
              replace: bool = False) -> None:
@@ -178,14 +212,11 @@ class PointsStore:
         return self.current()
 
     def compact(self) -> DataFrame:
-        """Fold all loads into one new load holding only the current points."""
-        if len(self._stored_loads()) <= 1:
+        """Write all current points as one new load, which replaces the older ones for readers.
+
+        Nothing is overwritten: until the new load is logged, readers use the older loads, so a
+        compaction may stop at any point.
+        """
+        if len(self._stored_loads(self._first_load())) <= 1:
             return self.current()
-        new_id = self.next_load_id()
-        current = self.current()
-        staged_path = f"{self.path}/compacting-{new_id}"
-        current.write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(schemas.POINTS).parquet(staged_path)
-        # One overwrite replaces every load with the compacted one and restarts the log; the
-        # staged copy stays until then, so a failure before it leaves the store unchanged.
-        return self.append(staged, kind="compacted", load_id=new_id, first=True)
+        return self.append(self.current(), kind="compacted")

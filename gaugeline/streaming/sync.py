@@ -66,6 +66,7 @@ class _StreamState:
         used = self.batch_loads().agg(F.max("load_id")).first()[0]
         if used is not None:
             load_id = max(load_id, int(used) + 1)
+        self.store.reserve(load_id, "stream")
         self.spark.createDataFrame([(int(batch_id), int(load_id))], BATCH_LOADS).write.mode(
             "append").parquet(f"{self.folder}/batch_loads")
         return load_id

@@ -72,3 +72,36 @@ def test_fetch_from_marks_records_the_catalog_url(spark):
                           make_transport=echo_transport).collect()
     assert [(r["url"], r["body"]) for r in rows] == [
         ("http://g.example/ok?startDT=2020-01-01", "http://g.example/ok?startDT=2024-02-03")]
+
+
+def test_series_are_fetched_from_their_marks_landed_and_loaded(spark):
+    import datetime as dt
+
+    from gaugeline.plans.sync import fetch_and_sync_waterml
+    from gaugeline.session import new_work_dir
+    from gaugeline.sources.points_store import PointsStore
+
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), spark.createDataFrame(
+        [("a", dt.datetime(2023, 12, 1), 1.0, -7.0)],
+        "InfluxIdentifier string, DateTime timestamp_ntz, DataValue double, UTCOffset double"))
+    series = spark.createDataFrame([("a", "http://g.example/ok"), ("b", "http://g.example/missing")],
+                                   "InfluxIdentifier string, url string")
+    landing = new_work_dir(spark, "landing")
+    result = fetch_and_sync_waterml(store, series, landing, partitions=2, make_transport=fake_transport)
+    assert [(r["InfluxIdentifier"], r["DateTime"], r["DataValue"]) for r in result.written.collect()] == [
+        ("a", dt.datetime(2024, 1, 1), 1.5)]
+    assert [(r["InfluxIdentifier"], r["reason"]) for r in result.failures.collect()] == [("b", "fetch_failed")]
+    assert spark.read.parquet(landing).count() == 2
+
+
+def test_series_with_one_url_are_fetched_from_the_earliest_mark(spark):
+    import datetime as dt
+
+    from gaugeline.sources.fetch import fetch_from_marks
+
+    series = spark.createDataFrame([("a", "http://g/1"), ("b", "http://g/1"), ("a", "http://g/2"), ("c", "http://g/2")],
+                                   "InfluxIdentifier string, url string")
+    marks = spark.createDataFrame([("a", dt.datetime(2024, 2, 3)), ("b", dt.datetime(2024, 1, 2))],
+                                  "InfluxIdentifier string, mark timestamp_ntz")
+    assert {r["fetch_url"] for r in fetch_from_marks(series, marks).collect()} == {
+        "http://g/1?startDT=2024-01-02", "http://g/2"}

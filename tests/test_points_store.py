@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from gaugeline.session import new_work_dir
 from gaugeline.sources.points_store import PointsStore
 
@@ -61,6 +63,41 @@ def test_compact_keeps_current_points(spark):
     assert store.loads().select("load_id").distinct().count() == 1
 
 
+def test_loads_after_a_compaction_count_and_older_ones_do_not(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _pts(spark, [("a", T0, 1.0, -7.0)]))
+    store.append(_pts(spark, [("a", T0, 2.0, -7.0)]), "x")
+    store.compact()
+    store.append(_pts(spark, [("a", T0 + dt.timedelta(hours=1), 3.0, -7.0)]), "x")
+    store.append(_pts(spark, [("a", T0, 9.0, -7.0)]), "x", load_id=0)
+    assert _current(store) == [("a", T0, 2.0, -7.0), ("a", T0 + dt.timedelta(hours=1), 3.0, -7.0)]
+    assert [tuple(r) for r in store.marks().collect()] == [("a", T0 + dt.timedelta(hours=1))]
+
+
+def test_a_compaction_that_stops_before_its_log_row_changes_nothing(spark, monkeypatch):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _pts(spark, [("a", T0, 1.0, -7.0)]))
+    store.append(_pts(spark, [("b", T0, 2.0, -7.0)]), "x")
+    before = _current(store)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(PointsStore, "_log", stop)
+        with pytest.raises(RuntimeError):
+            store.compact()
+    assert _current(store) == before
+    store.append(_pts(spark, [("b", T0, 5.0, -7.0)]), "x")
+    assert _current(store) == [("a", T0, 1.0, -7.0), ("b", T0, 5.0, -7.0)]
+
+
+def test_marks_read_no_points(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _pts(spark, [("a", T0, 1.0, -7.0)]))
+    store.append(_pts(spark, [("b", T0, 2.0, -7.0)]), "x")
+    marks = store.marks()
+    assert marks.inputFiles() and not any("/points/" in f for f in marks.inputFiles())
+    assert sorted(tuple(r) for r in marks.collect()) == [("a", T0), ("b", T0)]
+
+
 def test_range_read_bounds_are_exclusive_in_all_four_combinations(spark):
     from gaugeline.operators import points as P
 
