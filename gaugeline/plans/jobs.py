@@ -477,8 +477,8 @@ def declared_vs_loaded(spark, data_dir):
 def store_compaction(spark, data_dir):
     """Upsert every ODM2 value over the stored points, then fold all loads into one.
 
-    The store afterwards holds a single load whose points equal the resolved store before
-    compaction, so reads no longer need to resolve loads.
+    Readers then use a single load whose points equal the resolved store before compaction, so
+    they no longer need to resolve loads.
     """
     s = _src(spark, data_dir)
     store = _store(spark, s, "points")
