@@ -50,51 +50,61 @@ def vocabulary_pieces(tokenizer_file: str) -> tuple[dict[bytes, float], dict[byt
     return {k: v / total for k, v in inner.items()}, {k: v / total for k, v in final.items()}
 
 
-def _forward(word: bytes, inner: dict[bytes, float], final: dict[bytes, float]) -> tuple[list[float], float]:
-    """Probability of reaching each place in the word, and the log10 of the factor taken out."""
+def _forward(word: bytes, inner: dict[bytes, float], final: dict[bytes, float]) -> tuple[list[float], list[int]]:
+    """Probability of reaching each place in the word, and how often 1e-200 was taken out of it."""
     n = len(word)
     reach = [1.0] + [0.0] * n
-    taken = 0.0
+    taken = [0] * (n + 1)
     for i in range(n):
-        if 0 < reach[i] < 1e-200:
+        taken[i] += taken[i - 1] if i else 0
+        here = reach[i]
+        if 0 < here < 1e-200:
             for k in range(i, min(n, i + LONGEST_PIECE) + 1):
                 reach[k] *= 1e200
-            taken -= 200
-        here = reach[i]
+            taken[i] += 1
+            here = reach[i]
         if here:
             for j in range(i + 1, min(n - 1, i + LONGEST_PIECE) + 1):
                 if p := inner.get(word[i:j]):
                     reach[j] += here * p
             if n - i <= LONGEST_PIECE and (p := final.get(word[i:])):
                 reach[n] += here * p
+    taken[n] = taken[n - 1] if n else 0
     return reach, taken
 
 
 def spelling_log10(word: bytes, inner: dict[bytes, float], final: dict[bytes, float]) -> float:
     """log10 of the summed probability of all ways to spell the word."""
     reach, taken = _forward(word, inner, final)
-    return math.log10(reach[-1]) + taken if reach[-1] else -300.0 + taken
+    return (math.log10(reach[-1]) if reach[-1] else -300.0) - 200 * taken[-1]
+
+
+def piece_shares(word: bytes, inner: dict[bytes, float], final: dict[bytes, float]) -> Iterator[tuple[bytes, bool, float]]:
+    """How often each piece (and whether it ends the word) is expected in the word's segmentations.
+
+    Going back from the end, each place passes its share on to the places it was reached from.
+    """
+    reach, taken = _forward(word, inner, final)
+    n = len(word)
+    share = [0.0] * n + [1.0 if reach[n] else 0.0]
+    for j in range(n, 0, -1):
+        if share[j]:
+            pieces = final if j == n else inner
+            for i in range(max(0, j - LONGEST_PIECE), j):
+                if reach[i] and (p := pieces.get(word[i:j])):
+                    part = reach[i] * p / reach[j] * (1e200 if taken[i] < taken[j] else 1.0) * share[j]
+                    share[i] += part
+                    yield word[i:j], j == n, part
 
 
 def _expected_pieces(inner: dict[bytes, float], final: dict[bytes, float]):
-    """For words, how often each piece is expected in their segmentations."""
+    """Expected numbers of pieces, added up over a task's words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: Counter = Counter()
         for batch in batches:
             for word in batch.column(0).to_pylist():
-                n = len(word)
-                if n > 40:
-                    continue  # such words are data, not spelling; they are scored all the same
-                reach, _ = _forward(word, inner, final)
-                if not reach[n]:
-                    continue
-                rest = [0.0] * n + [1 / reach[n]]
-                for i in range(n - 1, -1, -1):
-                    for j in range(i + 1, min(n, i + LONGEST_PIECE) + 1):
-                        p = (final if j == n else inner).get(word[i:j])
-                        if p and rest[j]:
-                            rest[i] += p * rest[j]
-                            totals[word[i:j], j == n] += reach[i] * p * rest[j]
+                for piece, last, n in piece_shares(word, inner, final):
+                    totals[piece, last] += n
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in totals], pa.binary()), pa.array([k[1] for k in totals], pa.bool_()),
              pa.array(list(totals.values()), pa.float64())], ["piece", "last", "n"])

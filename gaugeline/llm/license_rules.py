@@ -1,8 +1,8 @@
 """Recognising licences in documents by their sentences.
 
 Normalised sentences are mapped to identifiers of known licence sentences. A rule is a sequence
-of identifiers; it matches a document in which they follow each other, whatever stands between
-documents' other sentences. Of rules at the same sentence, the longest wins.
+of identifiers; it matches a document whose known sentences have that sequence in them. Sentences
+that are not known may stand in between. A match inside a longer one is not reported.
 """
 
 from __future__ import annotations

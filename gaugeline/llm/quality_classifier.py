@@ -12,6 +12,7 @@ by a hash of the id. Scoring reads the whole text of every document.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -102,7 +103,7 @@ def _has_words(words: np.ndarray, telling: np.ndarray) -> np.ndarray:
 def _metadata(source: list, language: list, chars: list) -> np.ndarray:
     """One row for each document; a null is a value of its own."""
     def slot(value, salt: int) -> int:
-        return (int.from_bytes(repr(value).encode()[:64].ljust(8, b"\0"), "little") * 0x9E3779B97F4A7C15 + salt) % (1 << 61) % METADATA_SLOTS
+        return zlib.crc32(f"{salt}{value!r}".encode()) % METADATA_SLOTS
 
     x = np.zeros((len(source), METADATA_SLOTS + 2))
     for i, (s, lang, n) in enumerate(zip(source, language, chars, strict=True)):
