@@ -1,6 +1,6 @@
 """A document classifier trained by co-training two views of each document.
 
-One view is the text: which telling words it has, how often words repeat, which marks it uses.
+One view is the text: which telling words and word beginnings it has, how often words repeat, which marks it uses.
 The other is the page's metadata: source, language and length. Each view has its own logistic
 model. Over some rounds each model labels the unlabelled documents that it is sure of, by its
 calibrated probability, for the other to learn from. In the end the calibrated views are
@@ -26,6 +26,7 @@ from gaugeline.llm.shingling import word_hashes
 SAMPLE_LABELLED = 12_000
 SAMPLE_UNLABELLED = 4_000
 TELLING_WORDS = 250   # words used as features, those that tell the labels apart best
+STEM_BYTES = 6        # words that begin alike count together, too, as inflected words do
 METADATA_SLOTS = 128  # hashed sources and languages
 ROUNDS = 3
 SURE = 0.97           # calibrated probability from which a label is passed to the other view
@@ -152,7 +153,8 @@ def fit(docs: DataFrame, labels: DataFrame, good: str, id_col: str = "doc_id", t
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            read = [(_style(data, words), np.unique(words).view(np.int64)) for data, words in word_hashes(batch.column("text"))]
+            read = [(_style(data, words), np.unique(np.concatenate([words, stems])).view(np.int64))
+                    for data, words, stems in word_hashes(batch.column("text"), STEM_BYTES)]
             arrays = [pa.array([r[k] for r in read], pa.list_(kind)) for k, kind in ((0, pa.float64()), (1, pa.int64()))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("source", "lang", "n_chars", "good")), *arrays],
                                              ["source", "lang", "n_chars", "good", "style", "words"])
@@ -202,8 +204,8 @@ def classify(docs: DataFrame, model: CoTrained | None, id_col: str = "doc_id", t
             if model is None:
                 scores = [pa.nulls(len(batch), pa.float64())] * 3
             else:
-                x = np.array([np.concatenate([_style(data, words), _has_words(words, model.words)])
-                              for data, words in word_hashes(batch.column("text"))])
+                x = np.array([np.concatenate([_style(data, words), _has_words(np.concatenate([words, stems]), model.words)])
+                              for data, words, stems in word_hashes(batch.column("text"), STEM_BYTES)])
                 meta = _metadata(*(batch.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
                 logits = np.column_stack([model.text.logit(x), model.metadata.logit(meta)])
                 scores = [pa.array(_sigmoid(v)) for v in (*logits.T, model.combined.logit(logits))]

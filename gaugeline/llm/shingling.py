@@ -56,8 +56,9 @@ def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word, and where each text's words start in that list."""
+def _word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACES,
+                 longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word (of ``longest`` bytes at most), and where each text's words start in that list."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~gaps[data]
@@ -71,20 +72,28 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPAC
         return np.zeros(0, np.uint64), before[offsets]
     starts = np.flatnonzero(begins)
     place = kept - starts[before[kept + 1] - 1]
+    if longest:
+        kept, place = kept[place < longest], place[place < longest]
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.full(int(place.max()) + 1, _BASE | np.uint64(1), np.uint64))
         sums = np.add.reduceat(_BYTES[data[kept]] * powers[place], np.flatnonzero(place == 0))
         return _mix(sums), before[offsets]
 
 
-def word_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text: its bytes and the hashes of its words, here runs of letters or digits."""
+def word_hashes(column: pa.Array, stem_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text: its bytes and the hashes of its words and of their first ``stem_bytes`` bytes.
+
+    Words are runs of letters or digits here.
+    """
     data, offsets = string_buffers(column)
     for first, last in _slices(offsets):
         base = offsets[first]
-        words, bounds = _word_hashes(data[base:offsets[last]], offsets[first:last + 1] - base, _MARKS)
+        part = data[base:offsets[last]], offsets[first:last + 1] - base, _MARKS
+        words, bounds = _word_hashes(*part)
+        stems, _ = _word_hashes(*part, stem_bytes)
         for i in range(last - first):
-            yield data[offsets[first + i]:offsets[first + i + 1]], words[bounds[i]:bounds[i + 1]]
+            own = slice(bounds[i], bounds[i + 1])
+            yield data[offsets[first + i]:offsets[first + i + 1]], words[own], stems[own]
 
 
 def space_word_hashes(column: pa.Array) -> Iterator[np.ndarray]:
