@@ -103,3 +103,36 @@ def collapse_repeats(points: DataFrame) -> DataFrame:
     key = ["InfluxIdentifier", "DateTime"]
     out = _greatest_value_then_offset(points.repartition(*key), key)
     return out.select(*POINT_COLUMNS)
+
+
+def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Points of both, one per (series, time); a newer point replaces an older one."""
+    return resolve_current(older.select(*POINT_COLUMNS, F.lit(0).alias("load_id"))
+                           .unionByName(newer.select(*POINT_COLUMNS, F.lit(1).alias("load_id"))))
+
+
+def daily_summaries(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per series and day: points, valid points, and their least, mean and greatest value.
+
+    Days are those of the stored local time. A value is valid if it is a number and none of the
+    no-data values that catalog rows give for the series. A day without valid points keeps its row.
+    """
+    nodata = (catalog.where(F.col("InfluxIdentifier").isNotNull()).groupBy("InfluxIdentifier")
+              .agg(F.collect_set("NoDataValue").alias("nodata")))  # a few values per series
+    missing = F.coalesce(F.array_contains("nodata", F.col("DataValue")), F.lit(False))
+    valid = is_number("DataValue") & ~missing
+    value = F.when(valid, F.col("DataValue"))
+    return (points.join(nodata, "InfluxIdentifier", "left")
+            .groupBy("InfluxIdentifier", F.to_date("DateTime").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_points"), F.count_if(valid).alias("n_valid"),
+                 F.min(value).alias("min_value"), F.avg(value).alias("mean_value"), F.max(value).alias("max_value")))
+
+
+def changed_points(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Source points that the store lacks ('added') or holds with another value or offset ('changed')."""
+    old = stored.select("InfluxIdentifier", "DateTime", F.col("DataValue").alias("old_value"),
+                        F.col("UTCOffset").alias("old_offset"), F.lit(True).alias("held"))
+    same = F.col("DataValue").eqNullSafe(F.col("old_value")) & F.col("UTCOffset").eqNullSafe(F.col("old_offset"))
+    return (source.join(old, ["InfluxIdentifier", "DateTime"], "left").where(F.col("held").isNull() | ~same)
+            .select("InfluxIdentifier", "DateTime", F.when(F.col("held"), "changed").otherwise("added").alias("change"),
+                    "DataValue", "UTCOffset", "old_value", "old_offset"))

@@ -22,6 +22,7 @@ from gaugeline.plans import refresh as R
 from gaugeline.plans import sync as S
 from gaugeline.session import materialize, new_work_dir
 from gaugeline.sources import catalog_store
+from gaugeline.sources.fetch import recorded_replies
 from gaugeline.sources.points_store import PointsStore
 from gaugeline.sources.tables import Sources, scan_relational as _scan_relational
 
@@ -351,11 +352,8 @@ def points_upsert_by_details(spark, data_dir):
     s = _src(spark, data_dir)
     store = _store(spark, s, "points")
     parsed = W.parse_payloads(s.waterml_payloads)
-    header = W.waterml_series(parsed)
-    identifier = ids.identifier_wof(F.col("site_code"), F.col("variable_code"), F.col("qc_id"),
-                                    F.col("source_id"), F.col("method_id"))
     vals = W.waterml_values(parsed).where(F.col("DataValue").isNotNull())
-    batch = vals.join(header.select("doc_id", identifier.alias("InfluxIdentifier")), "doc_id").select(
+    batch = vals.join(S.headed_series(parsed), "doc_id").select(
         "InfluxIdentifier", "DateTime", "DataValue", "UTCOffset")
     store.append(batch, kind="upsert_by_details")
     return store.current()
@@ -474,6 +472,41 @@ def declared_vs_loaded(spark, data_dir):
     return S.declared_vs_loaded(run.catalog, run.store.current())
 
 
+def daily_summaries(spark, data_dir):
+    """Every stored series by day after a scheduled run, without no-data values."""
+    run = run_sync_all(spark, data_dir)
+    return P.daily_summaries(P.overlay(_src(spark, data_dir).stored_points, run.written), run.catalog)
+
+
+def served_vs_stored(spark, data_dir):
+    """How the values that web services serve agree with the store after a scheduled run."""
+    s = _src(spark, data_dir)
+    parsed = materialize(W.parse_payloads(s.waterml_payloads.where("status = 200")).drop("sites"), "parsed")
+    return S.served_vs_stored(parsed, P.overlay(s.stored_points, run_sync_all(spark, data_dir).written))
+
+
+def store_backfill(spark, data_dir):
+    """Reload every series in full; return the points that this adds to the store or changes."""
+    s = _src(spark, data_dir)
+    work = new_work_dir(spark, "backfill")
+    return S.backfill(spark, s, f"{work}/catalog", _store(spark, s, "points"), f"{work}/full", PARAMS)
+
+
+def fetch_payloads(spark, data_dir):
+    """Request every catalog row's data URL once and land the replies, here from recorded payloads."""
+    s = _src(spark, data_dir)
+    urls = R.build_catalog(s, PARAMS).rows.select(F.col("GetDataURL").alias("url"))
+    return materialize(recorded_replies(s.waterml_payloads)(urls), "replies").select("url", "status", "body", "error")
+
+
+def fetch_and_sync_waterml(spark, data_dir):
+    """Fetch all gauge series, here from recorded payloads, load them and report on each series."""
+    s = _src(spark, data_dir)
+    run = S.fetch_and_sync_waterml(_store(spark, s, "sync"), materialize(_gauges(s), "gauges"),
+                                   new_work_dir(spark, "landing"), recorded_replies(s.waterml_payloads))
+    return run.report
+
+
 def store_compaction(spark, data_dir):
     """Upsert every ODM2 value over the stored points, then fold all loads into one.
 

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
+from gaugeline.functions import identifiers as ids
 from gaugeline.functions import times
 from gaugeline.operators import observations as O
 from gaugeline.operators import points as P
 from gaugeline.operators import waterml as W
 from gaugeline.session import materialize
-from gaugeline.sources.fetch import PAYLOAD_SCHEMA, Transport, fetch_from_marks, fetch_payloads, http_transport
+from gaugeline.sources.fetch import PAYLOAD_SCHEMA, fetch_from_marks, fetch_payloads
 from gaugeline.sources.points_store import PointsStore
 
 ODM1_KEY = schemas.ODM1_KEY
@@ -49,6 +50,15 @@ class SyncResult:
     load_id: int
 
 
+@dataclass
+class FetchRun:
+    """A load of freshly fetched documents."""
+
+    load: SyncResult
+    report: DataFrame  # per series: n_urls, n_failed, n_written, last_entry
+    idle_urls: DataFrame  # URLs whose reply held no new values
+
+
 # ---------------------------------------------------------------------------- helpers
 
 def _with_cut(listed_marks: DataFrame, precise: bool) -> DataFrame:
@@ -324,21 +334,35 @@ def sync_waterml(store: PointsStore, series: DataFrame, payloads: DataFrame, *,
     return SyncResult(written, counts, failures, load_id)
 
 
-def fetch_and_sync_waterml(store: PointsStore, series: DataFrame, landing: str, *, partitions: int = 64,
-                           make_transport: Callable[[], Transport] = http_transport) -> SyncResult:
+def fetch_and_sync_waterml(store: PointsStore, series: DataFrame, landing: str,
+                           fetch: Callable[[DataFrame], DataFrame] = fetch_payloads) -> FetchRun:
     """Fetch each gauge series' document from its mark on, land the replies and load them.
 
     Replies are written to a folder of this load under ``landing`` before they are parsed, so a
-    retried parse asks no server again.
+    retried parse asks no server again. ``fetch`` turns series with URLs into replies.
     """
     spark = store.spark
     load_id = store.next_load_id()
     marks = store.snapshot_marks(f"load_id={load_id}")
     folder = f"{landing.rstrip('/')}/load_id={load_id}"
-    replies = fetch_payloads(fetch_from_marks(series, marks), partitions, make_transport)
-    replies.write.mode("overwrite").parquet(folder)
+    fetch(fetch_from_marks(series, marks)).write.mode("overwrite").parquet(folder)
     landed = spark.read.schema(PAYLOAD_SCHEMA).parquet(folder)
-    return sync_waterml(store, series, landed, marks=marks, load_id=load_id)
+    load = sync_waterml(store, series, landed, marks=marks, load_id=load_id)
+
+    replies = landed.select("url", (F.col("status").eqNullSafe(200) & F.col("body").isNotNull()).alias("ok"))
+    per_series = (series.join(replies, "url", "left").groupBy("InfluxIdentifier")
+                  .agg(F.count_distinct("url").alias("n_urls"),
+                       F.count_if(~F.coalesce("ok", F.lit(False))).alias("n_failed")))
+    report = (per_series.join(load.counts.select("InfluxIdentifier", "n_written"), "InfluxIdentifier", "left")
+              .join(store.marks().withColumnRenamed("mark", "last_entry"), "InfluxIdentifier", "left"))
+    return FetchRun(load, report, _idle_urls(series, load))
+
+
+def _idle_urls(series: DataFrame, load: SyncResult) -> DataFrame:
+    """URLs none of whose series got a point from the load."""
+    fed = load.counts.where("n_written > 0").select("InfluxIdentifier")
+    return series.select("url").distinct().join(
+        series.join(fed, "InfluxIdentifier", "left_semi").select("url"), "url", "left_anti")
 
 
 def errors_by_series(series: DataFrame, payloads: DataFrame, marks: DataFrame) -> DataFrame:
@@ -419,6 +443,39 @@ def _load_all(src, catalog: DataFrame, store: PointsStore, odm1_listed: DataFram
     return SystemRun(catalog, written, counts, failures, store)
 
 
+def backfill(spark, src, catalog_path: str, store: PointsStore, scratch: str, params=None) -> DataFrame:
+    """Load every series in full and append what differs from the store as a new load.
+
+    The sources are loaded into an empty store in ``scratch`` first, where no series has a mark.
+    Returns the points added or changed. Stored points that no source has stay as they are.
+    """
+    full = sync_all(spark, src, catalog_path, PointsStore.create(spark, scratch), params)
+    changes = materialize(P.changed_points(full.written, store.current()), "changes")
+    store.append(changes.select(*P.POINT_COLUMNS), kind="backfill")
+    return changes
+
+
+def headed_series(parsed: DataFrame) -> DataFrame:
+    """Store identifier of each headed values document (doc_id, InfluxIdentifier)."""
+    identifier = ids.identifier_wof(F.col("site_code"), F.col("variable_code"), F.col("qc_id"),
+                                    F.col("source_id"), F.col("method_id"))
+    return W.waterml_series(parsed).select("doc_id", identifier.alias("InfluxIdentifier"))
+
+
+def served_vs_stored(parsed: DataFrame, points: DataFrame) -> DataFrame:
+    """Per headed document: its values that the store holds equally, with another value, or not at all."""
+    headed = headed_series(parsed)
+    stored = points.select("InfluxIdentifier", "DateTime", F.col("DataValue").alias("stored"), F.lit(True).alias("held"))
+    values = (W.waterml_values(parsed).where(F.col("DataValue").isNotNull()).select("doc_id", "DateTime", "DataValue")
+              .join(headed, "doc_id").join(stored, ["InfluxIdentifier", "DateTime"], "left"))
+    held = F.col("held").isNotNull()
+    equal = held & O.is_number("stored") & F.col("DataValue").eqNullSafe(F.col("stored"))
+    found = values.groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_values"), F.count_if(equal).alias("n_equal"),
+        F.count_if(held & ~equal).alias("n_different"), F.count_if(~held).alias("n_absent"))
+    return headed.join(found, "doc_id", "left").na.fill(0, ["n_values", "n_equal", "n_different", "n_absent"])
+
+
 def declared_vs_loaded(catalog: DataFrame, current_points: DataFrame) -> DataFrame:
     """Declared observation count of each catalog identifier against the points stored."""
     declared = (catalog.where(F.col("InfluxIdentifier").isNotNull()).groupBy("InfluxIdentifier")

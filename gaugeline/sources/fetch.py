@@ -2,7 +2,7 @@
 
 Each distinct trimmed URL is fetched once. URLs are spread over ``partitions`` tasks and
 each task opens its transport once and reuses it for all of its URLs. A non-200 reply
-keeps its status with no body; a transport error keeps the message. The result has the
+keeps its status with no body; a transport error keeps the message and has no status. The result has the
 landed-payload layout and should be written (landed) before it is parsed, so a parse never
 triggers a second round of requests.
 """
@@ -61,6 +61,32 @@ def fetch_from_marks(series: DataFrame, marks: DataFrame) -> DataFrame:
         "InfluxIdentifier", "url", with_start_date(F.col("url"), F.col("start")).alias("fetch_url"))
 
 
+def _requests(series: DataFrame) -> DataFrame:
+    """Distinct trimmed URLs, each with the address to request for it."""
+    url = F.trim(F.col("url"))
+    target = F.col("fetch_url") if "fetch_url" in series.columns else url
+    return series.select(url.alias("url"), target.alias("fetch_url")).where(F.col("url") != "").distinct()
+
+
+def recorded_replies(payloads: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A stand-in for ``fetch_payloads`` that answers from landed payloads, without a network.
+
+    A URL gets the latest reply recorded under exactly that URL (ties: larger doc_id), or none.
+    """
+    def answer(series: DataFrame) -> DataFrame:
+        urls = _requests(series).select("url")
+        # Chosen without bodies, so that only the chosen replies' bodies are read.
+        latest = (payloads.join(urls, "url", "left_semi").groupBy("url")
+                  .agg(F.max(F.struct("fetched_at", "doc_id")).alias("last")).select("url", "last.doc_id"))
+        found = latest.join(payloads.drop("url", "error"), "doc_id")
+        ok = F.col("status").eqNullSafe(200)
+        return urls.join(found, "url", "left").select(
+            "doc_id", "url", "fetched_at", "status", F.when(ok, F.col("body")).alias("body"),
+            F.when(~ok, F.coalesce(F.concat(F.lit("HTTP status "), "status"), F.lit("no reply"))).alias("error"))
+
+    return answer
+
+
 def fetch_payloads(series: DataFrame, partitions: int = 64,
                    make_transport: Callable[[], Transport] = http_transport) -> DataFrame:
     """Fetch every distinct trimmed ``url`` of ``series`` and return landed payload rows.
@@ -68,11 +94,6 @@ def fetch_payloads(series: DataFrame, partitions: int = 64,
     When ``series`` has a ``fetch_url`` (see ``fetch_from_marks``) that address is requested,
     and the payload is still recorded under ``url``, the catalog's address of the series.
     """
-    url = F.trim(F.col("url"))
-    target = F.col("fetch_url") if "fetch_url" in series.columns else url
-    urls = (series.select(url.alias("url"), target.alias("fetch_url"))
-            .where(F.col("url") != "").distinct())
-
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = make_transport()
         names = ["doc_id", "url", "fetched_at", "status", "body", "error"]
@@ -85,8 +106,8 @@ def fetch_payloads(series: DataFrame, partitions: int = 64,
                     error = None if status == 200 else f"HTTP status {status}"
                     body = body if status == 200 else None
                 except Exception as e:  # a failed request is data, not a failed job
-                    status, body, error = 0, None, f"{type(e).__name__}: {e}"
-                out.append((_doc_id(url, now), url, now, int(status), body, error))
+                    status, body, error = None, None, f"{type(e).__name__}: {e}"
+                out.append((_doc_id(url, now), url, now, status, body, error))
                 held += len(body or "")
                 if held >= GROUP_CHARS:
                     yield pd.DataFrame(out, columns=names)
@@ -94,4 +115,4 @@ def fetch_payloads(series: DataFrame, partitions: int = 64,
             if out:
                 yield pd.DataFrame(out, columns=names)
 
-    return urls.repartition(partitions).mapInPandas(fetch, PAYLOAD_SCHEMA)
+    return _requests(series).repartition(partitions).mapInPandas(fetch, PAYLOAD_SCHEMA)

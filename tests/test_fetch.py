@@ -1,5 +1,7 @@
 """Fetching payloads with a fake transport (no network)."""
 
+from functools import partial
+
 from gaugeline.operators import waterml as W
 from gaugeline.sources.fetch import fetch_payloads
 
@@ -28,7 +30,7 @@ def test_fetch_trims_dedupes_and_records_failures(spark):
     assert sorted(rows) == ["http://g.example/boom", "http://g.example/missing", "http://g.example/ok"]
     assert rows["http://g.example/ok"]["status"] == 200 and rows["http://g.example/ok"]["body"] == DOC
     assert rows["http://g.example/missing"]["status"] == 404 and rows["http://g.example/missing"]["body"] is None
-    assert rows["http://g.example/boom"]["status"] == 0 and "reset" in rows["http://g.example/boom"]["error"]
+    assert rows["http://g.example/boom"]["status"] is None and "reset" in rows["http://g.example/boom"]["error"]
 
 
 def test_fetched_payloads_parse(spark):
@@ -87,10 +89,13 @@ def test_series_are_fetched_from_their_marks_landed_and_loaded(spark):
     series = spark.createDataFrame([("a", "http://g.example/ok"), ("b", "http://g.example/missing")],
                                    "InfluxIdentifier string, url string")
     landing = new_work_dir(spark, "landing")
-    result = fetch_and_sync_waterml(store, series, landing, partitions=2, make_transport=fake_transport)
-    assert [(r["InfluxIdentifier"], r["DateTime"], r["DataValue"]) for r in result.written.collect()] == [
+    result = fetch_and_sync_waterml(store, series, landing, partial(fetch_payloads, partitions=2, make_transport=fake_transport))
+    assert [(r["InfluxIdentifier"], r["DateTime"], r["DataValue"]) for r in result.load.written.collect()] == [
         ("a", dt.datetime(2024, 1, 1), 1.5)]
-    assert [(r["InfluxIdentifier"], r["reason"]) for r in result.failures.collect()] == [("b", "fetch_failed")]
+    assert [(r["InfluxIdentifier"], r["reason"]) for r in result.load.failures.collect()] == [("b", "fetch_failed")]
+    assert {tuple(r) for r in result.report.collect()} == {
+        ("a", 1, 0, 1, dt.datetime(2024, 1, 1)), ("b", 1, 1, 0, None)}
+    assert [r["url"] for r in result.idle_urls.collect()] == ["http://g.example/missing"]
     assert spark.read.parquet(landing).count() == 2
 
 
