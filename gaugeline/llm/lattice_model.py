@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -50,25 +50,42 @@ def vocabulary_pieces(tokenizer_file: str) -> tuple[dict[bytes, float], dict[byt
     return {k: v / total for k, v in inner.items()}, {k: v / total for k, v in final.items()}
 
 
-def _forward(word: bytes, inner: dict[bytes, float], final: dict[bytes, float]) -> tuple[list[float], list[int]]:
-    """Probability of reaching each place in the word, and how often 1e-200 was taken out of it."""
+def with_beginnings(inner: dict[bytes, float]) -> dict[bytes, float]:
+    """The pieces and, with probability 0, all their beginnings, so that a search knows when to stop."""
+    return {piece[:k]: 0.0 for piece in inner for k in range(1, len(piece))} | inner
+
+
+def _forward(word: bytes, inner: dict[bytes, float], final: dict[bytes, float],
+             used: list[tuple[int, int, float]] | None = None) -> tuple[list[float], list[int]]:
+    """Probability of reaching each place in the word, and how often 1e-200 was taken out of it.
+
+    ``inner`` must hold its pieces' beginnings. Pieces found go to ``used`` (start, end, probability).
+    """
     n = len(word)
     reach = [1.0] + [0.0] * n
     taken = [0] * (n + 1)
     for i in range(n):
-        taken[i] += taken[i - 1] if i else 0
+        taken[i] = taken[i - 1] if i else 0
         here = reach[i]
-        if 0 < here < 1e-200:
+        if not here:
+            continue
+        if here < 1e-200:
             for k in range(i, min(n, i + LONGEST_PIECE) + 1):
                 reach[k] *= 1e200
             taken[i] += 1
             here = reach[i]
-        if here:
-            for j in range(i + 1, min(n - 1, i + LONGEST_PIECE) + 1):
-                if p := inner.get(word[i:j]):
-                    reach[j] += here * p
-            if n - i <= LONGEST_PIECE and (p := final.get(word[i:])):
-                reach[n] += here * p
+        for j in range(i + 1, n):
+            p = inner.get(word[i:j])
+            if p is None:
+                break
+            if p:
+                reach[j] += here * p
+                if used is not None:
+                    used.append((i, j, p))
+        if n - i <= LONGEST_PIECE and (p := final.get(word[i:])):
+            reach[n] += here * p
+            if used is not None:
+                used.append((i, n, p))
     taken[n] = taken[n - 1] if n else 0
     return reach, taken
 
@@ -79,32 +96,31 @@ def spelling_log10(word: bytes, inner: dict[bytes, float], final: dict[bytes, fl
     return (math.log10(reach[-1]) if reach[-1] else -300.0) - 200 * taken[-1]
 
 
-def piece_shares(word: bytes, inner: dict[bytes, float], final: dict[bytes, float]) -> Iterator[tuple[bytes, bool, float]]:
-    """How often each piece (and whether it ends the word) is expected in the word's segmentations.
+def add_piece_shares(totals: dict[tuple[bytes, bool], float], word: bytes, inner: dict[bytes, float], final: dict[bytes, float]):
+    """Add how often each piece (and whether it ends the word) is expected in the word's segmentations.
 
     Going back from the end, each place passes its share on to the places it was reached from.
     """
-    reach, taken = _forward(word, inner, final)
+    used: list[tuple[int, int, float]] = []
+    reach, taken = _forward(word, inner, final, used)
     n = len(word)
     share = [0.0] * n + [1.0 if reach[n] else 0.0]
-    for j in range(n, 0, -1):
+    for i, j, p in reversed(used):
         if share[j]:
-            pieces = final if j == n else inner
-            for i in range(max(0, j - LONGEST_PIECE), j):
-                if reach[i] and (p := pieces.get(word[i:j])):
-                    part = reach[i] * p / reach[j] * (1e200 if taken[i] < taken[j] else 1.0) * share[j]
-                    share[i] += part
-                    yield word[i:j], j == n, part
+            part = reach[i] * p / reach[j] * share[j]
+            if taken[i] < taken[j]:
+                part *= 1e200
+            share[i] += part
+            totals[word[i:j], j == n] += part
 
 
 def _expected_pieces(inner: dict[bytes, float], final: dict[bytes, float]):
     """Expected numbers of pieces, added up over a task's words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: Counter = Counter()
+        totals: defaultdict = defaultdict(float)
         for batch in batches:
             for word in batch.column(0).to_pylist():
-                for piece, last, n in piece_shares(word, inner, final):
-                    totals[piece, last] += n
+                add_piece_shares(totals, word, inner, final)
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in totals], pa.binary()), pa.array([k[1] for k in totals], pa.bool_()),
              pa.array(list(totals.values()), pa.float64())], ["piece", "last", "n"])
@@ -154,19 +170,20 @@ def score_documents(docs: DataFrame, held_out: str, tokenizer_file: str, id_col:
     spelt = max(discount * t[1], 1.0) / max(total, 1)  # share of tokens left to spelling
 
     inner, final = vocabulary_pieces(tokenizer_file)
-    pieces = (words.where("c > 0").select("word").mapInArrow(_expected_pieces(inner, final), "piece binary, last boolean, n double")
+    pieces = (words.where("c > 0").select("word").mapInArrow(_expected_pieces(with_beginnings(inner), final), "piece binary, last boolean, n double")
               .groupBy("piece", "last").agg(F.sum("n").alias("n")).collect())  # no more than the vocabulary has
     mass = sum(r.n for r in pieces) + SMOOTHING * (len(inner) + len(final))
     counted = {(bytes(r.piece), r["last"]): r.n for r in pieces}
     inner = {k: (counted.get((k, False), 0) + SMOOTHING) / mass for k in inner}
     final = {k: (counted.get((k, True), 0) + SMOOTHING) / mass for k in final}
+    searched = with_beginnings(inner)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("word").to_pylist()
             scores = []
             for word, c in zip(texts, batch.column("c").to_pylist(), strict=True):
-                spelling = spelling_log10(word, inner, final) + math.log10(spelt)
+                spelling = spelling_log10(word, searched, final) + math.log10(spelt)
                 whole = (c - discount) / total if c else 0.0
                 scores.append(math.log10(whole + 10 ** spelling) if whole else spelling)
             hashes = [h[0] for h in space_word_hashes(batch.column("word").cast(pa.string()))]

@@ -162,6 +162,14 @@ def test_spelling_adds_up_all_segmentations():
     ways = .1 * .05 + .1 * .2 * .3 + .2 * .01  # ab-ab, ab-a-b, a-bab
     assert lattice_model.spelling_log10(b"abab", inner, final) == pytest.approx(np.log10(ways))
     assert np.isfinite(lattice_model.spelling_log10(b"a" * 5000 + b"b", inner, final))
+    shares = Counter()
+    lattice_model.add_piece_shares(shares, b"abab", inner, final)
+    assert shares == pytest.approx({(b"ab", False): (.005 + .006) / ways, (b"ab", True): .005 / ways, (b"a", False): (.006 + .002) / ways,
+                                    (b"b", True): .006 / ways, (b"bab", True): .002 / ways})
+    shares.clear()
+    rare = {k: v * 1e-9 for k, v in inner.items()}
+    lattice_model.add_piece_shares(shares, b"a" * 5000 + b"b", rare, final)
+    assert sum(len(piece) * n for (piece, _), n in shares.items()) == pytest.approx(5001)
 
 
 def test_archives_round_trip(spark):
