@@ -205,6 +205,46 @@ def test_license_rules_need_their_sentences_in_order(spark):
     assert {(r.doc_id, r.license, len(r.sentences)) for r in got} == {(1, "Apache-2.0", 1), (2, "all-rights-reserved", 1), (5, "Apache-2.0", 3)}
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in
+all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer."""
+
+
+def test_original_license_notices_are_found(spark):
+    notices = {"Apache-2.0": APACHE, "MIT": MIT, "GPL-3.0-or-later": GPL, "BSD": BSD}
+    rows = [(f"{name} {k}", text) for name, notice in notices.items() for k, text in enumerate(
+        [notice, " ".join(notice.split()), "Some title\n" + notice.replace("\n", "\r\n"), "/*\n * " + notice.replace("\n", "\n * ") + "\n */"])]
+    got = license_rules.license_matches(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == sorted((i, i.split()[0]) for i, _ in rows)
+    assert all(re.search(license_rules.LIKELY, s) for s in license_rules.SENTENCES.values())
+
+
 def test_rollups_follow_changes_and_replays(spark, docs):
     folder = new_work_dir(spark, "totals")
     counts = token_rollups.count_tokens(docs, tokenizer_file(), "v1")
