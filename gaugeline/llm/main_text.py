@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCKS = set("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dt dd figcaption caption div section article main body "
-             "ul ol dl table tr tbody thead tfoot header hr address details summary figure".split())
+             "ul ol dl table tr tbody thead tfoot header hr address details summary figure nav footer aside form menu".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = set("script style noscript template head title nav footer aside form button select textarea iframe svg "
-              "object canvas dialog menu".split())
-# Class, id and role words of parts that are not the article.
+DROPPED = set("script style noscript template title button select textarea iframe svg object canvas dialog".split())
+# Parts that are not the article, by tag and by words of class, id and role, unless the article lies in them.
+_ASIDES = set("nav footer aside form menu".split())
 _BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|"
@@ -30,48 +30,47 @@ _CLOSES_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "b
 
 
 class _Node:
-    __slots__ = ("links", "parent", "parts", "points", "size", "tag")
+    __slots__ = ("articles", "aside", "free", "linked", "links", "parent", "parts", "points", "size", "tag", "text")
 
-    def __init__(self, tag: str, parent: _Node | None):
+    def __init__(self, tag: str, parent: _Node | None, aside: bool = False, articles: int = 0):
         self.tag, self.parent = tag, parent
+        self.aside = aside  # whether it looks like boilerplate
+        self.articles = articles  # elements marked as the article, in the end with those below
+        self.linked = tag == "a" or parent is not None and parent.linked
         self.parts: list[_Node | str] = []  # text comes as strings, a line break as a space
         self.points = 0.0
-        self.size = self.links = 0
+        self.size = self.links = self.text = self.free = 0
 
 
 class _Tree(HTMLParser):
-    """Builds the element tree without dropped parts; tolerates unclosed elements."""
+    """Builds the element tree; tolerates unclosed elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("body", None)
-        self.skipped: list[str] = []
-        self.in_links = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
-            if not self.skipped and tag in ("br", "hr"):
+            if tag in ("br", "hr"):
                 self.at.parts.append(" ")
             return
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.append(tag)
-            return
-        if tag == "head" or tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             return  # their ends are often missing; what they hold decides for itself
-        about = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        header = tag == "header" and not self._inside("article", "main")
-        if tag in DROPPED or hidden or header or about and tag not in ("article", "main") and _BOILERPLATE.search(about):
-            self.skipped = [tag]
-            return
         if tag in _CLOSES_P:
             self._close("p", BLOCKS - {"p"})
         if tag in ("li", "td", "th", "tr", "dt", "dd"):
-            self._close(tag, {"ul", "ol", "table", "dl"} | ({"tr"} if tag in ("td", "th") else set()))
-        self.in_links += tag == "a"
-        node = _Node(tag, self.at)
-        self.at.parts.append(node)
+            self._close(tag, {"ul", "ol", "menu", "table", "dl"} | ({"tr"} if tag in ("td", "th") else set()))
+        if tag == "a":
+            self._close(tag, BLOCKS)
+        about = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        named = bool(about and _BOILERPLATE.search(about))
+        marked = tag in ("article", "main")
+        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+        header = tag == "header" and not self._inside("article", "main")
+        # Single comments are often marked as articles, too.
+        node = _Node(tag, self.at, tag in _ASIDES or hidden or header or named and not marked, int(marked and not named))
+        if tag not in DROPPED:
+            self.at.parts.append(node)
         self.at = node
 
     def _inside(self, *tags: str) -> bool:
@@ -88,19 +87,43 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-            return
-        self.in_links = max(self.in_links - (tag == "a"), 0)
         self._close(tag, set() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data):
-        if not self.skipped:
-            self.at.parts.append(data)
-            if size := len(data.strip()):
-                self.at.size += size
-                self.at.links += size * (self.in_links > 0)
+        self.at.parts.append(data)
+        if size := len(data.strip()):
+            self.at.size += size
+            self.at.links += size * self.at.linked
+
+
+def _drop_asides(root: _Node):
+    """Remove what looks like boilerplate, but not what holds the article or nearly all text.
+
+    Text in links doesn't count. What lies in a part that stays is judged by itself.
+    """
+    order = [root]
+    for node in order:
+        order.extend(p for p in node.parts if isinstance(p, _Node))
+    for node in reversed(order):
+        node.text += node.size - node.links
+        node.free += node.size - node.links  # text outside further boilerplate
+        if node.parent:
+            node.parent.text += node.text
+            node.parent.free += 0 if node.aside else node.free
+            node.parent.articles += node.articles
+    rest = root.free
+    order = [root]
+    for node in order:
+        kept = []
+        for part in node.parts:
+            if isinstance(part, _Node):
+                if part.aside:
+                    if not (part.articles and part.articles == root.articles or part.text > max(10 * rest, root.text / 2)):
+                        continue
+                    rest += part.free
+                order.append(part)
+            kept.append(part)
+        node.parts = kept
 
 
 def _blocks(top: _Node) -> list[tuple[_Node, str]]:
@@ -160,6 +183,7 @@ def extract(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _drop_asides(tree.root)
     scored = _score(tree.root)
     if not scored:
         return ""

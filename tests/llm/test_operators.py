@@ -205,6 +205,15 @@ def test_license_rules_need_their_sentences_in_order(spark):
     assert {(r.doc_id, r.license, len(r.sentences)) for r in got} == {(1, "Apache-2.0", 1), (2, "all-rights-reserved", 1), (5, "Apache-2.0", 3)}
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site no-sidebar"><nav><a href=/>Home</a></nav><article>{}</article><div class="comments"><article class="comment"><p>Me, too</p></article></div></div>',
+    '<div class="elementor-widget"><div>{}</div></div><footer>The end</footer>', '<form action="/"><div class="menu">Menu</div><div>{}</div></form>',
+    '<p class="notice">Read this<div>{}</div>', '<ul><li class="share">Share<li class="share">Send</ul><div>{}</div>'])
+def test_main_text_survives_boilerplate_names_around_it(page):
+    story = ["First, with commas, and a few more words than a menu has.", "Second, long enough to count as a paragraph."]
+    assert main_text.extract(page.format("".join(f"<p>{p}" for p in story))) == "\n\n".join(story)
+
+
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
