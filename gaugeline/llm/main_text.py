@@ -2,7 +2,7 @@
 
 Paragraph-like blocks earn points for their length and commas and pass them to their parent and,
 halved, to its parent. A container's points are discounted by its link density. The best
-container is kept, with those siblings that score well or hold real sentences.
+container is kept, with all that stands beside it and isn't mostly links.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -178,6 +179,21 @@ def _score(root: _Node) -> dict[int, _Node]:
     return scored
 
 
+def _with_siblings(best: _Node) -> list[_Node | str]:
+    """The parts of the best container's parent without those that are mostly links.
+
+    Text that stands directly in the parent is judged together with the inline elements in it.
+    """
+    kept: list[_Node | str] = []
+    for block, parts in groupby(best.parent.parts, lambda p: p if isinstance(p, _Node) and (p is best or p.tag in BLOCKS) else None):
+        run = list(parts)
+        nodes = [p for p in run if isinstance(p, _Node)]
+        size = sum(n.size for n in nodes) + sum(len(p.strip()) for p in run if isinstance(p, str))
+        if block is best or block and block.points >= max(10, best.points * 0.2) or sum(n.links for n in nodes) <= 0.5 * size:
+            kept += run
+    return kept
+
+
 def extract(html: str) -> str:
     """The main text: blocks in page order, joined by empty lines; empty if there is none."""
     tree = _Tree()
@@ -194,13 +210,10 @@ def extract(html: str) -> str:
     while article and article.tag not in ("article", "main"):
         article = article.parent
     best = article or best  # an element marked as the article bounds it
-    if not best.parent or best.tag in ("article", "main"):
-        kept = [best]
-    else:
-        kept = [n for n in best.parent.parts if isinstance(n, _Node) and (
-            n is best or n.points >= max(10, best.points * 0.2) or n.tag in ("p", "h1", "h2")
-            and n.size and n.links < 0.25 * n.size)]
-    return "\n\n".join(text for node in kept for _, text in _blocks(node))
+    if best.parent and best.tag not in ("article", "main"):
+        best.parent.parts = _with_siblings(best)
+        best = best.parent
+    return "\n\n".join(text for _, text in _blocks(best))
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", text_col: str = "main_text") -> DataFrame:

@@ -214,6 +214,16 @@ def test_main_text_survives_boilerplate_names_around_it(page):
     assert main_text.extract(page.format("".join(f"<p>{p}" for p in story))) == "\n\n".join(story)
 
 
+def test_main_text_keeps_all_that_stands_beside_the_best_container():
+    long = "One of many sentences, with commas, and, well, more. " * 9
+    page = f"""<div><div><h1>Title</h1><p>{long}</p><p>{long}</p></div>
+        Bare text with <a href=/>a link</a> in it.<h3>Close</h3><ul><li>One<li>Two</ul><blockquote>Quote</blockquote><pre>x = 1</pre>
+        <table><tr><td>Cell</table><section><h2>End</h2><p>One sentence.</p></section><ul><li><a href=/>More</a><li><a href=/>Other</a></ul></div>"""
+    assert main_text.extract(page).split("\n\n") == [
+        "Title", long.strip(), long.strip(), "Bare text with a link in it.", "Close",
+        "One", "Two", "Quote", "x = 1", "Cell", "End", "One sentence."]
+
+
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
