@@ -25,7 +25,7 @@ from gaugeline.llm.shingling import word_hashes
 
 SAMPLE_LABELLED = 12_000
 SAMPLE_UNLABELLED = 4_000
-TELLING_WORDS = 250   # words used as features, those that tell the labels apart best
+TELLING = 2.5         # standard errors from which a word tells the labels apart and is a feature
 STEM_BYTES = 6        # words that begin alike count together, too, as inflected words do
 METADATA_SLOTS = 128  # hashed sources and languages
 ROUNDS = 3
@@ -62,26 +62,36 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _newton(x: np.ndarray, y: np.ndarray, ridge: float) -> np.ndarray:
-    x = np.column_stack([np.ones(len(x)), x])
-    penalty = np.full(x.shape[1], ridge)
+def _newton(x: np.ndarray, y: np.ndarray, ridge: float, mean: np.ndarray | float = 0.0, scale: np.ndarray | float = 1.0,
+            rows: np.ndarray | None = None) -> np.ndarray:
+    """Weights for the given rows of x, standardised some rows at a time to save memory."""
+    rows = np.arange(len(x)) if rows is None else rows
+    penalty = np.full(x.shape[1] + 1, ridge)
     penalty[0] = 1e-6
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(12):
-        p = _sigmoid(x @ w)
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty), x.T @ (y - p) - penalty * w)
+        bend, slope = np.diag(penalty), -penalty * w
+        for k in range(0, len(rows), 2000):
+            part = (x[rows[k:k + 2000]] - mean) / scale
+            part = np.column_stack([np.ones(len(part)), part])
+            p = _sigmoid(part @ w)
+            slope += part.T @ (y[k:k + 2000] - p)
+            part *= np.sqrt(p * (1 - p) + 1e-6)[:, None]
+            bend += part.T @ part
+        step = np.linalg.solve(bend, slope)
         w += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-4:
             break
     return w
 
 
-def _fit(x: np.ndarray, y: np.ndarray, held: tuple[np.ndarray, np.ndarray], ridge: float = 3.0) -> Linear:
-    """A model of x and y, calibrated on the held-out rows."""
-    scale = x.std(axis=0)
-    model = Linear(x.mean(axis=0), np.where(scale > 0, scale, 1.0), np.zeros(x.shape[1] + 1))
-    model.weights = _newton((x - model.mean) / model.scale, y, ridge)
-    model.offset, model.slope = _newton(model.logit(held[0])[:, None], held[1], 1e-2)
+def _fit(x: np.ndarray, rows: np.ndarray, y: np.ndarray, held: tuple[np.ndarray, np.ndarray], ridge: float = 3.0) -> Linear:
+    """A model of the given rows of x and their y, calibrated on the held-out rows and theirs."""
+    mean = sum(x[rows[k:k + 2000]].sum(axis=0, dtype=float) for k in range(0, len(rows), 2000)) / len(rows)
+    scale = np.sqrt(sum(((x[rows[k:k + 2000]] - mean) ** 2).sum(axis=0) for k in range(0, len(rows), 2000)) / len(rows))
+    model = Linear(mean, np.where(scale > 0, scale, 1.0), np.zeros(x.shape[1] + 1))
+    model.weights = _newton(x, y, ridge, model.mean, model.scale, rows)
+    model.offset, model.slope = _newton(model.logit(x[held[0]])[:, None], held[1], 1e-2)
     return model
 
 
@@ -94,7 +104,7 @@ def _style(data: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _has_words(words: np.ndarray, telling: np.ndarray) -> np.ndarray:
-    found = np.zeros(len(telling))
+    found = np.zeros(len(telling), np.float32)
     if len(telling):
         place = np.minimum(np.searchsorted(telling, words), len(telling) - 1)
         found[place[telling[place] == words]] = 1
@@ -125,17 +135,19 @@ def _sampled(ids: DataFrame, rows: int) -> DataFrame:
     return ids.where("id IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(rows)
 
 
-def _telling_words(words: list[np.ndarray], good: np.ndarray) -> np.ndarray:
-    """Words whose share of good documents differs most, in standard errors, from the rest."""
-    flat = np.concatenate(words)
-    own = np.repeat(good, [len(w) for w in words])
-    values, place = np.unique(flat, return_inverse=True)
-    n = np.bincount(place, minlength=len(values))
-    k = np.bincount(place, weights=own, minlength=len(values))
-    base = good.mean()
-    score = np.where(n >= 4, np.abs(k - n * base) / np.sqrt(n * base * (1 - base) + 1), 0)
-    best = np.argsort(-score, kind="stable")[:TELLING_WORDS]
-    return np.sort(values[best[score[best] > 2.5]])
+def _telling_words(words: list[np.ndarray], good: np.ndarray, language: np.ndarray) -> np.ndarray:
+    """Words whose share of good documents differs clearly from the rest, in all documents or in those of one language."""
+    telling = []
+    groups = [np.arange(len(words)), *(np.flatnonzero(language == v) for v in np.unique(language))]
+    for start in range(16):  # a sixteenth of all words at a time, by the first bits of their hashes, to save memory
+        some = [w[w >> np.uint64(60) == start] for w in words]
+        for own in groups:
+            values, place = np.unique(np.concatenate([some[i] for i in own]), return_inverse=True)
+            n = np.bincount(place, minlength=len(values))
+            k = np.bincount(place, weights=np.repeat(good[own], [len(some[i]) for i in own]), minlength=len(values))
+            base = good[own].mean()
+            telling.append(values[(n >= 4) & (np.abs(k - n * base) > TELLING * np.sqrt(n * base * (1 - base) + 1))])
+    return np.unique(np.concatenate(telling))
 
 
 def fit(docs: DataFrame, labels: DataFrame, good: str, id_col: str = "doc_id", text_col: str = "text") -> CoTrained | None:
@@ -165,11 +177,12 @@ def fit(docs: DataFrame, labels: DataFrame, good: str, id_col: str = "doc_id", t
     y = np.array([-1 if v is None else v for v in rows["good"].to_pylist()])
     if (y >= 0).sum() < 20 or len(set(y[y >= 0])) < 2:
         return None
-    words = [np.array(w.values.to_numpy(zero_copy_only=False), np.int64).view(np.uint64) for w in rows["words"]]
+    words = [w.values.to_numpy().view(np.uint64) for w in rows["words"]]
     labelled_at = np.random.default_rng(0).permutation(np.flatnonzero(y >= 0))
     train, held = labelled_at[np.arange(len(labelled_at)) % 4 > 0], labelled_at[::4]
-    telling = _telling_words([words[i] for i in train], y[train].astype(float))
-    style = np.array([s.values.to_numpy() for s in rows["style"]])
+    language = np.array([repr(v) for v in rows["lang"].to_pylist()])
+    telling = _telling_words([words[i] for i in train], y[train].astype(float), language[train])
+    style = np.array([s.values.to_numpy() for s in rows["style"]], np.float32)
     views = [np.column_stack([style, np.array([_has_words(w, telling) for w in words]).reshape(len(words), -1)]),
              _metadata(*(rows[c].to_pylist() for c in ("source", "lang", "n_chars")))]
 
@@ -180,7 +193,7 @@ def fit(docs: DataFrame, labels: DataFrame, good: str, id_col: str = "doc_id", t
         for x, extra in zip(views, passed, strict=True):
             at = np.concatenate([train, np.array(list(extra), int)])
             target = np.concatenate([y[train], np.array(list(extra.values()), int)])
-            models.append(_fit(x[at], target, (x[held], y[held])))
+            models.append(_fit(x, at, target, (held, y[held])))
         if turn < ROUNDS and len(free):
             for k in (0, 1):
                 p = _sigmoid(models[k].logit(views[k][free]))
@@ -204,10 +217,10 @@ def classify(docs: DataFrame, model: CoTrained | None, id_col: str = "doc_id", t
             if model is None:
                 scores = [pa.nulls(len(batch), pa.float64())] * 3
             else:
-                x = np.array([np.concatenate([_style(data, words), _has_words(np.concatenate([words, stems]), model.words)])
-                              for data, words, stems in word_hashes(batch.column("text"), STEM_BYTES)])
+                text = [model.text.logit(np.concatenate([_style(data, words), _has_words(np.concatenate([words, stems]), model.words)]))
+                        for data, words, stems in word_hashes(batch.column("text"), STEM_BYTES)]
                 meta = _metadata(*(batch.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
-                logits = np.column_stack([model.text.logit(x), model.metadata.logit(meta)])
+                logits = np.column_stack([text, model.metadata.logit(meta)])
                 scores = [pa.array(_sigmoid(v)) for v in (*logits.T, model.combined.logit(logits))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *scores], ["id", "text_score", "metadata_score", "score"])
 

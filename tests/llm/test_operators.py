@@ -141,6 +141,16 @@ def test_classifier_on_held_out_documents(spark):
     assert quality_classifier.fit(docs, labels.limit(0), "good = 1") is None
 
 
+def test_classifier_learns_words_of_rare_languages(spark):
+    # Made up for the test: 600 English words tell the labels apart, but in Spanish only one invented insult does.
+    english = [(i, prose(20, i) + "".join(f" {'zk'[i % 2]}{k}" for k in range(300)), "en", i % 2) for i in range(400)]
+    spanish = [(i, prose(60, i) + " cascarrabón" * (1 - i % 2), "es", i % 2) for i in range(400, 600)]
+    docs = spark.createDataFrame([*english, *spanish], "doc_id bigint, text string, lang string, good int")
+    model = quality_classifier.fit(docs, docs.where("doc_id < 520").select("doc_id", "good"), "good = 1")
+    got = quality_classifier.classify(docs.where("doc_id >= 520"), model).collect()
+    assert sum((r.score > 0.5) == r.doc_id % 2 for r in got) >= 76
+
+
 def test_classifier_scores_odd_rows(docs):
     scores = quality_classifier.classify(docs, None)
     assert scores.where(quality_classifier.is_rejected()).count() == 0 and scores.count() == docs.count()
