@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.decontamination import contained_items
 from gaugeline.llm.lattice_model import score_documents
+from gaugeline.llm.fingerprint_classes import fingerprint_classes
 from gaugeline.llm.license_rules import license_matches
 from gaugeline.llm.main_text import main_texts
 from gaugeline.llm.packing import pack_sequences
 from gaugeline.llm.quality_classifier import classify, fit, is_rejected
 from gaugeline.llm.rule_ledger import passes, rule_ledger
 from gaugeline.llm.similarity_join import similarity_classes
+from gaugeline.llm.source_divergence import source_divergence
+from gaugeline.llm.token_alignment import align_tokens, link_support
 from gaugeline.llm.warc_archives import read_archives, write_archives
 from gaugeline.session import materialize, new_work_dir
 
@@ -83,3 +86,21 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents; a tenth of them, by id, is held out."""
     return score_documents(_table(spark, folder, "documents"), "crc32(CAST(doc_id AS string)) % 10 = 0", tokenizer_file())
+
+
+def fingerprint_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its class of near copies."""
+    return fingerprint_classes(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms each source prefers."""
+    return source_divergence(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer's tokens correspond in each document."""
+    aligned = align_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    found = link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
