@@ -59,6 +59,14 @@ def odm2_series(catalog: DataFrame, results: DataFrame) -> DataFrame:
     return listed.select("ResultID", ids.identifier_uuid(F.col("ResultUUID")).alias("InfluxIdentifier"))
 
 
+def odm2_series_from_catalog(catalog: DataFrame, results: DataFrame) -> DataFrame:
+    """Distinct ODM2 series of a stored catalog under the identifiers that its rows give them."""
+    listed = catalog.select(F.lower("ResultUUID").alias("_uuid"), "InfluxIdentifier").where(
+        F.col("InfluxIdentifier").isNotNull()).distinct()
+    return (results.join(listed, F.lower(results["ResultUUID"]) == listed["_uuid"])
+            .select("ResultID", "InfluxIdentifier").distinct())
+
+
 def odm1_series(catalog_with_source: DataFrame) -> DataFrame:
     """Distinct ODM1 series (six-column key) of a catalog and their store identifiers."""
     return catalog_with_source.select(*ODM1_KEY, "InfluxIdentifier").dropDuplicates(ODM1_KEY)

@@ -8,9 +8,10 @@ and time collapse to one. The written load is read back, so the returned points
 per-series report describe exactly what was stored.
 
 All series run in one job: the listed series are joined to their marks first (one row per
-series), and the large values table is joined once to that result. When every listed
-series has a mark, the least mark becomes a literal scan filter so Parquet skips row
-groups older than any series needs.
+series), and the large values table is joined once to that result. The same pass counts what it
+meets, so a load, its counts and its failures read the source once. A load without a report,
+and ``incremental_delta``, need no old rows: their scan starts at the least mark of the series that
+have one, and only series without a mark are read in full.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ COUNT_COLUMNS = ["source", "InfluxIdentifier", "n_source", "n_delta", "n_clean",
 FAILURE_COLUMNS = ["source", "InfluxIdentifier", "reason"]
 COUNTS_SCHEMA = ("source string, InfluxIdentifier string, n_source bigint, n_delta bigint, "
                  "n_clean bigint, n_written bigint, load_id bigint")
+FEW_SERIES = 1000  # so many series without a mark are looked for by name in the source
 FAILURES_SCHEMA = "source string, InfluxIdentifier string, reason string, load_id bigint"
 
 
@@ -66,36 +68,74 @@ def _with_cut(listed_marks: DataFrame, precise: bool) -> DataFrame:
     return listed_marks.withColumn("cut", cut)
 
 
-def _lower_bound(listed_marks: DataFrame):
-    """The least cut over the listed series, or None when some series has no mark.
-
-    One small aggregate over the series table (one row per series).
-    """
-    row = listed_marks.agg(F.min("cut").alias("lo"),
-                           F.count_if(F.col("cut").isNull()).alias("unmarked")).first()
-    if row is None or row["unmarked"] > 0 or row["lo"] is None:
-        return None
-    return row["lo"]
-
-
 def _in_delta(time: Column) -> Column:
     return F.col("cut").isNull() | (time >= F.col("cut"))
 
 
-def _report(source: str, listed_ids: DataFrame, annotated: DataFrame, written: DataFrame,
-            collisions: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Per-series counts (zeros shown) and failures of one load."""
-    per_series = annotated.groupBy("InfluxIdentifier").agg(
-        F.count(F.lit(1)).alias("n_source"),
-        F.count_if(F.col("in_delta")).alias("n_delta"),
-        F.count_if(F.col("in_delta") & F.col("clean")).alias("n_clean"))
+def _delta_rows(values: DataFrame, listed_marks: DataFrame, keys: list[str], time: str) -> DataFrame:
+    """Values of listed series at or after their cut (all of those without one), with the cut.
+
+    Series with a cut are read from the least cut on, which the scan can skip by. Series without one
+    are read by a scan of their own; if they are few, it looks for their first key's values only.
+    """
+    bounds = listed_marks.agg(F.min("cut").alias("least"), F.count_if(F.col("cut").isNull()).alias("unmarked")).first()
+    found = []
+    if bounds["least"] is not None:
+        marked = listed_marks.where(F.col("cut").isNotNull())
+        least = F.lit(bounds["least"].isoformat()).cast("timestamp_ntz")
+        found.append(values.where(F.col(time) >= least).join(marked, keys).where(F.col(time) >= F.col("cut")))
+    if bounds["unmarked"] or not found:
+        unmarked = listed_marks.where(F.col("cut").isNull())
+        few = [r[0] for r in unmarked.select(keys[0]).distinct().limit(FEW_SERIES + 1).collect()]
+        own = values.where(F.col(keys[0]).isin(few)) if len(few) <= FEW_SERIES else values
+        found.append(own.join(unmarked, keys))
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+
+def _staged_rows(annotated: DataFrame) -> DataFrame:
+    """The points to load, and how many source rows of each series were met, in one grouping.
+
+    A series' rows that aren't loaded share one row without a time, which every task adds up
+    before anything is shuffled.
+    """
+    loaded = F.coalesce(F.col("in_delta") & F.col("clean"), F.lit(False))
+    rows = annotated.select("InfluxIdentifier", "in_delta", loaded.alias("loaded"),
+                            *(F.when(loaded, F.col(c).cast(kind)).alias(c)
+                              for c, kind in (("DateTime", "timestamp_ntz"), ("DataValue", "double"), ("UTCOffset", "double"))))
+    # Grouping turns -0.0 into 0.0; the value itself comes from an aggregate, as it was read.
+    return (rows.groupBy("InfluxIdentifier", "DateTime", F.col("DataValue").alias("_value"))
+            .agg(F.min("DataValue").alias("DataValue"), F.max("UTCOffset").alias("UTCOffset"), F.count(F.lit(1)).alias("n_source"),
+                 F.count_if("in_delta").alias("n_delta"), F.count_if("loaded").alias("n_clean")).drop("_value"))
+
+
+def _counts(source: str, listed: DataFrame, per_series: DataFrame, written: DataFrame) -> DataFrame:
+    """load_counts of one load, zeros shown."""
     per_written = written.groupBy("InfluxIdentifier").agg(F.count(F.lit(1)).alias("n_written"))
-    ids = listed_ids.select("InfluxIdentifier").distinct()
-    counts = (ids.join(per_series, "InfluxIdentifier", "left").join(per_written, "InfluxIdentifier", "left")
-              .select(F.lit(source).alias("source"), "InfluxIdentifier",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                        for c in ["n_source", "n_delta", "n_clean", "n_written"]]))
-    return counts, _failures(counts, collisions)
+    ids = listed.select("InfluxIdentifier").distinct()
+    return (ids.join(per_series, "InfluxIdentifier", "left").join(per_written, "InfluxIdentifier", "left")
+            .select(F.lit(source).alias("source"), "InfluxIdentifier",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ["n_source", "n_delta", "n_clean", "n_written"]]))
+
+
+def _load(store: PointsStore, source: str, listed: DataFrame, annotate: Callable[[DataFrame], DataFrame],
+          delta: Callable[[DataFrame], DataFrame], marks: DataFrame | None, collisions: DataFrame | None,
+          load_id: int | None, write_report: bool) -> SyncResult:
+    """One load of ODM values; ``annotate`` and ``delta`` turn marks into all rows or new rows."""
+    if load_id is None:
+        load_id = store.next_load_id()
+    marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
+    if write_report:
+        staged = materialize(_staged_rows(annotate(marks)), "load")
+        written = store.append(staged.where(F.col("DateTime").isNotNull()).select(*P.POINT_COLUMNS), kind=source, load_id=load_id)
+    else:
+        staged = _staged_rows(annotate(marks))  # read only if the caller uses the counts
+        written = store.append(_points_from(delta(marks)), kind=source, load_id=load_id)
+    per_series = staged.groupBy("InfluxIdentifier").agg(*(F.sum(c).alias(c) for c in ("n_source", "n_delta", "n_clean")))
+    counts = _counts(source, listed, per_series, written)
+    if write_report:
+        return SyncResult(written, *_write_report(store, load_id, counts, lambda c: _failures(c, collisions)), load_id)
+    return SyncResult(written, counts, _failures(counts, collisions), load_id)
 
 
 def _failures(counts: DataFrame, collisions: DataFrame | None, extra: DataFrame | None = None) -> DataFrame:
@@ -118,30 +158,30 @@ def _failures(counts: DataFrame, collisions: DataFrame | None, extra: DataFrame
     return c.select("source", "InfluxIdentifier", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def _write_report(store: PointsStore, load_id: int, counts: DataFrame, failures: DataFrame):
-    """Persist the per-series report next to the load and return it read back."""
-    base = f"{store.path}/reports"
-    (counts.withColumn("load_id", F.lit(load_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(f"{base}/load_counts"))
-    (failures.withColumn("load_id", F.lit(load_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(f"{base}/load_failures"))
-    spark = store.spark
-    c = (spark.read.schema(COUNTS_SCHEMA).parquet(f"{base}/load_counts")
-         .where(F.col("load_id") == load_id).select(*COUNT_COLUMNS))
-    f = (spark.read.schema(FAILURES_SCHEMA).parquet(f"{base}/load_failures")
-         .where(F.col("load_id") == load_id).select(*FAILURE_COLUMNS))
-    return c, f
+def _write_report(store: PointsStore, load_id: int, counts: DataFrame,
+                  failures: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Persist the per-series report next to the load and return it read back.
+
+    Failures are derived from the counts as written, not from their plan.
+    """
+    read = []
+    for name, schema, columns in (("load_counts", COUNTS_SCHEMA, COUNT_COLUMNS), ("load_failures", FAILURES_SCHEMA, FAILURE_COLUMNS)):
+        rows, path = failures(read[0]) if read else counts, f"{store.path}/reports/{name}"
+        (rows.withColumn("load_id", F.lit(load_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
+        read.append(store.spark.read.schema(schema).parquet(path).where(F.col("load_id") == load_id).select(*columns))
+    return read[0], read[1]
 
 
 # ---------------------------------------------------------------------------- ODM2
 
-def odm2_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame,
-                   lower_bound=None) -> DataFrame:
+def odm2_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame) -> DataFrame:
     """Source rows of listed ODM2 series with their mark and delta and cleaning flags."""
     lm = _with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False)
-    if lower_bound is not None:
-        values = values.where(F.col("ValueDateTime") >= F.lit(lower_bound))
-    rows = values.join(lm, "ResultID")
+    return _odm2_flags(values.join(lm, "ResultID"))
+
+
+def _odm2_flags(rows: DataFrame) -> DataFrame:
     return rows.select(
         "InfluxIdentifier", "ValueID", F.col("ValueDateTime").alias("DateTime"), "DataValue",
         F.col("ValueDateTimeUTCOffset").alias("UTCOffset"), "mark",
@@ -151,7 +191,9 @@ def odm2_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame,
 
 def incremental_delta(listed: DataFrame, values: DataFrame, marks: DataFrame) -> DataFrame:
     """Source rows of listed ODM2 series at or after their mark (all rows when unmarked)."""
-    return odm2_annotated(listed, values, marks).where("in_delta").select(
+    # One row per series, used by the bounds and the join.
+    lm = materialize(_with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False), "listed-marks")
+    return _odm2_flags(_delta_rows(values, lm, ["ResultID"], "ValueDateTime")).select(
         "InfluxIdentifier", "ValueID", "DateTime", "DataValue", "UTCOffset", "mark")
 
 
@@ -164,10 +206,9 @@ def late_rows(listed: DataFrame, values: DataFrame, marks: DataFrame, stored: Da
         "InfluxIdentifier", "ValueID", F.col("DateTime").alias("ValueDateTime"), "DataValue", "mark")
 
 
-def _points_from(annotated: DataFrame) -> DataFrame:
-    kept = annotated.where(F.col("in_delta") & F.col("clean"))
-    return P.collapse_repeats(kept.select("InfluxIdentifier", "DateTime", "DataValue",
-                                          F.col("UTCOffset").cast("double").alias("UTCOffset")))
+def _points_from(delta: DataFrame) -> DataFrame:
+    kept = delta.where(O.is_clean("DataValue", "UTCOffset", "DateTime"))
+    return kept.select("InfluxIdentifier", "DateTime", "DataValue", F.col("UTCOffset").cast("double").alias("UTCOffset"))
 
 
 def sync_odm2(store: PointsStore, listed: DataFrame, values: DataFrame, *,
@@ -179,17 +220,8 @@ def sync_odm2(store: PointsStore, listed: DataFrame, values: DataFrame, *,
     """
     # One row per series, used by several actions: materialise it once.
     listed = materialize(listed, "listed")
-    if load_id is None:
-        load_id = store.next_load_id()
-    marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
-    lm = _with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False)
-    lo = _lower_bound(lm)
-    new_points = _points_from(odm2_annotated(listed, values, marks, lower_bound=lo))
-    written = store.append(new_points, kind="odm2", load_id=load_id)
-    counts, failures = _report("odm2", listed, odm2_annotated(listed, values, marks), written, collisions)
-    if write_report:
-        counts, failures = _write_report(store, load_id, counts, failures)
-    return SyncResult(written, counts, failures, load_id)
+    return _load(store, "odm2", listed, lambda m: odm2_annotated(listed, values, m), lambda m: incremental_delta(listed, values, m),
+                 marks, collisions, load_id, write_report)
 
 
 def sync_lag(odm2_listed: DataFrame, odm1_listed: DataFrame, odm2_values: DataFrame,
@@ -213,12 +245,9 @@ def sync_lag(odm2_listed: DataFrame, odm1_listed: DataFrame, odm2_values: DataFr
 
 # ---------------------------------------------------------------------------- ODM1
 
-def odm1_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame,
-                   lower_bound=None) -> DataFrame:
+def odm1_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame) -> DataFrame:
     """Source rows of listed ODM1 series with their mark and delta and cleaning flags."""
     lm = _with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False)
-    if lower_bound is not None:
-        values = values.where(F.col("LocalDateTime") >= F.lit(lower_bound))
     rows = values.join(lm, ODM1_KEY)
     return rows.select(
         "InfluxIdentifier", F.col("LocalDateTime").alias("DateTime"), "DataValue", "UTCOffset",
@@ -226,6 +255,13 @@ def odm1_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame,
         O.is_clean("DataValue", "UTCOffset", "LocalDateTime").alias("clean"))
 
 
+def odm1_delta(listed: DataFrame, values: DataFrame, marks: DataFrame) -> DataFrame:
+    """Source rows of listed ODM1 series at or after their mark (all rows when unmarked)."""
+    lm = materialize(_with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False), "listed-marks")
+    return _delta_rows(values, lm, [*ODM1_KEY[1:], ODM1_KEY[0]], "LocalDateTime").select(
+        "InfluxIdentifier", F.col("LocalDateTime").alias("DateTime"), "DataValue", "UTCOffset", "mark")
+
+
 def sync_odm1(store: PointsStore, listed: DataFrame, values: DataFrame, *,
               marks: DataFrame | None = None, collisions: DataFrame | None = None,
               load_id: int | None = None, write_report: bool = True) -> SyncResult:
@@ -235,17 +271,8 @@ def sync_odm1(store: PointsStore, listed: DataFrame, values: DataFrame, *,
     of different databases that share an identifier load into it together.
     """
     listed = materialize(listed, "listed")
-    if load_id is None:
-        load_id = store.next_load_id()
-    marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
-    lm = _with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False)
-    lo = _lower_bound(lm)
-    new_points = _points_from(odm1_annotated(listed, values, marks, lower_bound=lo))
-    written = store.append(new_points, kind="odm1", load_id=load_id)
-    counts, failures = _report("odm1", listed, odm1_annotated(listed, values, marks), written, collisions)
-    if write_report:
-        counts, failures = _write_report(store, load_id, counts, failures)
-    return SyncResult(written, counts, failures, load_id)
+    return _load(store, "odm1", listed, lambda m: odm1_annotated(listed, values, m), lambda m: odm1_delta(listed, values, m),
+                 marks, collisions, load_id, write_report)
 
 
 # ---------------------------------------------------------------------------- WaterML
@@ -281,15 +308,15 @@ def waterml_annotated(series: DataFrame, parsed: DataFrame, marks: DataFrame) ->
     values = W.waterml_values_prefixed(parsed)
     rows = values.join(sd, "doc_id")
     return rows.select(
-        "InfluxIdentifier", "doc_id", "pos", "DateTime", "DataValue", "UTCOffset", "mark",
+        "InfluxIdentifier", "url", "doc_id", "pos", "DateTime", "DataValue", "UTCOffset", "mark",
         (F.col("cut").isNull() | (F.col("DateTime") >= F.col("cut"))).alias("in_delta"),
         (F.col("DataValue").isNotNull() & F.col("DateTime").isNotNull()).alias("clean"))
 
 
-def _waterml_points(annotated: DataFrame) -> DataFrame:
-    kept = annotated.where(F.col("in_delta") & F.col("clean"))
+def latest_positions(rows: DataFrame) -> DataFrame:
+    """One point per (series, time) of documents' value rows: the one at the later position."""
     best = F.max(F.struct("pos", "doc_id", "DataValue", "UTCOffset"))
-    return (kept.groupBy("InfluxIdentifier", "DateTime").agg(best.alias("_w"))
+    return (rows.groupBy("InfluxIdentifier", "DateTime").agg(best.alias("_w"))
             .select("InfluxIdentifier", "DateTime", F.col("_w.DataValue").alias("DataValue"),
                     F.col("_w.UTCOffset").alias("UTCOffset")))
 
@@ -318,20 +345,15 @@ def sync_waterml(store: PointsStore, series: DataFrame, payloads: DataFrame, *,
     # The parsed documents feed the load, the counts and the status: parse them once.
     parsed = materialize(W.parse_payloads(latest_payloads(payloads, series)).drop("sites"), "parsed")
     annotated = materialize(waterml_annotated(series, parsed, marks), "annotated")
-    written = store.append(_waterml_points(annotated), kind="waterml", load_id=load_id)
+    written = store.append(latest_positions(annotated.where(F.col("in_delta") & F.col("clean"))), kind="waterml", load_id=load_id)
     per_series = annotated.groupBy("InfluxIdentifier").agg(
         F.count(F.lit(1)).alias("n_source"), F.count_if("in_delta").alias("n_delta"),
         F.count_if(F.col("in_delta") & F.col("clean")).alias("n_clean"))
-    per_written = written.groupBy("InfluxIdentifier").agg(F.count(F.lit(1)).alias("n_written"))
-    ids = series.select("InfluxIdentifier").distinct()
-    counts = (ids.join(per_series, "InfluxIdentifier", "left").join(per_written, "InfluxIdentifier", "left")
-              .select(F.lit("waterml").alias("source"), "InfluxIdentifier",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                        for c in ["n_source", "n_delta", "n_clean", "n_written"]]))
-    failures = _failures(counts, collisions, extra=waterml_status(series, parsed))
+    counts = _counts("waterml", series, per_series, written)
+    status = waterml_status(series, parsed)
     if write_report:
-        counts, failures = _write_report(store, load_id, counts, failures)
-    return SyncResult(written, counts, failures, load_id)
+        return SyncResult(written, *_write_report(store, load_id, counts, lambda c: _failures(c, collisions, extra=status)), load_id)
+    return SyncResult(written, counts, _failures(counts, collisions, extra=status), load_id)
 
 
 def fetch_and_sync_waterml(store: PointsStore, series: DataFrame, landing: str,
@@ -377,7 +399,7 @@ def errors_by_series(series: DataFrame, payloads: DataFrame, marks: DataFrame) -
                   .otherwise(F.col("reason")))
     doc_errors = s.select("InfluxIdentifier", doc_reason.alias("error"))
     annotated = waterml_annotated(series, parsed, marks)
-    lost = (annotated.groupBy("InfluxIdentifier")
+    lost = (annotated.groupBy("InfluxIdentifier", "url")
             .agg(F.count(F.lit(1)).alias("d"), F.count_if("clean").alias("c"))
             .where((F.col("d") > 0) & (F.col("c") == 0))
             .select("InfluxIdentifier", F.lit("all_rejected").alias("error")))
@@ -425,7 +447,7 @@ def sync_stored_catalog(src, catalog: DataFrame, store: PointsStore) -> SystemRu
     Series that the catalog no longer names, or doesn't name yet, load nothing.
     """
     return _load_all(src, catalog, store, O.odm1_series_from_catalog(catalog, src.networks),
-                     O.odm2_series(catalog, src.odm2_results), gauge_series(catalog), None)
+                     O.odm2_series_from_catalog(catalog, src.odm2_results), gauge_series(catalog), None)
 
 
 def _load_all(src, catalog: DataFrame, store: PointsStore, odm1_listed: DataFrame, odm2_listed: DataFrame,

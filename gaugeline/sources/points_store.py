@@ -2,24 +2,27 @@
 
 Layout under the store folder:
 
-* ``points/load_id=N/``: the points written by load ``N``, one per series and time, sorted so
-  Parquet row-group statistics let series and time filters skip data;
+* ``points/load_id=N/period=P/``: the points written by load ``N``, one per series and time, by
+  calendar month and sorted, so that series and time filters skip data;
 * ``load_marks/load_id=N/``: per series, the time of the last point with a value in load ``N``;
+* ``withdrawn/load_id=N/``: series whose points in an earlier load don't count from load ``N`` on;
 * ``loads/``: one row per load (id, kind, row count, rows without a value, time written).
 
 A write never rewrites another load. Re-writing load ``N`` (a retried task or a replayed
-streaming batch) replaces only that load's partition, so it is idempotent. The current
+streaming batch) replaces only that load's folder, so it is idempotent. The current
 store is resolved on read: per (series, time) the newest load wins, and within a load the
-greatest value, then the greatest offset. ``compact`` adds a load that holds all current points;
-from then on older loads are not read, and their folders may be removed to free space.
+greatest value, then the greatest offset. Only months that several loads hold need resolving, and
+a read of a time range opens only its months. ``compact`` adds a load that holds all current
+points and ``delete_all`` one that holds none; from then on older loads are not read, and their
+folders may be removed to free space.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from collections import Counter
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,21 +30,37 @@ from gaugeline import schemas
 from gaugeline.operators import points as P
 from gaugeline.operators.observations import is_number
 
-LOADED_POINTS = T.StructType(schemas.POINTS.fields + [T.StructField("load_id", T.LongType(), True)])
+LOADED_POINTS = T.StructType(schemas.POINTS.fields + [T.StructField("load_id", T.LongType(), True),
+                                                      T.StructField("period", T.DateType(), True)])
 
 MARKS = T.StructType([
     T.StructField("InfluxIdentifier", T.StringType(), True),
     T.StructField("mark", T.TimestampNTZType(), True),
 ])
 
+WITHDRAWN = "InfluxIdentifier string, withdrawn bigint"
+
 LOAD_LOG = T.StructType([
     T.StructField("load_id", T.LongType(), True),
     T.StructField("kind", T.StringType(), True),
     T.StructField("n_points", T.LongType(), True),
     T.StructField("n_invalid", T.LongType(), True),
+    T.StructField("withdraws", T.BooleanType(), True),
     T.StructField("written_at", T.TimestampNTZType(), True),
 ])
 
+_REPLACES_OLDER = ("compacted", "delete_all")
+
+
+def period_of(time: Column | str) -> Column:
+    """The calendar month that holds a time, as its first day; times that are null have one, too."""
+    time = F.col(time) if isinstance(time, str) else time
+    return F.coalesce(F.trunc(time.cast("date"), "month"), F.lit(_dt.date(1000, 1, 1)))
+
+
+def _local(time: _dt.datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
 
 class PointsStore:
     def __init__(self, spark: SparkSession, path: str):
@@ -55,14 +74,15 @@ class PointsStore:
     @classmethod
     def create(cls, spark: SparkSession, path: str, initial: DataFrame | None = None,
                kind: str = "initial") -> "PointsStore":
-        """Create a store, optionally holding ``initial`` points as load 0."""
+        """Create a store, optionally holding ``initial`` points as load 0.
+
+        Fails if the folder already holds a store.
+        """
         store = cls(spark, path)
+        spark.createDataFrame([], LOAD_LOG).write.mode("error").parquet(store.log_path)
+        spark.createDataFrame([], LOADED_POINTS).write.partitionBy("load_id", "period").parquet(store.points_path)
         if initial is not None:
-            store.append(initial, kind=kind, load_id=0, first=True)
-            return store
-        empty = spark.createDataFrame([], LOADED_POINTS)
-        empty.write.mode("overwrite").partitionBy("load_id").parquet(store.points_path)
-        spark.createDataFrame([], LOAD_LOG).write.mode("overwrite").parquet(store.log_path)
+            store.append(initial, kind=kind, load_id=0)
         return store
 
     # ------------------------------------------------------------------ reads
@@ -70,9 +90,9 @@ class PointsStore:
     def load_log(self) -> DataFrame:
         """One row per load; a replayed load keeps its latest entry."""
         log = self.spark.read.schema(LOAD_LOG).parquet(self.log_path)
-        latest = F.max(F.struct("written_at", "kind", "n_points", "n_invalid")).alias("_e")
+        latest = F.max(F.struct("written_at", "kind", "n_points", "n_invalid", "withdraws")).alias("_e")
         return log.groupBy("load_id").agg(latest).select(
-            "load_id", "_e.kind", "_e.n_points", "_e.n_invalid", "_e.written_at")
+            "load_id", "_e.kind", "_e.n_points", "_e.n_invalid", "_e.withdraws", "_e.written_at")
 
     def _log_rows(self) -> list:
         # The load log has one row per load: small by construction.
@@ -85,34 +105,60 @@ class PointsStore:
     def _files(self) -> DataFrame:
         return self.spark.read.schema(LOADED_POINTS).parquet(self.points_path)
 
-    def _first_load(self, log: list | None = None) -> int:
-        """The newest compacted load, which replaces all older ones; 0 without one."""
-        log = self._log_rows() if log is None else log
-        return max((r["load_id"] for r in log if r["kind"] == "compacted"), default=0)
+    def _first_load(self, log: list) -> int:
+        """The newest load that replaces all older ones; 0 without one."""
+        return max((r["load_id"] for r in log if r["kind"] in _REPLACES_OLDER), default=0)
+
+    def _withdrawn(self, log: list) -> DataFrame | None:
+        """Series and loads (InfluxIdentifier, load_id) whose points don't count any more."""
+        first = self._first_load(log)
+        paths = [f"{self.path}/withdrawn/load_id={r['load_id']}" for r in log if r["withdraws"] and r["load_id"] >= first]
+        if not paths:
+            return None
+        return (self.spark.read.schema(WITHDRAWN).parquet(*paths).where(F.col("withdrawn") >= first)
+                .select("InfluxIdentifier", F.col("withdrawn").alias("load_id")).distinct())
+
+    def _in_use(self, log: list) -> DataFrame:
+        files = self._files().where(F.col("load_id") >= F.lit(self._first_load(log)))
+        withdrawn = self._withdrawn(log)
+        return files if withdrawn is None else files.join(withdrawn, ["InfluxIdentifier", "load_id"], "left_anti")
 
     def loads(self) -> DataFrame:
-        """The points of all loads in use, with their ``load_id``."""
-        return self._files().where(F.col("load_id") >= F.lit(self._first_load()))
+        """The points of all loads in use, with their ``load_id`` and ``period``."""
+        return self._in_use(self._log_rows())
 
     def load(self, load_id: int) -> DataFrame:
         """The points of one load (partition pruning reads only its folder)."""
         return self._files().where(F.col("load_id") == F.lit(load_id)).select(*P.POINT_COLUMNS)
 
-    def _stored_loads(self, first: int) -> set[int]:
-        """Ids from ``first`` on of the loads whose files are there, logged or not."""
-        found = {int(f.rpartition("load_id=")[2].partition("/")[0])
-                 for f in self._files().inputFiles() if "load_id=" in f}
-        return {i for i in found if i >= first}
+    def periods(self, first: int = 0) -> dict[int, set[_dt.date]]:
+        """The months that each load from ``first`` on touches, logged or not, by its folders."""
+        found: dict[int, set[_dt.date]] = {}
+        for file in self._files().inputFiles():
+            parts = dict(p.split("=", 1) for p in file.split("/") if p.startswith(("load_id=", "period=")))
+            if int(parts["load_id"]) >= first:
+                found.setdefault(int(parts["load_id"]), set()).add(_dt.date.fromisoformat(parts["period"]))
+        return found
 
-    def current(self) -> DataFrame:
-        """Current points: one per (series, time), newest load first.
+    def current(self, since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
+        """Current points, one per (series, time), optionally from ``since`` to ``until``, both included.
 
-        With a single load nothing needs resolving and the scan is returned as is.
+        The newest load wins. Points of months that only one load holds are returned as scanned.
         """
-        loads = self.loads()
-        if len(self._stored_loads(self._first_load())) <= 1:
-            return loads.select(*P.POINT_COLUMNS)
-        return P.resolve_current(loads)
+        log = self._log_rows()
+        points = self._in_use(log)
+        if since is not None:
+            points = points.where((F.col("period") >= F.lit(since.date().replace(day=1))) & (F.col("DateTime") >= _local(since)))
+        if until is not None:
+            points = points.where((F.col("period") <= F.lit(until.date())) & (F.col("DateTime") <= _local(until)))
+        held = Counter(p for months in self.periods(self._first_load(log)).values() for p in months)
+        shared = F.col("period").isin([p for p, n in held.items() if n > 1])
+        if max(held.values(), default=0) <= 1:
+            return points.select(*P.POINT_COLUMNS)
+        resolved = P.resolve_current(points.where(shared))
+        if min(held.values()) > 1:
+            return resolved
+        return points.where(~shared).select(*P.POINT_COLUMNS).unionByName(resolved)
 
     def marks(self) -> DataFrame:
         """Per series, the time of the last current point that has a value.
@@ -125,21 +171,19 @@ class PointsStore:
         log = self._log_rows()
         first = self._first_load(log)
         rows = [r for r in log if r["load_id"] >= first and (r["n_points"] or 0) > 0]
-        logged = self._stored_loads(first) <= {r["load_id"] for r in rows}
+        logged = set(self.periods(first)) <= {r["load_id"] for r in rows}
         if logged and all((r["n_invalid"] or 0) == 0 for r in rows[1:]):
-            return self._marks_of_loads([r["load_id"] for r in rows])
+            return self._marks_of_loads([r["load_id"] for r in rows], self._withdrawn(log))
         return P.marks(self.current())
 
-    def _load_marks_path(self, load_id: int) -> str:
-        return f"{self.path}/load_marks/load_id={load_id}"
-
-    def _marks_of_loads(self, load_ids: list[int]) -> DataFrame:
+    def _marks_of_loads(self, load_ids: list[int], withdrawn: DataFrame | None) -> DataFrame:
         if not load_ids:
             return self.spark.createDataFrame([], MARKS)
-        try:
-            kept = self.spark.read.schema(MARKS).parquet(*map(self._load_marks_path, load_ids))
-        except AnalysisException:  # a load written before marks were kept has none
-            return P.marks(self.loads())
+        base = f"{self.path}/load_marks"
+        kept = (self.spark.read.schema(T.StructType([*MARKS.fields, T.StructField("load_id", T.LongType())]))
+                .option("basePath", base).parquet(*[f"{base}/load_id={i}" for i in load_ids]))
+        if withdrawn is not None:
+            kept = kept.join(withdrawn, ["InfluxIdentifier", "load_id"], "left_anti")
         return kept.groupBy("InfluxIdentifier").agg(F.max("mark").alias("mark"))
 
     def snapshot_marks(self, label: str) -> DataFrame:
@@ -158,10 +202,12 @@ class PointsStore:
     # ------------------------------------------------------------------ writes
 
     def append(self, points: DataFrame, kind: str, load_id: int | None = None,
-               first: bool = False) -> DataFrame:
+               withdraws: DataFrame | None = None) -> DataFrame:
         """Write ``points`` as load ``load_id`` (next free id by default) and return them.
 
         Points repeated within the load are stored once: the greatest value, then offset.
+        ``withdraws`` names series and earlier loads (InfluxIdentifier, load_id) whose points don't
+        count any more once this load is logged; what other loads hold at those times does again.
 
         The returned DataFrame reads the written files back, so later jobs see exactly the
         rows that were stored, not a re-evaluation of the lineage that produced them.
@@ -173,42 +219,32 @@ class PointsStore:
         staged = (P.collapse_repeats(points)
                   .observe(seen, F.count(F.lit(1)).alias("n"),
                            F.count_if(~is_number("DataValue")).alias("bad"))
-                  .withColumn("load_id", F.lit(load_id).cast("long"))
-                  .sortWithinPartitions("InfluxIdentifier", "DateTime"))
-        # A new store replaces whatever the folder held; a later load replaces only itself.
-        overwrite = "static" if first else "dynamic"
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-         .partitionBy("load_id").parquet(self.points_path))
+                  .withColumn("period", period_of("DateTime")))
+        # Rows of a month meet in as few files as their size allows.
+        (staged.hint("rebalance", "period").sortWithinPartitions("period", "InfluxIdentifier", "DateTime")
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("period").parquet(f"{self.points_path}/load_id={load_id}"))
         stats = seen.get
-        if not stats.get("n", 0) and load_id in self._stored_loads(load_id):
-            # Nothing was written, so nothing replaced an earlier attempt of the same load.
-            (self.spark.createDataFrame([], schemas.POINTS).write.mode("overwrite")
-             .parquet(f"{self.points_path}/load_id={load_id}"))
         written = self.load(load_id)
-        P.marks(written).write.mode("overwrite").parquet(self._load_marks_path(load_id))
-        self._log(load_id, kind, stats.get("n", 0), stats.get("bad", 0), replace=first)
+        P.marks(written).write.mode("overwrite").parquet(f"{self.path}/load_marks/load_id={load_id}")
+        if withdraws is not None:
+            (withdraws.select("InfluxIdentifier", F.col("load_id").alias("withdrawn")).write.mode("overwrite")
+             .parquet(f"{self.path}/withdrawn/load_id={load_id}"))
+        self._log(load_id, kind, stats.get("n", 0), stats.get("bad", 0), withdraws is not None)
         return written
 
     def reserve(self, load_id: int, kind: str) -> None:
         """Log a load before it is written, so that no other load takes its id."""
         self._log(load_id, kind, 0, 0)
 
-    def _log(self, load_id: int, kind: str, n_points: int, n_invalid: int,
-             replace: bool = False) -> None:
+    def _log(self, load_id: int, kind: str, n_points: int, n_invalid: int, withdraws: bool = False) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = [(int(load_id), kind, int(n_points or 0), int(n_invalid or 0), now)]
-        mode = "overwrite" if replace else "append"
-        self.spark.createDataFrame(row, LOAD_LOG).coalesce(1).write.mode(mode).parquet(self.log_path)
+        row = [(int(load_id), kind, int(n_points or 0), int(n_invalid or 0), withdraws, now)]
+        self.spark.createDataFrame(row, LOAD_LOG).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def delete_all(self) -> DataFrame:
-        """Remove every stored series: the store becomes an empty table of the same columns."""
-        next_id = self.next_load_id()
-        empty = self.spark.createDataFrame([], LOADED_POINTS)
-        (empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("load_id").parquet(self.points_path))
-        self.spark.createDataFrame([], LOAD_LOG).write.mode("overwrite").parquet(self.log_path)
-        # Keep load ids rising across the deletion.
-        self._log(next_id, "delete_all", 0, 0)
+        """Remove every stored series: readers find an empty table of the same columns."""
+        self._log(self.next_load_id(), "delete_all", 0, 0)
         return self.current()
 
     def compact(self) -> DataFrame:
@@ -217,6 +253,6 @@ class PointsStore:
         Nothing is overwritten: until the new load is logged, readers use the older loads, so a
         compaction may stop at any point.
         """
-        if len(self._stored_loads(self._first_load())) <= 1:
+        if len(self.periods(self._first_load(self._log_rows()))) <= 1:
             return self.current()
         return self.append(self.current(), kind="compacted")

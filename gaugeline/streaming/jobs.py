@@ -48,4 +48,4 @@ def stream_waterml_sync(spark, data_dir):
     q = T.start_waterml_stream(spark, store, series,
                                _table_stream(spark, data_dir, "waterml_payloads"), f"{work}/waterml")
     q.awaitTermination()
-    return T.waterml_stream_written(spark, store, f"{work}/waterml")
+    return T.stream_written(spark, store, f"{work}/waterml")

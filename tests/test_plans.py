@@ -38,12 +38,16 @@ def test_database_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(source_name), EqualTo(source_name,Alder_Creek_OD)]" in plan
 
 
-def test_least_mark_becomes_a_scan_filter(spark, sf0001):
-    s = Sources(spark, sf0001)
-    listed = jobs._listed_odm2(s)
-    marks = jobs._given_marks(s)
-    df = S.odm2_annotated(listed, s.odm2_values, marks, lower_bound=dt.datetime(2024, 1, 1))
-    assert "GreaterThanOrEqual(ValueDateTime,2024-01-01T00:00)" in plan_of(df)
+def test_new_series_leave_the_time_filter_to_the_others(spark, sf0001):
+    values = Sources(spark, sf0001).odm2_values
+    listed = spark.createDataFrame([(1, "uuid_a"), (2, "uuid_b"), (3, "uuid_new")], "ResultID bigint, InfluxIdentifier string")
+    marks = spark.createDataFrame([("uuid_a", dt.datetime(2024, 1, 1, 0, 0, 0, 5)), ("uuid_b", dt.datetime(2024, 5, 1))],
+                                  "InfluxIdentifier string, mark timestamp_ntz")
+    scans = [line for line in plan_of(S.incremental_delta(listed, values, marks)).split("\n") if "PushedFilters" in line and "ValueID" in line]
+    assert len(scans) == 2
+    assert sum("GreaterThanOrEqual(ValueDateTime,2024-01-01T00:00)" in line for line in scans) == 1
+    assert sum("EqualTo(ResultID,3)" in line or "In(ResultID, [3])" in line for line in scans) == 1
+    assert all(f in plan_of(S.incremental_delta(listed.where("ResultID < 3"), values, marks)) for f in ["GreaterThanOrEqual(ValueDateTime,"])
 
 
 def test_marks_read_only_the_columns_they_need(spark, sf0001):

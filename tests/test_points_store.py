@@ -1,6 +1,7 @@
 """The append-only points store: loads, resolution, replay, deletion and compaction."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -112,3 +113,61 @@ def test_range_read_bounds_are_exclusive_in_all_four_combinations(spark):
     assert {k: sorted(v) for k, v in got.items()} == {
         (t1, t3): [2.0], (t1, None): [2.0, 3.0, 4.0], (None, t3): [0.0, 1.0, 2.0],
         (None, None): [0.0, 1.0, 2.0, 3.0, 4.0]}
+
+
+def _months(spark, values):
+    """One point of series a on the fifth of each given month."""
+    return _pts(spark, [("a", dt.datetime(2024, m, 5), v, -7.0) for m, v in values])
+
+
+def _spoil(store, load_id, month):
+    """Make the files of one month of a load unreadable, so that any read of them fails."""
+    folder = Path(store.points_path.removeprefix("file:")) / f"load_id={load_id}" / f"period=2024-{month:02}-01"
+    files = list(folder.glob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"made up for the test: not Parquet")
+
+
+def test_a_range_read_opens_only_its_months(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _months(spark, [(m, 1.0) for m in range(1, 7)]))
+    store.append(_months(spark, [(3, 2.0)]), "x")
+    for month in (1, 5, 6):
+        _spoil(store, 0, month)
+    found = store.current(dt.datetime(2024, 2, 5), dt.datetime(2024, 4, 4))
+    assert sorted((r.DateTime.month, r.DataValue) for r in found.collect()) == [(2, 1.0), (3, 2.0)]
+    store.append(_months(spark, [(7, 2.0)]), "x")  # a small load reads nothing, either
+    assert store.current(since=dt.datetime(2024, 7, 1)).count() == 1
+
+
+def test_only_months_that_loads_share_are_resolved(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _months(spark, [(m, 1.0) for m in range(1, 7)]))
+    assert "Repartition" not in store.current()._jdf.queryExecution().optimizedPlan().toString()
+    store.append(_months(spark, [(6, 2.0), (7, 2.0)]), "x")
+    assert store.periods() == {0: {dt.date(2024, m, 1) for m in range(1, 7)}, 1: {dt.date(2024, 6, 1), dt.date(2024, 7, 1)}}
+    assert {r.DateTime.month: r.DataValue for r in store.current().collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2}
+    for month in (1, 2, 3, 4, 5):
+        _spoil(store, 0, month)
+    alone, resolved = store.current()._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)
+    assert "Relation" in alone and resolved.count("Relation") == 1
+    assert store.current(since=dt.datetime(2024, 6, 1)).count() == 2
+
+
+def test_withdrawn_points_uncover_what_other_loads_hold(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _pts(spark, [("a", T0, 1.0, -7.0), ("b", T0, 1.0, -7.0)]))
+    later = T0 + dt.timedelta(hours=1)
+    store.append(_pts(spark, [("a", T0, 2.0, -7.0), ("a", later, 2.0, -7.0), ("b", T0, 2.0, -7.0)]), "x")
+    gone = spark.createDataFrame([("a", 1)], "InfluxIdentifier string, load_id bigint")
+    for _ in range(2):  # a replay changes nothing
+        store.append(_pts(spark, [("c", T0, 3.0, -7.0)]), "x", load_id=2, withdraws=gone)
+        assert _current(store) == [("a", T0, 1.0, -7.0), ("b", T0, 2.0, -7.0), ("c", T0, 3.0, -7.0)]
+        assert {r.InfluxIdentifier: r.mark for r in store.marks().collect()} == {"a": T0, "b": T0, "c": T0}
+    store.compact()
+    assert _current(store) == [("a", T0, 1.0, -7.0), ("b", T0, 2.0, -7.0), ("c", T0, 3.0, -7.0)]
+
+
+def test_a_store_is_not_created_over_another(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _pts(spark, [("a", T0, 1.0, -7.0)]))
+    with pytest.raises(Exception, match="already exists"):
+        PointsStore.create(spark, store.path)
+    assert _current(store) == [("a", T0, 1.0, -7.0)]

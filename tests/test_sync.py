@@ -98,3 +98,43 @@ def test_streaming_equals_batch(spark, sf0001):
     c = stream_jobs.stream_waterml_sync(spark, sf0001)
     d = jobs.sync_waterml(spark, sf0001)
     assert c.exceptAll(d).count() == 0 and d.exceptAll(c).count() == 0
+
+
+def _counted(df, reads):
+    """The same rows; ``reads`` adds up how many are read, whatever for."""
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema)
+
+
+def test_load_counts_and_failures_read_the_source_once(spark):
+    listed = spark.createDataFrame([(1, "uuid_a"), (2, "uuid_b")], "ResultID bigint, InfluxIdentifier string")
+    values = spark.createDataFrame([(i, 1 + i % 2, NAN if i % 2 else float(i), T + dt.timedelta(minutes=i), -7) for i in range(40)], VALUES)
+    store = _store(spark, [("uuid_a", T + dt.timedelta(minutes=20), 1.0, -7.0)])
+    reads = spark.sparkContext.accumulator(0)
+    run = S.sync_odm2(store, listed, _counted(values, reads))
+    assert run.written.count() == 10
+    assert {tuple(r)[1:] for r in run.counts.collect()} == {("uuid_a", 20, 10, 10, 10), ("uuid_b", 20, 20, 0, 0)}
+    assert [tuple(r) for r in run.failures.collect()] == [("odm2", "uuid_b", "all_rejected")]
+    assert reads.value == 40
+
+
+def test_a_load_without_a_report_writes_the_same_points(spark, sf0001):
+    s = Sources(spark, sf0001)
+    for sync, listed, values in ((S.sync_odm2, jobs._listed_odm2(s), s.odm2_values), (S.sync_odm1, jobs._listed_odm1(s), s.odm1_data_values)):
+        stores = [PointsStore.create(spark, new_work_dir(spark, "t"), s.stored_points) for _ in range(2)]
+        with_report, without = (sync(store, listed, values, write_report=report) for store, report in zip(stores, (True, False)))
+        assert _rows(without.written) == _rows(with_report.written)
+        assert _rows(without.counts) == _rows(with_report.counts)
+        assert _rows(without.failures) == _rows(with_report.failures)
+
+
+def test_stored_catalog_names_the_series(spark):
+    from gaugeline.operators import observations as O
+
+    catalog = spark.createDataFrame([("AB-1", "renamed"), ("AB-1", "renamed"), ("00", "other"), (None, "gauge")], "ResultUUID string, InfluxIdentifier string")
+    results = spark.createDataFrame([(1, "ab-1"), (2, "cd-2")], "ResultID bigint, ResultUUID string")
+    assert [tuple(r) for r in O.odm2_series_from_catalog(catalog, results).collect()] == [(1, "renamed")]

@@ -45,12 +45,13 @@ def test_repeats_in_a_first_load_are_stored_once(spark):
     assert _rows(store.current()) == [("s", T0, 2.0, 0.0)]
 
 
-def test_a_load_without_log_row_is_still_resolved(spark):
+def test_a_load_without_log_row_is_still_resolved(spark, monkeypatch):
     store = PointsStore.create(spark, new_work_dir(spark, "store"),
                                initial=spark.createDataFrame([("s", T0, 1.0, 0.0)], schemas.POINTS))
     # Made up for the test: a writer that stopped between the points and the log.
-    (spark.createDataFrame([("s", T0, 5.0, 0.0)], schemas.POINTS)
-     .write.parquet(f"{store.points_path}/load_id=1"))
+    with monkeypatch.context() as m:
+        m.setattr(PointsStore, "_log", lambda *_: None)
+        store.append(spark.createDataFrame([("s", T0, 5.0, 0.0)], schemas.POINTS), kind="test")
     assert _rows(store.current()) == [("s", T0, 5.0, 0.0)]
 
 

@@ -62,3 +62,11 @@ def test_leading_space_in_listed_url_is_trimmed(spark):
                                      schemas.STATION_LIST)
     got = [tuple(r) for r in S.gauge_series(C.catalog_seed(stations)).collect()]
     assert got == [("usgs_A_20_1_4_00065", "http://g/x?parameterCd=00065")]
+
+
+def test_junk_from_one_of_several_urls_is_an_error(spark):
+    series = spark.createDataFrame([("g", "http://g/1"), ("g", "http://g/2")], "InfluxIdentifier string, url string")
+    payloads = spark.createDataFrame([(1, "http://g/1", T, 200, doc(("2024-01-03T00:00:00.000-07:00", "1")), None),
+                                      (2, "http://g/2", T, 200, doc(("2024-01-03T00:00:00.000-07:00", "Ice")), None)], PAYLOADS)
+    marks = spark.createDataFrame([], "InfluxIdentifier string, mark timestamp_ntz")
+    assert [tuple(r) for r in S.errors_by_series(series, payloads, marks).collect()] == [("g", ["all_rejected"])]
