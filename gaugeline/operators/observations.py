@@ -7,7 +7,7 @@ series holding a large share of all rows does not pile up in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
@@ -112,17 +112,22 @@ def _observations(odm1_values: DataFrame, odm2_values: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def clean_observations(odm1_values: DataFrame, odm2_values: DataFrame) -> DataFrame:
+def clean_observations(odm1_values: DataFrame, odm2_values: DataFrame,
+                       dropped: Observation | None = None) -> DataFrame:
     """Observations whose value and offset are numbers and whose time is set.
 
-    No-data sentinels are ordinary numbers here and stay; repeats are kept.
+    No-data sentinels are ordinary numbers here and stay; repeats are kept. The rows dropped of each
+    kind are counted in the same pass: ``dropped`` holds the counts (odm1, odm2) after an action, and
+    query listeners get them under its name.
     """
     obs = _observations(odm1_values, odm2_values)
-    return obs.where(is_clean("DataValue", "UTCOffset", "DateTime"))
+    clean = is_clean("DataValue", "UTCOffset", "DateTime")
+    counts = [F.count_if(~clean & (F.col("kind") == kind)).alias(kind) for kind in ("odm1", "odm2")]
+    return obs.observe(dropped or "dropped_observations", *counts).where(clean)
 
 
 def dropped_observations(odm1_values: DataFrame, odm2_values: DataFrame) -> DataFrame:
-    """Side count of ``clean_observations``: rows dropped per kind."""
+    """Rows that ``clean_observations`` drops, per kind."""
     obs = _observations(odm1_values, odm2_values)
     dropped = ~is_clean("DataValue", "UTCOffset", "DateTime")
     return obs.groupBy("kind").agg(F.count_if(dropped).alias("n_dropped"))

@@ -13,8 +13,9 @@ Kinds of document, by root element:
 * ``values_prefixed``: prefixed (``ns1:``) gauge documents whose ``dateTime`` carries the
   offset and whose variable declares a ``noDataValue``.
 
-Only the first ``timeSeries`` and its first ``values`` block are read; children without a
-``dateTime`` attribute are ignored.
+Only the first ``timeSeries`` and its first ``values`` block are read. Its children that have a
+``dateTime`` attribute are values, whatever their name; others are ignored. An explicit schema needs
+names, so such elements are renamed to ``value`` in the text before it is parsed.
 """
 
 from __future__ import annotations
@@ -63,6 +64,11 @@ WELL_FORMED_SCHEMA = "_corrupt_record string"
 _ROOT = (r"(?s)^\uFEFF?(?:\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+"
          r"<([\p{L}_][\w.-]*:)?([\p{L}_][\w.-]*)")
 
+# A timed element of another name than value: its name, its attributes and its text.
+_ATTRIBUTE = r"""[\w:.-]+\s*=\s*(?:"[^"]*"|'[^']*')"""
+_TIMED = (r"<(?!(?:[\w.-]+:)?value[\s/>])((?:[\w.-]+:)?[\w.-]+)((?:\s+(?!dateTime\s*=)" + _ATTRIBUTE + r")*+"
+          r"\s+dateTime\s*=\s*(?:\"[^\"]*\"|'[^']*')(?:\s+" + _ATTRIBUTE + r")*+)\s*(?:/>|>([^<]*+)</\1\s*>)")
+
 ERROR_REASONS = ["fetch_failed", "empty", "not_xml", "no_target", "missing_header",
                  "missing_nodata", "bad_value"]
 
@@ -75,7 +81,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload with its kind, the parsed first time series or site list, and
     the reason it yields nothing (NULL when it yields rows)."""
     body = F.col("body")
-    has_body = body.isNotNull() & (F.length(F.trim(body)) > 0)
+    has_body = body.isNotNull() & (body != "")
     root_name = F.when(has_body, F.regexp_extract(body, _ROOT, 2))
     root_prefix = F.when(has_body, F.regexp_extract(body, _ROOT, 1))
     kind = (F.when(root_name == "sitesResponse", F.lit("sites"))
@@ -88,7 +94,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         "doc_id", "url", "status", "kind",
         F.when(k == "sites", F.from_xml("body", SITES_SCHEMA, XML_OPTIONS)).alias("sites_doc"),
         F.when(k.isin("values", "values_prefixed"),
-               F.from_xml("body", VALUES_SCHEMA, XML_OPTIONS)).alias("values_doc"),
+               F.from_xml(F.regexp_replace("body", _TIMED, "<value$2>$3</value>"), VALUES_SCHEMA, XML_OPTIONS)).alias("values_doc"),
         F.when(k == "other", F.from_xml("body", WELL_FORMED_SCHEMA, XML_OPTIONS)).alias("other_doc"),
         F.col("body").isNull().alias("_null_body"),
         (F.col("body").isNotNull() & F.col("kind").isNull()).alias("_empty_body"),

@@ -9,6 +9,8 @@ independent of earlier calls.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from gaugeline.plans import refresh as R
 from gaugeline.plans import sync as S
 from gaugeline.session import materialize, new_work_dir
 from gaugeline.sources import catalog_store
-from gaugeline.sources.fetch import recorded_replies
+from gaugeline.sources.fetch import land_payloads, recorded_replies
 from gaugeline.sources.points_store import PointsStore
 from gaugeline.sources.tables import Sources, scan_relational as _scan_relational
 
@@ -495,8 +497,9 @@ def store_backfill(spark, data_dir):
 def fetch_payloads(spark, data_dir):
     """Request every catalog row's data URL once and land the replies, here from recorded payloads."""
     s = _src(spark, data_dir)
-    urls = R.build_catalog(s, PARAMS).rows.select(F.col("GetDataURL").alias("url"))
-    return materialize(recorded_replies(s.waterml_payloads)(urls), "replies").select("url", "status", "body", "error")
+    urls = R.build_catalog(s, replace(PARAMS, wof_base=f"{PARAMS.base}/odm2")).rows.select(F.col("GetDataURL").alias("url"))
+    landed = land_payloads(urls, new_work_dir(spark, "landing"), recorded_replies(s.waterml_payloads))
+    return landed.select("url", "status", "body", "error")
 
 
 def fetch_and_sync_waterml(spark, data_dir):

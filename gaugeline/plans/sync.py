@@ -29,7 +29,7 @@ from gaugeline.operators import observations as O
 from gaugeline.operators import points as P
 from gaugeline.operators import waterml as W
 from gaugeline.session import materialize
-from gaugeline.sources.fetch import PAYLOAD_SCHEMA, fetch_from_marks, fetch_payloads
+from gaugeline.sources.fetch import fetch_from_marks, fetch_payloads, land_payloads
 from gaugeline.sources.points_store import PointsStore
 
 ODM1_KEY = schemas.ODM1_KEY
@@ -360,15 +360,13 @@ def fetch_and_sync_waterml(store: PointsStore, series: DataFrame, landing: str,
                            fetch: Callable[[DataFrame], DataFrame] = fetch_payloads) -> FetchRun:
     """Fetch each gauge series' document from its mark on, land the replies and load them.
 
-    Replies are written to a folder of this load under ``landing`` before they are parsed, so a
-    retried parse asks no server again. ``fetch`` turns series with URLs into replies.
+    Replies are written to a folder of this load under ``landing`` before they are parsed. A run
+    that failed has logged no load, so the next one goes on in the same folder and asks only for
+    what is missing. ``fetch`` turns series with URLs into replies.
     """
-    spark = store.spark
     load_id = store.next_load_id()
     marks = store.snapshot_marks(f"load_id={load_id}")
-    folder = f"{landing.rstrip('/')}/load_id={load_id}"
-    fetch(fetch_from_marks(series, marks)).write.mode("overwrite").parquet(folder)
-    landed = spark.read.schema(PAYLOAD_SCHEMA).parquet(folder)
+    landed = land_payloads(fetch_from_marks(series, marks), f"{landing.rstrip('/')}/load_id={load_id}", fetch)
     load = sync_waterml(store, series, landed, marks=marks, load_id=load_id)
 
     replies = landed.select("url", (F.col("status").eqNullSafe(200) & F.col("body").isNotNull()).alias("ok"))

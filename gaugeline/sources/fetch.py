@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.urls import with_start_date
+from gaugeline.session import materialize
 
 GROUP_CHARS = 16_000_000  # a task hands on its replies when they hold so many characters
 PAYLOAD_SCHEMA = ("doc_id bigint, url string, fetched_at timestamp_ntz, status int, "
@@ -87,6 +88,24 @@ def recorded_replies(payloads: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return answer
 
 
+def land_payloads(series: DataFrame, folder: str, fetch: Callable[[DataFrame], DataFrame],
+                  slice_urls: int = 10_000) -> DataFrame:
+    """Fetch every URL of ``series`` into ``folder``, about ``slice_urls`` at a time.
+
+    Each slice's replies are written before the next is requested. After a failure, call this again
+    with the same folder: URLs whose replies have landed, failed ones included, aren't requested
+    again. A lost executor repeats only its own requests of the slice at hand.
+    """
+    spark = series.sparkSession
+    spark.createDataFrame([], PAYLOAD_SCHEMA).write.mode("ignore").parquet(folder)
+    landed = spark.read.schema(PAYLOAD_SCHEMA)
+    requests = materialize(_requests(series).join(landed.parquet(folder).select("url"), "url", "left_anti"), "requests")
+    slices = -(-requests.count() // slice_urls)
+    for k in range(slices):
+        fetch(requests.where(F.pmod(F.xxhash64("url"), F.lit(slices)) == k)).write.mode("append").parquet(folder)
+    return landed.parquet(folder)
+
+
 def fetch_payloads(series: DataFrame, partitions: int = 64,
                    make_transport: Callable[[], Transport] = http_transport) -> DataFrame:
     """Fetch every distinct trimmed ``url`` of ``series`` and return landed payload rows.

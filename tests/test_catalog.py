@@ -188,3 +188,21 @@ def test_a_stored_catalog_is_kept_by_ensure(spark):
     catalog_store.catalog_append(spark, path, one)
     catalog_store.ensure_catalog(spark, path)
     assert catalog_store.scan_catalog(spark, path).count() == 1
+
+
+def test_a_replacement_that_stops_leaves_the_old_catalog(spark, monkeypatch):
+    path = new_work_dir(spark, "catalog")
+    catalog_store.create_catalog(spark, path)
+    old, new = (spark.createDataFrame([(code,)], "SiteCode string") for code in ("old", "new"))
+    reader = catalog_store.catalog_replace(spark, path, old)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(catalog_store, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            catalog_store.catalog_replace(spark, path, new)
+    assert [r.SiteCode for r in catalog_store.scan_catalog(spark, path).collect()] == ["old"]
+    assert [r.SiteCode for r in catalog_store.catalog_replace(spark, path, new).collect()] == ["new"]
+    assert [r.SiteCode for r in reader.collect()] == ["old"]  # a reader stays on its version

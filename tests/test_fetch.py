@@ -110,3 +110,47 @@ def test_series_with_one_url_are_fetched_from_the_earliest_mark(spark):
                                   "InfluxIdentifier string, mark timestamp_ntz")
     assert {r["fetch_url"] for r in fetch_from_marks(series, marks).collect()} == {
         "http://g/1?startDT=2024-01-02", "http://g/2"}
+
+
+def test_a_retry_requests_only_what_has_not_landed(spark):
+    import pytest
+
+    from gaugeline.session import new_work_dir
+    from gaugeline.sources.fetch import land_payloads
+
+    series = spark.createDataFrame([(f"http://g.example/{i}",) for i in range(40)] + [("http://g.example/missing",)], "url string")
+    requests, broken = spark.sparkContext.accumulator(0), [True]
+
+    def transport():
+        def get(url):
+            requests.add(1)
+            return (404, None) if url.endswith("missing") else (200, DOC)
+        return get
+
+    def fetch(some):
+        """A stand-in for the web that is lost after two slices, once."""
+        fetch.calls += 1
+        if broken[0] and fetch.calls == 3:
+            broken[0] = False
+            raise ConnectionError("made up for the test")
+        return fetch_payloads(some, partitions=2, make_transport=transport)
+
+    fetch.calls = 0
+    folder = new_work_dir(spark, "landing")
+    with pytest.raises(ConnectionError):
+        land_payloads(series, folder, fetch, slice_urls=9)
+    assert 0 < requests.value < 41
+    landed = land_payloads(series, folder, fetch, slice_urls=9)
+    assert requests.value == 41
+    assert landed.count() == landed.select("url").distinct().count() == 41
+    land_payloads(series, folder, fetch)
+    assert requests.value == 41
+
+
+def test_fetch_job_asks_the_logger_network_service(spark, sf0001):
+    from gaugeline.plans import jobs
+
+    urls = [r.url for r in jobs.fetch_payloads(spark, sf0001).collect()]
+    assert len(urls) == len(set(urls)) > 0
+    assert any(u.startswith("https://wof.example.net/odm2/") for u in urls)
+    assert not any("openlogger" in u for u in urls)

@@ -2,8 +2,11 @@
 
 import datetime as dt
 
+from pyspark.sql import Observation
+
 from gaugeline import schemas
 from gaugeline.operators import observations as O
+from gaugeline.sources.tables import Sources
 
 T = dt.datetime(2024, 1, 1)
 NAN = float("nan")
@@ -25,3 +28,11 @@ def test_clean_keeps_sentinels_and_counts_drops_per_kind(spark):
     assert kept == [("odm1", -9999.0), ("odm1", 1.0), ("odm2", 3.0), ("odm2", 3.0)]
     dropped = {r["kind"]: r["n_dropped"] for r in O.dropped_observations(odm1, odm2).collect()}
     assert dropped == {"odm1": 5, "odm2": 1}
+
+
+def test_cleaning_counts_what_it_drops(spark, sf0001):
+    s = Sources(spark, sf0001)
+    dropped = Observation("dropped")
+    kept = O.clean_observations(s.odm1_data_values, s.odm2_values, dropped).count()
+    assert dropped.get == {r.kind: r.n_dropped for r in O.dropped_observations(s.odm1_data_values, s.odm2_values).collect()}
+    assert kept + sum(dropped.get.values()) == s.odm1_data_values.count() + s.odm2_values.count()

@@ -4,6 +4,7 @@ import datetime as dt
 import xml.etree.ElementTree as ET
 
 import pytest
+from pyspark.sql import functions as F
 
 from gaugeline.operators import waterml as W
 from gaugeline.sources.tables import read_table
@@ -142,3 +143,30 @@ def test_prefixed_values_match_brute_force_parse(spark):
         if rows:
             want[r["doc_id"]] = rows
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
+
+
+def test_timed_children_of_any_name_are_values(spark):
+    # Made up for the test: elements of other names, some without a time, one empty.
+    def document(prefix, inner):
+        p = f"{prefix}:" if prefix else ""
+        return (f"<{p}timeSeriesResponse xmlns:{prefix or 'x'}='urn:x'><{p}timeSeries><{p}variable><{p}noDataValue>-1</{p}noDataValue></{p}variable>"
+                f"<{p}values>{inner}</{p}values></{p}timeSeries></{p}timeSeriesResponse>")
+
+    time = "2024-01-0{}T00:00:00.000-07:00"
+    rows = [(1, document("n", f"<n:value dateTime='{time.format(1)}'>1</n:value><n:censored q='a>b' dateTime=\"{time.format(2)}\" z='1'>2</n:censored>"
+                              f"<n:note>9</n:note><daily dateTime='{time.format(3)}'>3</daily><n:values2 x='dateTime'>8</n:values2>")),
+            (2, document("n", f"<n:censored dateTime='{time.format(1)}'/>"))]
+    payloads = spark.createDataFrame(rows, "doc_id bigint, body string").selectExpr("doc_id", "'u' AS url", "200 AS status", "body")
+    parsed = W.parse_payloads(payloads)
+    assert [(r.pos, r.value_text, r.DateTime.day) for r in W.waterml_values_prefixed(parsed).orderBy("pos").collect()] == [
+        (0, "1", 1), (1, "2", 2), (2, "3", 3)]
+    assert [tuple(r) for r in W.waterml_errors(parsed).collect()] == [(2, "u", "bad_value")]
+    headed = document("", "<reading dateTime='2024-01-01T00:00:00' timeOffset='-07:00'>5</reading>")
+    parsed = W.parse_payloads(payloads.limit(1).withColumn("body", F.lit(headed)))
+    assert [(r.value_text, r.UTCOffset) for r in W.waterml_values(parsed).collect()] == [("5", -7.0)]
+
+
+def test_only_a_body_of_no_length_is_empty(spark):
+    rows = [(1, ""), (2, "   "), (3, "\n")]
+    payloads = spark.createDataFrame(rows, "doc_id bigint, body string").selectExpr("doc_id", "'u' AS url", "200 AS status", "body")
+    assert {r.doc_id: r.reason for r in W.waterml_errors(W.parse_payloads(payloads)).collect()} == {1: "empty", 2: "not_xml", 3: "not_xml"}
