@@ -3,7 +3,7 @@
 Layout under the store folder:
 
 * ``points/load_id=N/period=P/``: the points written by load ``N``, one per series and time, by
-  calendar month and sorted, so that series and time filters skip data;
+  year, and sorted by month, series and time inside, so that series and time filters skip data;
 * ``load_marks/load_id=N/``: per series, the time of the last point with a value in load ``N``;
 * ``withdrawn/load_id=N/``: series whose points in an earlier load don't count from load ``N`` on;
 * ``loads/``: one row per load (id, kind, row count, rows without a value, time written).
@@ -11,8 +11,8 @@ Layout under the store folder:
 A write never rewrites another load. Re-writing load ``N`` (a retried task or a replayed
 streaming batch) replaces only that load's folder, so it is idempotent. The current
 store is resolved on read: per (series, time) the newest load wins, and within a load the
-greatest value, then the greatest offset. Only months that several loads hold need resolving, and
-a read of a time range opens only its months. ``compact`` adds a load that holds all current
+greatest value, then the greatest offset. Only years that several loads hold need resolving, and
+a read of a time range opens only its years. ``compact`` adds a load that holds all current
 points and ``delete_all`` one that holds none; from then on older loads are not read, and their
 folders may be removed to free space.
 """
@@ -53,9 +53,9 @@ _REPLACES_OLDER = ("compacted", "delete_all")
 
 
 def period_of(time: Column | str) -> Column:
-    """The calendar month that holds a time, as its first day; times that are null have one, too."""
+    """The year that holds a time, as its first day; times that are null have one, too."""
     time = F.col(time) if isinstance(time, str) else time
-    return F.coalesce(F.trunc(time.cast("date"), "month"), F.lit(_dt.date(1000, 1, 1)))
+    return F.coalesce(F.trunc(time.cast("date"), "year"), F.lit(_dt.date(1000, 1, 1)))
 
 
 def _local(time: _dt.datetime) -> Column:
@@ -132,7 +132,7 @@ class PointsStore:
         return self._files().where(F.col("load_id") == F.lit(load_id)).select(*P.POINT_COLUMNS)
 
     def periods(self, first: int = 0) -> dict[int, set[_dt.date]]:
-        """The months that each load from ``first`` on touches, logged or not, by its folders."""
+        """The years that each load from ``first`` on touches, logged or not, by its folders."""
         found: dict[int, set[_dt.date]] = {}
         for file in self._files().inputFiles():
             parts = dict(p.split("=", 1) for p in file.split("/") if p.startswith(("load_id=", "period=")))
@@ -143,15 +143,15 @@ class PointsStore:
     def current(self, since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
         """Current points, one per (series, time), optionally from ``since`` to ``until``, both included.
 
-        The newest load wins. Points of months that only one load holds are returned as scanned.
+        The newest load wins. Points of years that only one load holds are returned as scanned.
         """
         log = self._log_rows()
         points = self._in_use(log)
         if since is not None:
-            points = points.where((F.col("period") >= F.lit(since.date().replace(day=1))) & (F.col("DateTime") >= _local(since)))
+            points = points.where((F.col("period") >= F.lit(since.date().replace(month=1, day=1))) & (F.col("DateTime") >= _local(since)))
         if until is not None:
             points = points.where((F.col("period") <= F.lit(until.date())) & (F.col("DateTime") <= _local(until)))
-        held = Counter(p for months in self.periods(self._first_load(log)).values() for p in months)
+        held = Counter(p for years in self.periods(self._first_load(log)).values() for p in years)
         shared = F.col("period").isin([p for p, n in held.items() if n > 1])
         if max(held.values(), default=0) <= 1:
             return points.select(*P.POINT_COLUMNS)
@@ -220,8 +220,8 @@ class PointsStore:
                   .observe(seen, F.count(F.lit(1)).alias("n"),
                            F.count_if(~is_number("DataValue")).alias("bad"))
                   .withColumn("period", period_of("DateTime")))
-        # Rows of a month meet in as few files as their size allows.
-        (staged.hint("rebalance", "period").sortWithinPartitions("period", "InfluxIdentifier", "DateTime")
+        # Rows of a year meet in as few files as their size allows.
+        (staged.hint("rebalance", F.col("period")).sortWithinPartitions("period", F.month("DateTime"), "InfluxIdentifier", "DateTime")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("period").parquet(f"{self.points_path}/load_id={load_id}"))
         stats = seen.get

@@ -91,10 +91,10 @@ class _StreamState:
 def _with_earlier(store: PointsStore, batch: DataFrame, loads: list[int]) -> DataFrame:
     """A batch's points and what earlier loads of the stream hold at the same series and times.
 
-    Only the batch's months of those loads are read.
+    Only the batch's years of those loads are read.
     """
-    months = [r[0] for r in batch.select(period_of("DateTime")).distinct().collect()]
-    earlier = store.loads().where(F.col("load_id").isin(loads) & F.col("period").isin(months)).select(*P.POINT_COLUMNS)
+    years = [r[0] for r in batch.select(period_of("DateTime")).distinct().collect()]
+    earlier = store.loads().where(F.col("load_id").isin(loads) & F.col("period").isin(years)).select(*P.POINT_COLUMNS)
     keys = batch.select("InfluxIdentifier", "DateTime").distinct()
     return batch.unionByName(earlier.join(keys, ["InfluxIdentifier", "DateTime"], "left_semi"))
 

@@ -115,42 +115,42 @@ def test_range_read_bounds_are_exclusive_in_all_four_combinations(spark):
         (None, None): [0.0, 1.0, 2.0, 3.0, 4.0]}
 
 
-def _months(spark, values):
-    """One point of series a on the fifth of each given month."""
-    return _pts(spark, [("a", dt.datetime(2024, m, 5), v, -7.0) for m, v in values])
+def _years(spark, values):
+    """One point of series a in each given year from 2001 on."""
+    return _pts(spark, [("a", dt.datetime(2000 + m, 3, 5), v, -7.0) for m, v in values])
 
 
-def _spoil(store, load_id, month):
-    """Make the files of one month of a load unreadable, so that any read of them fails."""
-    folder = Path(store.points_path.removeprefix("file:")) / f"load_id={load_id}" / f"period=2024-{month:02}-01"
+def _spoil(store, load_id, year):
+    """Make the files of one year of a load unreadable, so that any read of them fails."""
+    folder = Path(store.points_path.removeprefix("file:")) / f"load_id={load_id}" / f"period={2000 + year}-01-01"
     files = list(folder.glob("*.parquet"))
     assert files
     for file in files:
         file.write_bytes(b"made up for the test: not Parquet")
 
 
-def test_a_range_read_opens_only_its_months(spark):
-    store = PointsStore.create(spark, new_work_dir(spark, "t"), _months(spark, [(m, 1.0) for m in range(1, 7)]))
-    store.append(_months(spark, [(3, 2.0)]), "x")
-    for month in (1, 5, 6):
-        _spoil(store, 0, month)
-    found = store.current(dt.datetime(2024, 2, 5), dt.datetime(2024, 4, 4))
-    assert sorted((r.DateTime.month, r.DataValue) for r in found.collect()) == [(2, 1.0), (3, 2.0)]
-    store.append(_months(spark, [(7, 2.0)]), "x")  # a small load reads nothing, either
-    assert store.current(since=dt.datetime(2024, 7, 1)).count() == 1
+def test_a_range_read_opens_only_its_years(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _years(spark, [(m, 1.0) for m in range(1, 7)]))
+    store.append(_years(spark, [(3, 2.0)]), "x")
+    for year in (1, 5, 6):
+        _spoil(store, 0, year)
+    found = store.current(dt.datetime(2002, 3, 5), dt.datetime(2004, 3, 4))
+    assert sorted((r.DateTime.year - 2000, r.DataValue) for r in found.collect()) == [(2, 1.0), (3, 2.0)]
+    store.append(_years(spark, [(7, 2.0)]), "x")  # a small load reads nothing, either
+    assert store.current(since=dt.datetime(2007, 1, 1)).count() == 1
 
 
-def test_only_months_that_loads_share_are_resolved(spark):
-    store = PointsStore.create(spark, new_work_dir(spark, "t"), _months(spark, [(m, 1.0) for m in range(1, 7)]))
+def test_only_years_that_loads_share_are_resolved(spark):
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), _years(spark, [(m, 1.0) for m in range(1, 7)]))
     assert "Repartition" not in store.current()._jdf.queryExecution().optimizedPlan().toString()
-    store.append(_months(spark, [(6, 2.0), (7, 2.0)]), "x")
-    assert store.periods() == {0: {dt.date(2024, m, 1) for m in range(1, 7)}, 1: {dt.date(2024, 6, 1), dt.date(2024, 7, 1)}}
-    assert {r.DateTime.month: r.DataValue for r in store.current().collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2}
-    for month in (1, 2, 3, 4, 5):
-        _spoil(store, 0, month)
+    store.append(_years(spark, [(6, 2.0), (7, 2.0)]), "x")
+    assert store.periods() == {0: {dt.date(2000 + m, 1, 1) for m in range(1, 7)}, 1: {dt.date(2006, 1, 1), dt.date(2007, 1, 1)}}
+    assert {r.DateTime.year - 2000: r.DataValue for r in store.current().collect()} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 2, 7: 2}
+    for year in (1, 2, 3, 4, 5):
+        _spoil(store, 0, year)
     alone, resolved = store.current()._jdf.queryExecution().optimizedPlan().toString().split("Aggregate", 1)
     assert "Relation" in alone and resolved.count("Relation") == 1
-    assert store.current(since=dt.datetime(2024, 6, 1)).count() == 2
+    assert store.current(since=dt.datetime(2006, 1, 1)).count() == 2
 
 
 def test_withdrawn_points_uncover_what_other_loads_hold(spark):
