@@ -2,14 +2,18 @@
 
 Paragraph-like blocks earn points for their length and commas and pass them to their parent and,
 halved, to its parent. A container's points are discounted by its link density. The best
-container is kept, with all that stands beside it and isn't mostly links.
+container is kept, with all that stands beside it and isn't mostly links. If the page marks its
+articles, these bound the text, and all of them are kept.
+
+Tags are found in one pass over the page, so time grows in proportion to its length whatever it
+holds. Null and empty pages, and pages without text, give an empty text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 from itertools import groupby
 
 import pyarrow as pa
@@ -25,32 +29,98 @@ _ASIDES = set("nav footer aside form menu".split())
 _BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|"
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|"
-    r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
+    r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])", re.I)
+# Words that only say where a part stands or what shape it has.
+_LAYOUT = set("area article articles bar block body bottom box button buttons container content entry footer form global group header "
+              "inner item items left link links list main outer page post posts primary right row secondary section site top wrap wrapper".split())
 _SPACE = re.compile(r"\s+")
+_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+_TO_VALUE = re.compile(r"""[^>=]*+(?:>|=\s*+["']?)""")  # up to a tag's end, or to where an attribute's value begins
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"']\S*)))?""")
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
+_RAW_END = {tag: re.compile(f"</{tag}(?=[\\s/>])", re.I) for tag in ("script", "style")}
 _CLOSES_P = BLOCKS - {"td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body"}
 
 
 class _Node:
-    __slots__ = ("articles", "aside", "free", "linked", "links", "parent", "parts", "points", "size", "tag", "text")
+    __slots__ = ("articles", "aside", "doubtful", "free", "inside", "linked", "links", "parent", "parts", "points", "size", "tag", "text", "under_links")
 
     def __init__(self, tag: str, parent: _Node | None, aside: bool = False, articles: int = 0):
         self.tag, self.parent = tag, parent
         self.aside = aside  # whether it looks like boilerplate
+        self.doubtful = False  # whether only a piece of its name does, inside an article
         self.articles = articles  # elements marked as the article, in the end with those below
         self.linked = tag == "a" or parent is not None and parent.linked
+        self.inside = tag in ("article", "main") or parent is not None and parent.inside
         self.parts: list[_Node | str] = []  # text comes as strings, a line break as a space
         self.points = 0.0
-        self.size = self.links = self.text = self.free = 0
+        self.size = self.links = self.text = self.free = self.under_links = 0
+
+
+def _only_layout(about: str) -> bool:
+    """Whether a name says boilerplate and nothing else, as in site-footer, not in related-work."""
+    return any(_BOILERPLATE.search(name) and all(w in _LAYOUT for w in re.split(r"[\s_-]+", _BOILERPLATE.sub(" ", name).lower()) if w)
+               for name in about.split())
 
 
-class _Tree(HTMLParser):
+class _Tree:
     """Builds the element tree; tolerates unclosed elements."""
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str):
         self.root = self.at = _Node("body", None)
-
-    def handle_starttag(self, tag, attrs):
+        self._read(html)
+
+    def _read(self, html: str):
+        """Pass on start tags, end tags and text, in one pass over the page."""
+        at = text_from = 0
+        while (start := html.find("<", at)) >= 0:
+            mark = html[start + 1:start + 2]
+            name = _NAME.match(html, start + 2 if mark == "/" else start + 1)
+            if not name and mark not in ("/", "!", "?"):
+                at = start + 1  # a plain sign
+                continue
+            if name:
+                end = self._tag_end(html, name.end())
+            else:
+                comment = html.startswith("<!--", start)
+                end = html.find("-->" if comment else ">", start + 2)
+                end = len(html) if comment and end < 0 else end + 2 * comment
+            if end < 0:
+                break  # no tag ends any more
+            self.handle_data(unescape(html[text_from:start]))
+            at = text_from = end + 1
+            if not name:
+                continue
+            tag = name.group().lower()
+            if mark == "/":
+                self.handle_endtag(tag)
+                continue
+            inner = html[name.end():end]
+            self.handle_starttag(tag, {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(inner)} if inner else {})
+            closed = tag not in VOID and _SELF_CLOSED.search(inner)
+            if tag in _RAW_END and not closed:
+                found = _RAW_END[tag].search(html, at)
+                at = text_from = found.start() if found else len(html)
+            if closed:
+                self.handle_endtag(tag)
+        self.handle_data(unescape(html[text_from:]))
+
+    @staticmethod
+    def _tag_end(html: str, at: int) -> int:
+        """Where the tag's > is, outside quoted values; -1 without one."""
+        while found := _TO_VALUE.match(html, at):
+            at = found.end()
+            last = html[at - 1]
+            if last == ">":
+                return at - 1
+            if last in "\"'":
+                close = html.find(last, at)
+                if close < 0:
+                    return html.find(">", at)
+                at = close + 1
+        return -1
+
+    def handle_starttag(self, tag: str, attrs: dict[str, str]):
         if tag in VOID:
             if tag in ("br", "hr"):
                 self.at.parts.append(" ")
@@ -63,23 +133,19 @@ class _Tree(HTMLParser):
             self._close(tag, {"ul", "ol", "menu", "table", "dl"} | ({"tr"} if tag in ("td", "th") else set()))
         if tag == "a":
             self._close(tag, BLOCKS)
-        about = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        about = " ".join(attrs[k] for k in ("class", "id", "role") if attrs.get(k))
         named = bool(about and _BOILERPLATE.search(about))
         marked = tag in ("article", "main")
-        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        header = tag == "header" and not self._inside("article", "main")
+        hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true"
+        header = tag == "header" and not self.at.inside
+        clear = tag in _ASIDES or hidden or header
         # Single comments are often marked as articles, too.
-        node = _Node(tag, self.at, tag in _ASIDES or hidden or header or named and not marked, int(marked and not named))
+        node = _Node(tag, self.at, clear or named and not marked, int(marked and not named))
+        node.doubtful = named and not clear and self.at.inside and not _only_layout(about)
         if tag not in DROPPED:
             self.at.parts.append(node)
         self.at = node
 
-    def _inside(self, *tags: str) -> bool:
-        node = self.at
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
-
     def _close(self, tag: str, barriers: set[str]):
         node = self.at
         while node.parent and node.tag != tag and node.tag not in barriers:
@@ -87,11 +153,12 @@ class _Tree(HTMLParser):
         if node.parent and node.tag == tag:
             self.at = node.parent
 
-    def handle_endtag(self, tag):
+    def handle_endtag(self, tag: str):
         self._close(tag, set() if tag in BLOCKS else BLOCKS)
 
-    def handle_data(self, data):
-        self.at.parts.append(data)
+    def handle_data(self, data: str):
+        if data:
+            self.at.parts.append(data)
         if size := len(data.strip()):
             self.at.size += size
             self.at.links += size * self.at.linked
@@ -100,7 +167,9 @@ class _Tree(HTMLParser):
 def _drop_asides(root: _Node):
     """Remove what looks like boilerplate, but not what holds the article or nearly all text.
 
-    Text in links doesn't count. What lies in a part that stays is judged by itself.
+    Text in links doesn't count. What lies in a part that stays is judged by itself. Inside an
+    article, a part of which only a piece of the name looks like boilerplate stays unless it is
+    mostly links.
     """
     order = [root]
     for node in order:
@@ -108,7 +177,11 @@ def _drop_asides(root: _Node):
     for node in reversed(order):
         node.text += node.size - node.links
         node.free += node.size - node.links  # text outside further boilerplate
+        node.under_links += node.links
+        if node.doubtful and node.under_links <= node.text:
+            node.aside = False
         if node.parent:
+            node.parent.under_links += node.under_links
             node.parent.text += node.text
             node.parent.free += 0 if node.aside else node.free
             node.parent.articles += node.articles
@@ -194,11 +267,21 @@ def _with_siblings(best: _Node) -> list[_Node | str]:
     return kept
 
 
+def _articles(root: _Node) -> list[_Node]:
+    """Elements marked as articles, in page order, without those inside others or mostly of links."""
+    found, order = [], [root]
+    while order:
+        node = order.pop()
+        if node.tag == "article" and node.articles and node.links <= 0.5 * node.size:
+            found.append(node)
+        else:
+            order.extend(p for p in reversed(node.parts) if isinstance(p, _Node))
+    return found
+
+
 def extract(html: str) -> str:
     """The main text: blocks in page order, joined by empty lines; empty if there is none."""
-    tree = _Tree()
-    tree.feed(html)
-    tree.close()
+    tree = _Tree(html)
     _drop_asides(tree.root)
     scored = _score(tree.root)
     if not scored:
@@ -209,11 +292,14 @@ def extract(html: str) -> str:
     article = best
     while article and article.tag not in ("article", "main"):
         article = article.parent
-    best = article or best  # an element marked as the article bounds it
-    if best.parent and best.tag not in ("article", "main"):
+    tops = [article or best]  # an element marked as the article bounds it
+    if article and article.tag == "article":
+        others = _articles(tree.root)
+        tops = others if article in others else tops
+    elif not article and best.parent:
         best.parent.parts = _with_siblings(best)
-        best = best.parent
-    return "\n\n".join(text for _, text in _blocks(best))
+        tops = [best.parent]
+    return "\n\n".join(text for top in tops for _, text in _blocks(top))
 
 
 def main_texts(pages: DataFrame, html_col: str = "html", text_col: str = "main_text") -> DataFrame:
