@@ -4,6 +4,9 @@ Each ZIP file holds, uncompressed, a member of gzipped WARC records and an index
 record lies in it. A reader parses the ZIP directory (with its 64-bit parts), finds the members
 and reads only the ranges it wants; nothing is unpacked. Files are opened through Arrow's file
 systems, so a folder may be local, on HDFS or in an object store.
+
+Pages with a null or empty payload are records of an empty one. Pages without an id or URL and
+repeated pages have a record each. An empty table gives no archives, and these no records.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import struct
 import uuid
 import zipfile
@@ -25,11 +29,19 @@ from pyspark.sql import functions as F
 RECORDS = "archive/data.warc.gz"
 INDEX = "indexes/records.idx"
 RANGE_BYTES = 4 << 20      # a read task takes about so much of an archive at a time
+TASK_BYTES = 64 << 20      # and about so much in all, once every core has something to read
 ARCHIVE_BYTES = 1 << 30    # a new archive begins beyond so many bytes
 _PAGE = "urn:x-page:"
 _HEADERS = {"WARC-Type": "record_type", "WARC-Target-URI": "url", "WARC-Payload-Digest": "payload_digest"}
 
 
+def arrow_uri(folder: str) -> str:
+    """The folder as Arrow's file systems know it; Spark has names of its own for some stores."""
+    if folder.startswith("dbfs:"):
+        return "/dbfs/" + folder.removeprefix("dbfs:").lstrip("/")
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -53,16 +65,17 @@ def _record(page: int | None, url: str | None, payload: bytes, refers_to: int |
 
 def _with_originals(pages: DataFrame, least_bytes: int) -> DataFrame:
     """Pages (id, url, payload) with refers_to: the largest id with the same payload, or null."""
-    pages = pages.withColumn("digest", F.sha1("payload"))
-    shared = (pages.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return (pages.join(shared, "digest", "left")
-            .select("id", "url", "payload", F.when(F.col("original") != F.col("id"), F.col("original")).alias("refers_to")))
+    # Only ids and digests meet by digest; payloads stay where they are or are spread by id.
+    digests = pages.select("id", F.octet_length("payload").alias("size"), F.sha1("payload").alias("digest")).where(F.col("size") >= least_bytes)
+    shared = digests.groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = digests.join(shared, "digest").where("id <> original").select("id", "digest", F.col("original").alias("refers_to")).distinct()
+    return (pages.withColumn("digest", F.sha1("payload")).join(revisits, ["id", "digest"], "left")
+            .select("id", "url", "payload", "refers_to"))
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
-    """Write each page as a record into archives under ``folder``; gives their path and n_records.
+    """Write each page as a record into archives under ``folder``; gives their path, n_records and bytes.
 
     Of pages with equal payloads of ``least_bytes`` or more, that with the largest id is a
     response and the others revisit it. A null payload is empty. The archives of failed or
@@ -76,7 +89,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         row = next(rows, None)
-        system, root = FileSystem.from_uri(folder)
+        system, root = FileSystem.from_uri(arrow_uri(folder))
         system.create_dir(root, recursive=True)
         while row is not None:
             name = f"{root}/{uuid.uuid4().hex}.zip"
@@ -91,9 +104,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                         at += len(record)
                         row = next(rows, None)
                 archive.writestr(INDEX, b"".join(places))
-            yield pa.RecordBatch.from_pydict({"path": [name], "n_records": [len(places)]})
+            yield pa.RecordBatch.from_pydict({"path": [name], "n_records": [len(places)], "bytes": [at]})
 
-    return pages.mapInArrow(run, "path string, n_records bigint")
+    return pages.mapInArrow(run, "path string, n_records bigint, bytes bigint")
 
 
 def stored_members(file, size: int) -> dict[str, tuple[int, int]]:
@@ -138,7 +151,7 @@ def stored_members(file, size: int) -> dict[str, tuple[int, int]]:
 def _ranges(folder: str):
     """For archive paths, runs of neighbouring records of about RANGE_BYTES."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = FileSystem.from_uri(folder)
+        system, _ = FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 with system.open_input_file(path) as file:
@@ -174,7 +187,7 @@ def _parse(record: bytes) -> dict:
 
 
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """All records of the archives listed in ``archives`` (path), checked against their digests.
+    """All records of the archives listed in ``archives`` (path, bytes), checked against their digests.
 
     Columns: page_id, url, record_type, refers_to, payload_bytes and payload_digest (both of the
     full payload, for revisits too) and payload (null for revisits).
@@ -183,7 +196,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = FileSystem.from_uri(folder)
+        system, _ = FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             for path, start, lengths in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 with system.open_input_file(path) as file:
@@ -196,5 +209,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     ranges = archives.select("path").mapInArrow(_ranges(folder), "path string, start bigint, lengths array<bigint>")
-    return ranges.repartition("path", "start").mapInArrow(
+    # Ranges are small rows, so their number of tasks follows from what they stand for.
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    tasks = max(-(-total // TASK_BYTES), min(-(-total // RANGE_BYTES), cores), 1)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(
         run, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload string")

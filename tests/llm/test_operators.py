@@ -293,3 +293,24 @@ def test_rollups_follow_changes_and_replays(spark, docs):
     lambda d: license_rules.license_matches(d), lambda d: main_text.main_texts(d, "text")])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_archive_folders_of_object_stores():
+    assert [warc_archives.arrow_uri(f) for f in ("s3a://b/x", "s3n://b/x", "s3://b/x", "dbfs:/x/y", "file:///x", "/x")] == [
+        "s3://b/x", "s3://b/x", "s3://b/x", "/dbfs/x/y", "file:///x", "/x"]
+
+
+def test_archives_are_read_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(warc_archives, "RANGE_BYTES", 2000)
+    pages = spark.createDataFrame([(i, "u", prose(100, i % 50)) for i in range(200)], "page_id bigint, url string, html string").repartition(2)
+    folder = new_work_dir(spark, "archives").replace("file:/", "file:///", 1)
+    written = materialize(warc_archives.write_archives(pages, folder), "archive-list")
+    found = warc_archives.read_archives(written, folder)
+    assert found.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert {(r.page_id, r.refers_to) for r in found.collect()} == {(i, None if i >= 150 else i % 50 + 150) for i in range(200)}
+
+
+def test_no_pages_give_no_archives(spark):
+    folder = new_work_dir(spark, "archives").replace("file:/", "file:///", 1)
+    pages = spark.createDataFrame([], "page_id bigint, url string, html string")
+    assert warc_archives.read_archives(materialize(warc_archives.write_archives(pages, folder), "archive-list"), folder).collect() == []
