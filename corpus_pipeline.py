@@ -4,6 +4,10 @@ Each stage takes (spark, docs, folder), where the folder holds the tables that a
 besides the documents, and returns the documents it keeps with their own columns; the last
 returns packed sequences. ``run`` writes each stage's result as Parquet and reads it back, so a
 lost executor never costs more than the current stage.
+
+Stages decide on rows, not on ids: documents without an id, and different documents under one id,
+are each judged for themselves. ``docs`` has to be a written table, whose rows keep their order.
+Null texts count as empty ones. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -12,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.llm import queries
-from gaugeline.llm.decontamination import without_items
+from gaugeline.llm.decontamination import contained_items
 from gaugeline.llm.packing import pack_sequences
 from gaugeline.llm.quality_classifier import classify, fit, is_rejected
 from gaugeline.llm.rule_ledger import keep_passing
@@ -24,42 +28,47 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose id is not among ``ids`` (one column, hit); those without an id stay."""
-    return docs.join(ids, docs["doc_id"] == ids["hit"], "left_anti")
+def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, and the name of its column, which no other has."""
+    key = "row_number"
+    while key in docs.columns:
+        key += "_"
+    return docs.withColumn(key, F.monotonically_increasing_id()), key
+
+
+def _without(docs: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """Documents whose number is not in the first column of ``rows``, without that number."""
+    hit = rows.select(F.col(rows.columns[0]).alias("hit")).distinct()
+    return docs.join(hit, docs[key] == hit["hit"], "left_anti").drop(key)
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the standard quality rules."""
+    """Documents that pass the standard quality rules; null and empty texts don't."""
     return keep_passing(docs, "standard-1")
 
 
 def apply_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier doesn't reject."""
+    """Documents that the classifier doesn't reject; null and empty texts are judged as texts without words."""
     model = fit(docs, _table(spark, folder, "labels"), queries.GOOD)
-    return _without(docs, classify(docs, model).where(is_rejected()).select(F.col("doc_id").alias("hit")).distinct())
+    docs, key = _with_key(docs)
+    return _without(docs, key, classify(docs, model, key).where(is_rejected()))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of near copies."""
-    copies = similarity_classes(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("hit")).distinct()
-    if _repeats(docs):
-        docs = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
-    return _without(docs, copies)
-
-
-def _repeats(docs: DataFrame) -> bool:
-    """Whether an id stands on several rows."""
-    return bool(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").take(1))
+    """One document, the first, of each class of near copies; null and empty texts are copies of nothing."""
+    docs, key = _with_key(docs)
+    return _without(docs, key, similarity_classes(docs, key).where(F.col("component_id") != F.col(key)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return without_items(docs, _table(spark, folder, "benchmark"))
+    """Documents that contain no benchmark item; null and empty texts contain none."""
+    docs, key = _with_key(docs)
+    items = _table(spark, folder, "benchmark").withColumnRenamed("item_id", "item")
+    return _without(docs, key, contained_items(docs, items, key, item_col="item"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document's pieces, with their places in packed sequences."""
+    """Token ids of every document's pieces, with their places in packed sequences; null and empty texts are one end token."""
     return pack_sequences(docs, queries.tokenizer_file())
 
 
