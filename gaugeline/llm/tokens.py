@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from gaugeline.llm.shingling import string_buffers
 
 SLICE_BYTES = 4 << 20
-KEPT_WORDS = 600_000  # a worker keeps between one and two times so many words
+KEPT_WORDS = 300_000  # a worker keeps between one and two times so many words
 # Letters whose lower case and normal form are certain, or marks that no contraction uses.
 _PLAIN = re.compile(r"[a-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
 # A full stop or comma between a letter and white space is a run of marks by itself.
