@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.tokens import token_ids
+from gaugeline.llm.tokens import KEPT_WORDS, token_ids
 
 OPEN_SEQUENCES = 1024
 BATCH_TOKENS = 1_000_000
@@ -57,7 +57,7 @@ class OpenSequences:
 
 
 def pack_sequences(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = 2048, end_id: int = 0, open_sequences: int = OPEN_SEQUENCES) -> DataFrame:
+                   capacity: int = 2048, end_id: int = 0, open_sequences: int = OPEN_SEQUENCES, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Pieces of every document with their place in a packed sequence.
 
     A document is its token ids, then ``end_id``; null and empty texts are ``end_id`` alone. One
@@ -66,14 +66,15 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     sequence_id, offset. Repeated rows are packed as often as they occur; ids may be null.
 
     Each task packs the documents of its input split, so nothing is shuffled, and sequences are
-    numbered by partition. Only the sequences open at a split's end stay part-filled.
+    numbered by partition. Only the sequences open at a split's end stay part-filled. Python workers
+    remember the ids of up to twice ``kept_words`` words: fewer save memory and cost time.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 33)
         end = end_id.to_bytes(4, "little")
         rows, size = [], 0
         for batch in batches:
-            for place, ids in enumerate(token_ids(batch.column(1), tokenizer_file)):
+            for place, ids in enumerate(token_ids(batch.column(1), tokenizer_file, kept_words)):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                     own = ids[4 * start:4 * (start + capacity)]

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from gaugeline.llm.shingling import string_buffers
 
 SLICE_BYTES = 4 << 20
-KEPT_WORDS = 300_000  # a worker keeps between one and two times so many words
+KEPT_WORDS = 600_000  # a worker keeps between one and two times so many words
 # Letters whose lower case and normal form are certain, or marks that no contraction uses.
 _PLAIN = re.compile(r"[a-zÀ-ÖØ-öø-ÿ]+|[!-&(-/:-@\[-`{-~]+")
 # A full stop or comma between a letter and white space is a run of marks by itself.
@@ -30,7 +30,8 @@ _PLAIN_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+
 class WordEncoder:
     """Ids of white-space words as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, kept_words: int = KEPT_WORDS):
+        self.kept_words = kept_words
         definition = Path(tokenizer_file).read_text()
         self.whole = Tokenizer.from_str(definition)
         self.recent: dict[bytes, bytes] = {}
@@ -88,7 +89,7 @@ class WordEncoder:
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """A dictionary that holds all the words."""
         missing = words.difference(self.recent)
-        if len(self.recent) + len(missing) > KEPT_WORDS:
+        if len(self.recent) + len(missing) > self.kept_words:
             self.older, self.recent = self.recent, {}
             missing = words
         found = {w: self.older[w] for w in missing if w in self.older}
@@ -102,14 +103,14 @@ class WordEncoder:
 
 
 @functools.lru_cache(maxsize=2)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
+def word_encoder(tokenizer_file: str, kept_words: int = KEPT_WORDS) -> WordEncoder:
     """One encoder for each Python worker and tokenizer, with the words it has met."""
-    return WordEncoder(tokenizer_file)
+    return WordEncoder(tokenizer_file, kept_words)
 
 
-def token_ids(column: pa.Array, tokenizer_file: str) -> Iterator[bytes]:
+def token_ids(column: pa.Array, tokenizer_file: str, kept_words: int = KEPT_WORDS) -> Iterator[bytes]:
     """Each text's ids as little-endian unsigned 32-bit bytes; null texts have none."""
-    encoder = word_encoder(tokenizer_file)
+    encoder = word_encoder(tokenizer_file, kept_words)
     data, offsets = string_buffers(column)
     data = memoryview(data)
     first, count = 0, len(column)
