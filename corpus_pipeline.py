@@ -69,7 +69,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document's pieces, with their places in packed sequences; null and empty texts are one end token."""
-    return pack_sequences(docs, queries.tokenizer_file())
+    # Earlier stages' workers may still hold memory, so packing keeps fewer words than it would alone.
+    return pack_sequences(docs, queries.tokenizer_file(), kept_words=300_000)
 
 
 STAGES = [
