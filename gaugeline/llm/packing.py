@@ -14,9 +14,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.llm.tokens import KEPT_WORDS, token_ids
+from gaugeline.llm.tokens import token_ids
 
 OPEN_SEQUENCES = 1024
+KEPT_WORDS = 1_000_000
 BATCH_TOKENS = 1_000_000
 
 
