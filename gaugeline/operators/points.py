@@ -111,23 +111,36 @@ def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
                            .unionByName(newer.select(*POINT_COLUMNS, F.lit(1).alias("load_id"))))
 
 
-def daily_summaries(points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per series and day: points, valid points, and their least, mean and greatest value.
+def with_validity(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Points with ``valid``: the value is a number and none of the series' no-data values.
 
-    Days are those of the stored local time. A value is valid if it is a number and none of the
-    no-data values that catalog rows give for the series. A day without valid points keeps its row.
+    A series' no-data values are those that any of its catalog rows gives.
     """
     nodata = (catalog.where(F.col("InfluxIdentifier").isNotNull()).groupBy("InfluxIdentifier")
               .agg(F.collect_set("NoDataValue").alias("nodata")))  # a few values per series
     missing = F.coalesce(F.array_contains("nodata", F.col("DataValue")), F.lit(False))
-    valid = is_number("DataValue") & ~missing
-    value = F.when(valid, F.col("DataValue"))
     return (points.join(nodata, "InfluxIdentifier", "left")
+            .withColumn("valid", is_number("DataValue") & ~missing).drop("nodata"))
+
+
+def daily_summaries(points: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per series and day: points, valid points, and their least, mean and greatest value.
+
+    Days are those of the stored local time. A day without valid points keeps its row.
+    """
+    value = F.when(F.col("valid"), F.col("DataValue"))
+    return (with_validity(points, catalog)
             .groupBy("InfluxIdentifier", F.to_date("DateTime").alias("day"))
-            .agg(F.count(F.lit(1)).alias("n_points"), F.count_if(valid).alias("n_valid"),
+            .agg(F.count(F.lit(1)).alias("n_points"), F.count_if("valid").alias("n_valid"),
                  F.min(value).alias("min_value"), F.avg(value).alias("mean_value"), F.max(value).alias("max_value")))
 
 
+def stored_extents(points: DataFrame) -> DataFrame:
+    """Per series: how many points are stored, whatever their values, and their first and last time."""
+    return points.groupBy("InfluxIdentifier").agg(
+        F.count(F.lit(1)).alias("n_points"), F.min("DateTime").alias("first_time"), F.max("DateTime").alias("last_time"))
+
+
 def changed_points(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Source points that the store lacks ('added') or holds with another value or offset ('changed')."""
     old = stored.select("InfluxIdentifier", "DateTime", F.col("DataValue").alias("old_value"),

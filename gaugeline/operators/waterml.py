@@ -177,13 +177,10 @@ def waterml_site_codes(parsed: DataFrame) -> DataFrame:
         F.col("s.siteInfo.siteName").alias("site_name"))
 
 
-def waterml_site_series(parsed: DataFrame) -> DataFrame:
-    """The series of the first site of each site-list document, with their ids."""
-    docs = _usable(parsed).where(F.col("kind") == "sites")
-    first = F.get(F.col("sites"), 0)
-    catalogs = F.transform(first["seriesCatalog"], lambda c: F.coalesce(c["series"], F.array()))
-    series = F.flatten(catalogs)
-    return docs.select("doc_id", first.alias("site"), F.posexplode(series).alias("pos", "s")).select(
+def _series_of(sites: DataFrame) -> DataFrame:
+    """The series of each row's site, in document order, with their ids."""
+    catalogs = F.transform(F.col("site.seriesCatalog"), lambda c: F.coalesce(c["series"], F.array()))
+    return sites.select("doc_id", "site", F.posexplode(F.flatten(catalogs)).alias("pos", "s")).select(
         "doc_id", F.col("pos").cast("int").alias("pos"),
         F.col("site.siteInfo.siteName").alias("site_name"),
         F.col("site.siteInfo.siteCode._VALUE").alias("site_code"),
@@ -195,6 +192,18 @@ def waterml_site_series(parsed: DataFrame) -> DataFrame:
         F.col("s.qualityControlLevel._qualityControlLevelID").alias("qc_id"))
 
 
+def waterml_site_series(parsed: DataFrame) -> DataFrame:
+    """The series of the first site of each site-list document, with their ids."""
+    docs = _usable(parsed).where(F.col("kind") == "sites")
+    return _series_of(docs.select("doc_id", F.get(F.col("sites"), 0).alias("site")))
+
+
+def waterml_listed_series(parsed: DataFrame) -> DataFrame:
+    """The series of every site of each site-list document; ``pos`` counts within a site."""
+    docs = _usable(parsed).where(F.col("kind") == "sites")
+    return _series_of(docs.select("doc_id", F.explode("sites").alias("site")))
+
+
 def waterml_series(parsed: DataFrame) -> DataFrame:
     """Header of the first time series of every headed values document that passes."""
     docs = _usable(parsed).where((F.col("kind") == "values") & F.col("block").isNotNull()

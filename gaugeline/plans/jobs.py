@@ -20,6 +20,7 @@ from gaugeline.operators import catalog as C
 from gaugeline.operators import observations as O
 from gaugeline.operators import points as P
 from gaugeline.operators import waterml as W
+from gaugeline.plans import gaps, harvest
 from gaugeline.plans import refresh as R
 from gaugeline.plans import sync as S
 from gaugeline.session import materialize, new_work_dir
@@ -439,10 +440,13 @@ def sync_waterml(spark, data_dir):
     return S.sync_waterml(store, _gauges(s), s.waterml_payloads).written
 
 
-def run_sync_all(spark, data_dir):
-    """Refresh the catalog, then run all three loads against the store as given."""
+def run_sync_all(spark, data_dir, work: str | None = None):
+    """Refresh the catalog, then run all three loads against the store as given.
+
+    The catalog and the store are written under ``work``, by default a fresh folder.
+    """
     s = _src(spark, data_dir)
-    work = new_work_dir(spark, "sync-all")
+    work = work or new_work_dir(spark, "sync-all")
     return S.sync_all(spark, s, f"{work}/catalog", PointsStore.create(
         spark, f"{work}/store", initial=s.stored_points), PARAMS)
 
@@ -480,6 +484,25 @@ def daily_summaries(spark, data_dir):
     return P.daily_summaries(P.overlay(_src(spark, data_dir).stored_points, run.written), run.catalog)
 
 
+def series_gaps(spark, data_dir):
+    """Periods in which a stored series lacks valid readings, after a scheduled run."""
+    run = run_sync_all(spark, data_dir)
+    return gaps.series_gaps(run.store.current(), run.catalog)
+
+
+def catalog_extents(spark, data_dir):
+    """The stored catalog after a scheduled run, with periods and counts set to what the store holds."""
+    work = new_work_dir(spark, "sync-all")
+    run = run_sync_all(spark, data_dir, work)
+    return R.refresh_extents(spark, f"{work}/catalog", run.store).select(*schemas.CATALOG_COLUMNS)
+
+
+def harvest_services(spark, data_dir):
+    """Load all values that web services serve; report on each series announced or delivered."""
+    s = _src(spark, data_dir)
+    return harvest.harvest_services(_store(spark, s, "harvest"), s.waterml_payloads)
+
+
 def served_vs_stored(spark, data_dir):
     """How the values that web services serve agree with the store after a scheduled run."""
     s = _src(spark, data_dir)

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators import catalog as C
+from gaugeline.operators import points as P
 from gaugeline.session import materialize
 from gaugeline.sources import catalog_store
+from gaugeline.sources.points_store import PointsStore
 from gaugeline.sources.tables import Sources
 
 
@@ -58,3 +60,17 @@ def refresh_catalog(spark: SparkSession, src: Sources, catalog_path: str,
     build = build or build_catalog(src, params)
     numbered = C.catalog_renumber(build.rows)
     return catalog_store.catalog_replace(spark, catalog_path, numbered, force=force)
+
+
+def refresh_extents(spark: SparkSession, catalog_path: str, store: PointsStore) -> DataFrame:
+    """Set each stored catalog row's period, count and last update to what the store holds.
+
+    Every row stays, with its number and other columns. One without stored points gets a count of
+    0 and no times, so that viewers offer no period that would come out empty.
+    """
+    catalog = catalog_store.scan_catalog(spark, catalog_path)
+    held = P.stored_extents(store.current())
+    rows = catalog.join(held, "InfluxIdentifier", "left").withColumns({
+        "BeginDateTime": F.col("first_time"), "EndDateTime": F.col("last_time"), "DateLastUpdated": F.col("last_time"),
+        "NumberObservations": F.coalesce("n_points", F.lit(0))})
+    return catalog_store.catalog_replace(spark, catalog_path, rows)
