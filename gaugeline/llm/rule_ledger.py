@@ -50,19 +50,30 @@ def _bind(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _found_again(places: str, words: str) -> str:
+    """Those of the windows at ``places`` whose hash of ``words`` occurs twice or more.
+
+    Each window becomes one number: its hash above, its place in the low ``b`` bits. Sorted, equal
+    windows are neighbours.
+    """
+    numbers = f"sort_array(transform({places}, i -> shiftleft(shiftright(xxhash64({words}), b), b) | i))"
+    again = ("transform(filter(s, (x, k) -> shiftright(x, b) = shiftright(s[greatest(k - 1, 0)], b) AND k > 0"
+             " OR shiftright(x, b) = shiftright(s[least(k + 1, size(s) - 1)], b) AND k < size(s) - 1), x -> x & (shiftleft(1L, b) - 1))")
+    return _bind(numbers, "s", again)
+
+
 def _repeated_words() -> str:
     """Words inside three-word windows that occur twice or more, given the words ``w``.
 
-    Each window becomes one number: its hash above, its place in the low ``b`` bits. Sorted, equal
-    windows are neighbours; their places, sorted, tell how many words they cover together.
+    The longer a text, the fewer bits of a hash remain beside the place. So windows found again are
+    looked up once more by a second hash, which parts those that only share the first. The places,
+    sorted, tell how many words the windows cover together.
     """
-    windows = "transform(sequence(0, size(w) - 3), i -> shiftleft(shiftright(xxhash64(w[i], w[i + 1], w[i + 2]), b), b) | i)"
-    places = ("array_sort(transform(filter(s, (x, k) -> shiftright(x, b) = shiftright(s[greatest(k - 1, 0)], b) AND k > 0"
-              " OR shiftright(x, b) = shiftright(s[least(k + 1, size(s) - 1)], b) AND k < size(s) - 1), x -> x & (shiftleft(1L, b) - 1)))")
+    likely = _found_again("sequence(0, size(w) - 3)", "w[i], w[i + 1], w[i + 2]")
+    places = f"array_sort({_found_again(likely, 'w[i + 2], w[i], w[i + 1]')})"
     covered = ("aggregate(transform(p, (x, k) -> IF(k < size(p) - 1, least(3, p[least(k + 1, size(p) - 1)] - x), 3)),"
                " 0L, (a, x) -> a + x)")
-    found = _bind(f"sort_array({windows})", "s", _bind(places, "p", covered))
-    return f"IF(size(w) < 3, 0L, {_bind('length(bin(size(w)))', 'b', found)})"
+    return f"IF(size(w) < 3, 0L, {_bind('length(bin(size(w)))', 'b', _bind(places, 'p', covered))})"
 
 
 def measurements(text: str) -> Column:
