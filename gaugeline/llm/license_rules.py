@@ -52,6 +52,9 @@ SENTENCES = {
     "B1": "redistribution and use in source and binary forms with or without modification are permitted",
     "B2": "redistribution and use in source and binary forms with or without modification are permitted provided that "
           "the following conditions are met",
+    "B3": "neither the name of ...",
+    "B4": "this software is provided by ...",
+    "B5": "all advertising materials mentioning features or use of this software must display the following acknowledgement ...",
     "P1": "this source code form is subject to the terms of the mozilla public license v 2.0",
     "P2": "mozilla public license version 2.0 ...",
     "I0": f"{_USE} distribute this software for any purpose with or without fee is hereby granted",
@@ -113,6 +116,11 @@ RULES = (
     ("BSD", ("B1", "M3")),
     ("BSD", ("B1",)),
     ("BSD", ("B2",)),
+    ("BSD-2-Clause", ("B2", "B4")),
+    ("BSD-3-Clause", ("B2", "B3")),
+    ("BSD-3-Clause", ("B2", "B3", "B4")),
+    ("BSD-4-Clause", ("B2", "B5", "B3")),
+    ("BSD-4-Clause", ("B2", "B5", "B3", "B4")),
     ("MPL-2.0", ("P1",)),
     ("MPL-2.0", ("P2",)),
     ("ISC", ("I1",)),
@@ -125,7 +133,33 @@ RULES = (
     ("CC0-1.0", ("D0",)),
     ("all-rights-reserved", ("R1",)),
 )
-# Every known sentence has one of these words, so texts without them need no normalising.
+# Sentences that show a licence by themselves.
+NOTICES = [
+    ("MIT", "licensed under the mit license ..."),
+    ("MIT", "this project is licensed under the mit license ..."),
+    ("MIT", "the mit license mit"),
+    ("MIT", "the mit license"),
+    ("MIT", "mit license"),
+    ("GPL-2.0-only", f"{_GNU} general public license version 2 {_FSF}"),
+    ("GPL-2.0-only", f"{_GNU} general public license version 2 only {_FSF}"),
+    ("GPL-2.0-only", f"{_GNU} general public license {_FSF} version 2 of the license"),
+    ("GPL-3.0-only", f"{_GNU} general public license {_FSF} version 3 of the license"),
+]
+CREATIVE_COMMONS = {
+    "BY-SA": "attribution sharealike",
+    "BY-ND": "attribution noderivatives",
+    "BY-NC-SA": "attribution noncommercial sharealike",
+    "BY-NC-ND": "attribution noncommercial noderivatives",
+}
+for _terms, _words in CREATIVE_COMMONS.items():
+    NOTICES += [(f"CC-{_terms}-4.0", f"licensed under cc {_terms.lower().replace('-', ' ')} 4.0")]
+    NOTICES += [(f"CC-{_terms}-4.0", f"this work is licensed under {_a} creative commons {_words} 4.0 international license") for _a in ("a", "the")]
+# Names in lines such as "SPDX-License-Identifier: MIT"; of several names in a line the first counts.
+_NAMED = {name for name, _ in (*RULES, *NOTICES)} - {"BSD", "all-rights-reserved"} | {"LGPL-2.1-only", "LGPL-3.0-only", "AGPL-3.0-only"}
+NOTICES += [(_name, f"spdx license identifier {_name.lower().replace('-', ' ')} ...") for _name in sorted(_NAMED)]
+SENTENCES |= {f"N{k}": sentence for k, (_, sentence) in enumerate(NOTICES)}
+RULES += tuple((name, (f"N{k}",)) for k, (name, _) in enumerate(NOTICES))
+# Every rule has a sentence with one of these words, so texts without them need no normalising.
 LIKELY = "(?i)licen[sc]e|permission|redistribut|warranty|reserved|anyone|cc0"
 
 

@@ -98,12 +98,12 @@ def test_ledger_equals_brute_force(docs, texts):
         windows = Counter(tuple(w[i:i + 3]) for i in range(len(w) - 2))
         again = {i + k for i in range(len(w) - 2) if windows[tuple(w[i:i + 3])] > 1 for k in range(3)}
         lines = [x for x in (text or "").split("\n") if WORD.search(x)]
-        return len(w), sum(map(len, w)), len(lines) - len(set(lines)), len(again)
+        return len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again)
 
     ledger = rule_ledger.rule_ledger(docs)
     for r in ledger.collect():
         text = texts[6 if r.doc_id is None else r.doc_id]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == measure(text)
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == measure(text)
     kept = rule_ledger.keep_passing(docs, "standard-1")
     assert kept.columns == docs.columns
     assert kept.count() == ledger.where(rule_ledger.passes("standard-1")).count()
@@ -111,6 +111,15 @@ def test_ledger_equals_brute_force(docs, texts):
     assert cost["few_words"] == ledger.where("n_words < 50").count()
 
 
+def test_repeated_words_of_a_long_text(spark):
+    rnd = random.Random(5)
+    w = [f"w{rnd.randrange(400)}" for _ in range(200_000)]
+    windows = Counter(zip(w, w[1:], w[2:]))
+    again = {i + k for i, x in enumerate(zip(w, w[1:], w[2:])) if windows[x] > 1 for k in range(3)}
+    row = rule_ledger.rule_ledger(spark.createDataFrame([(1, " ".join(w))], "doc_id int, text string")).first()
+    assert row.n_repeat_words == len(again)
+
+
 def test_contained_items_are_found_and_others_not(spark, docs, texts):
     words = texts[11].split(" ")
     damaged = words[500:540]
@@ -271,7 +280,28 @@ def test_original_license_notices_are_found(spark):
         [notice, " ".join(notice.split()), "Some title\n" + notice.replace("\n", "\r\n"), "/*\n * " + notice.replace("\n", "\n * ") + "\n */"])]
     got = license_rules.license_matches(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in got) == sorted((i, i.split()[0]) for i, _ in rows)
-    assert all(re.search(license_rules.LIKELY, s) for s in license_rules.SENTENCES.values())
+    assert all(any(re.search(license_rules.LIKELY, license_rules.SENTENCES[i]) for i in ids) for _, ids in license_rules.RULES)
+
+
+ENDORSE = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse products."""
+AS_IS = """
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY WARRANTIES ARE DISCLAIMED."""
+
+
+@pytest.mark.parametrize("name, text", [
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Text. Licensed under CC BY-NC-ND 4.0."),
+    ("GPL-2.0-only", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU\n"
+                     "General Public License version 2 as published by the Free Software Foundation."),
+    ("GPL-2.0-or-later", GPL.replace("Foundation, either version 3", "Foundation; either version 2")),
+    ("MIT", "Licensed under the MIT License"), ("MIT", "The MIT License (MIT)\n\nCopyright (c) 2020\n\n" + MIT),
+    ("MIT", "# SPDX-License-Identifier: MIT\nimport os"), ("GPL-2.0-only", "/* SPDX-License-Identifier: GPL-2.0-only */"),
+    ("BSD-3-Clause", BSD + ENDORSE + AS_IS), ("BSD-2-Clause", BSD + AS_IS)])
+def test_notice_gives_one_license(spark, name, text):
+    got = license_rules.license_matches(spark.createDataFrame([(1, text)], "doc_id int, text string")).collect()
+    assert [r.license for r in got] == [name]
 
 
 def test_rollups_follow_changes_and_replays(spark, docs):
