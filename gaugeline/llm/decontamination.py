@@ -48,8 +48,9 @@ def _class_blocks(percent: int) -> list[tuple[int, int]]:
             for first, end in zip(SIZE_CLASSES, ends, strict=True)]
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _small(table: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """The table, broadcast if it has few rows; ``parts`` has a row for each value in its arrays."""
+    return F.broadcast(table) if (table if parts is None else parts).count() <= BROADCAST_ROWS else table
 
 
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -80,7 +81,7 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     candidates = materialize(found, "candidates")
 
     named = docs.join(_small(candidates.select("doc").distinct()), "doc", "left_semi")
-    return (named.select("doc", F.expr(shingles_sql("text")).alias("s")).join(candidates, "doc").join(_small(items), "item")
+    return (named.select("doc", F.expr(shingles_sql("text")).alias("s")).join(candidates, "doc").join(_small(items, keys), "item")
             .select("doc", "item", F.size(F.array_intersect("own", "s")).cast("bigint").alias("n_shared"),
                     F.size("own").cast("bigint").alias("n_shingles"))
             .where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent)
