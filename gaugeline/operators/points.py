@@ -2,12 +2,12 @@
 
 A store point is (InfluxIdentifier, DateTime, DataValue, UTCOffset), one per series and time.
 A NaN or NULL value is stored but does not count as data for marks, first and last points.
-Aggregates here keep primitive buffers, so Spark runs them as hash aggregates.
+Aggregates per series keep primitive buffers, so Spark runs them as hash aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.operators.observations import is_number
@@ -68,47 +68,50 @@ def stale_store_series(points: DataFrame, catalog: DataFrame) -> DataFrame:
     return per_series.join(named, "InfluxIdentifier", "left_anti")
 
 
-def _greatest_value_then_offset(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Per ``keys``: the greatest value and, among rows with that value, the greatest offset.
+def month_of(time: str) -> Column:
+    """The month that holds a time, as its first day."""
+    return F.trunc(F.col(time).cast("date"), "month")
 
-    Two grouped aggregates over primitive buffers (hash aggregation, no sort): first the
-    greatest offset per (keys, value), then the value with the greatest ordering. A NULL
-    value ranks lowest, as in a struct comparison.
+
+def _by_time(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates per series and time, with the ``month`` of the time.
+
+    Rows meet by series and month: neighbours in a source stay together, which keeps the shuffle
+    small, and a long series still spreads over many tasks. For aggregates of structs each task
+    sorts its rows once, which may spill, and holds no table of them.
     """
-    # Grouping normalises -0.0 to 0.0; the value itself comes from an aggregate, as stored.
-    per_value = df.groupBy(*keys, F.col("DataValue").alias("_value")).agg(
-        F.min("DataValue").alias("DataValue"), F.max("UTCOffset").alias("UTCOffset")).drop("_value")
-    best = F.max("DataValue")
-    offset = F.when(best.isNull(), F.max("UTCOffset")).otherwise(F.max_by("UTCOffset", "DataValue"))
-    return per_value.groupBy(*keys).agg(best.alias("DataValue"), offset.alias("UTCOffset"))
+    met = rows.withColumn("month", month_of("DateTime")).repartition("InfluxIdentifier", "month")
+    return met.groupBy("month", "InfluxIdentifier", "DateTime").agg(*aggregates)
+
+
+def _one_per_time(rows: DataFrame, *first: str) -> DataFrame:
+    """The greatest row per series and time, by the columns ``first``, then value, then offset; NULL ranks lowest."""
+    return (_by_time(rows, F.max(F.struct(*first, "DataValue", "UTCOffset")).alias("_greatest"))
+            .select("InfluxIdentifier", "DateTime", "_greatest.DataValue", "_greatest.UTCOffset", "month"))
 
 
 def resolve_current(loads: DataFrame) -> DataFrame:
     """Current points of a store made of loads: one per (series, time).
 
     The newest load wins; within a load the greatest value, then the greatest offset.
-    Rows are hash-partitioned once by (series, time), so a long series spreads over many
-    tasks by its times, and the three aggregates below run without further shuffles.
     """
-    key = ["InfluxIdentifier", "DateTime"]
-    spread = loads.repartition(*key)
-    per_load = _greatest_value_then_offset(spread, [*key, "load_id"])
-    return per_load.groupBy(*key).agg(
-        F.max_by("DataValue", "load_id").alias("DataValue"),
-        F.max_by("UTCOffset", "load_id").alias("UTCOffset"))
+    return _one_per_time(loads, "load_id").select(*POINT_COLUMNS)
 
 
 def collapse_repeats(points: DataFrame) -> DataFrame:
     """One point per (series, time) within a batch: greatest value, then greatest offset."""
-    key = ["InfluxIdentifier", "DateTime"]
-    out = _greatest_value_then_offset(points.repartition(*key), key)
-    return out.select(*POINT_COLUMNS)
+    return _one_per_time(points).select(*POINT_COLUMNS)
 
 
-def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Points of both, one per (series, time); a newer point replaces an older one."""
-    return resolve_current(older.select(*POINT_COLUMNS, F.lit(0).alias("load_id"))
-                           .unionByName(newer.select(*POINT_COLUMNS, F.lit(1).alias("load_id"))))
+def overlay(older: DataFrame, newer: DataFrame, with_month: bool = False) -> DataFrame:
+    """Points of both, one per (series, time); a newer point replaces an older one.
+
+    Of several newer points at one time the greatest value counts, then the greatest offset. With
+    ``with_month`` they keep the month by which they were gathered.
+    """
+    points = _one_per_time(older.select(*POINT_COLUMNS, F.lit(0).alias("load_id"))
+                           .unionByName(newer.select(*POINT_COLUMNS, F.lit(1).alias("load_id"))), "load_id")
+    return points if with_month else points.select(*POINT_COLUMNS)
 
 
 def with_validity(points: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -129,10 +132,14 @@ def daily_summaries(points: DataFrame, catalog: DataFrame) -> DataFrame:
     Days are those of the stored local time. A day without valid points keeps its row.
     """
     value = F.when(F.col("valid"), F.col("DataValue"))
+    if "month" not in points.columns:
+        points = points.withColumn("month", month_of("DateTime"))
+    # With the month, points that were gathered by it (see ``overlay``) need no further shuffle.
     return (with_validity(points, catalog)
-            .groupBy("InfluxIdentifier", F.to_date("DateTime").alias("day"))
+            .groupBy("InfluxIdentifier", "month", F.to_date("DateTime").alias("day"))
             .agg(F.count(F.lit(1)).alias("n_points"), F.count_if("valid").alias("n_valid"),
-                 F.min(value).alias("min_value"), F.avg(value).alias("mean_value"), F.max(value).alias("max_value")))
+                 F.min(value).alias("min_value"), F.avg(value).alias("mean_value"), F.max(value).alias("max_value"))
+            .drop("month"))
 
 
 def stored_extents(points: DataFrame) -> DataFrame:
@@ -142,10 +149,15 @@ def stored_extents(points: DataFrame) -> DataFrame:
 
 
 def changed_points(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """Source points that the store lacks ('added') or holds with another value or offset ('changed')."""
-    old = stored.select("InfluxIdentifier", "DateTime", F.col("DataValue").alias("old_value"),
-                        F.col("UTCOffset").alias("old_offset"), F.lit(True).alias("held"))
-    same = F.col("DataValue").eqNullSafe(F.col("old_value")) & F.col("UTCOffset").eqNullSafe(F.col("old_offset"))
-    return (source.join(old, ["InfluxIdentifier", "DateTime"], "left").where(F.col("held").isNull() | ~same)
-            .select("InfluxIdentifier", "DateTime", F.when(F.col("held"), "changed").otherwise("added").alias("change"),
-                    "DataValue", "UTCOffset", "old_value", "old_offset"))
+    """Source points that the store lacks ('added') or holds with another value or offset ('changed').
+
+    Of several source points at one time the greatest value counts, then the greatest offset.
+    """
+    both = source.select(*POINT_COLUMNS, F.lit(True).alias("is_source")).unionByName(
+        stored.select(*POINT_COLUMNS, F.lit(False).alias("is_source")))
+    point = F.struct("DataValue", "UTCOffset")
+    met = _by_time(both, F.max(F.when(F.col("is_source"), point)).alias("new"), F.max(F.when(~F.col("is_source"), point)).alias("old"))
+    same = F.col("new.DataValue").eqNullSafe(F.col("old.DataValue")) & F.col("new.UTCOffset").eqNullSafe(F.col("old.UTCOffset"))
+    return (met.where(F.col("new").isNotNull() & (F.col("old").isNull() | ~same))
+            .select("InfluxIdentifier", "DateTime", F.when(F.col("old").isNotNull(), "changed").otherwise("added").alias("change"),
+                    "new.DataValue", "new.UTCOffset", F.col("old.DataValue").alias("old_value"), F.col("old.UTCOffset").alias("old_offset")))

@@ -202,10 +202,11 @@ class PointsStore:
     # ------------------------------------------------------------------ writes
 
     def append(self, points: DataFrame, kind: str, load_id: int | None = None,
-               withdraws: DataFrame | None = None) -> DataFrame:
+               withdraws: DataFrame | None = None, distinct: bool = False) -> DataFrame:
         """Write ``points`` as load ``load_id`` (next free id by default) and return them.
 
-        Points repeated within the load are stored once: the greatest value, then offset.
+        Points repeated within the load are stored once: the greatest value, then offset. With
+        ``distinct``, the caller vouches that none repeats, and they are written without a shuffle.
         ``withdraws`` names series and earlier loads (InfluxIdentifier, load_id) whose points don't
         count any more once this load is logged; what other loads hold at those times does again.
 
@@ -216,12 +217,12 @@ class PointsStore:
             load_id = self.next_load_id()
         # Row counts are observed while the load is written, without a second pass.
         seen = Observation(f"load-{load_id}")
-        staged = (P.collapse_repeats(points)
+        staged = ((points if distinct else P.collapse_repeats(points)).select(*P.POINT_COLUMNS)
                   .observe(seen, F.count(F.lit(1)).alias("n"),
                            F.count_if(~is_number("DataValue")).alias("bad"))
                   .withColumn("period", period_of("DateTime")))
-        # Rows of a year meet in as few files as their size allows.
-        (staged.hint("rebalance", F.col("period")).sortWithinPartitions("period", F.month("DateTime"), "InfluxIdentifier", "DateTime")
+        # Each task writes the years it has: moving all points once more would only save files.
+        (staged.sortWithinPartitions("period", P.month_of("DateTime"), "InfluxIdentifier", "DateTime")
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("period").parquet(f"{self.points_path}/load_id={load_id}"))
         stats = seen.get
@@ -255,4 +256,4 @@ class PointsStore:
         """
         if len(self.periods(self._first_load(self._log_rows()))) <= 1:
             return self.current()
-        return self.append(self.current(), kind="compacted")
+        return self.append(self.current(), kind="compacted", distinct=True)

@@ -66,3 +66,12 @@ def test_recorded_replies_answer_exact_urls_with_the_latest(spark):
     asked = spark.createDataFrame([(" u",), ("u",), ("v ",), ("U",), ("",), (None,)], "url string")
     rows = {r.url: (r.status, r.body, r.error is None) for r in recorded_replies(payloads)(asked).collect()}
     assert rows == {"u": (200, "", True), "v": (500, None, False), "U": (None, None, False)}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_points_meet_once_and_without_a_table_in_memory(spark):
+    plan = _plan(P.collapse_repeats(spark.createDataFrame([("a", T, 1.0, None), ("a", T, 2.0, 1.0)], POINTS)))
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan
