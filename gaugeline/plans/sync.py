@@ -93,19 +93,19 @@ def _delta_rows(values: DataFrame, listed_marks: DataFrame, keys: list[str], tim
 
 
 def _staged_rows(annotated: DataFrame) -> DataFrame:
-    """The points to load, and how many source rows of each series were met, in one grouping.
+    """The points to load, one per series and time, and how many source rows of each were met.
 
-    A series' rows that aren't loaded share one row without a time, which every task adds up
-    before anything is shuffled.
+    The rows of a series and month that aren't loaded share one row without a time. All rows meet by
+    series and month, so that neighbours in the source are shuffled together and take little space.
     """
     loaded = F.coalesce(F.col("in_delta") & F.col("clean"), F.lit(False))
-    rows = annotated.select("InfluxIdentifier", "in_delta", loaded.alias("loaded"),
+    rows = annotated.select("InfluxIdentifier", P.month_of("DateTime").alias("month"), "in_delta", loaded.alias("loaded"),
                             *(F.when(loaded, F.col(c).cast(kind)).alias(c)
                               for c, kind in (("DateTime", "timestamp_ntz"), ("DataValue", "double"), ("UTCOffset", "double"))))
-    # Grouping turns -0.0 into 0.0; the value itself comes from an aggregate, as it was read.
-    return (rows.groupBy("InfluxIdentifier", "DateTime", F.col("DataValue").alias("_value"))
-            .agg(F.min("DataValue").alias("DataValue"), F.max("UTCOffset").alias("UTCOffset"), F.count(F.lit(1)).alias("n_source"),
-                 F.count_if("in_delta").alias("n_delta"), F.count_if("loaded").alias("n_clean")).drop("_value"))
+    return (rows.repartition("InfluxIdentifier", "month").groupBy("month", "InfluxIdentifier", "DateTime")
+            .agg(F.max(F.struct("DataValue", "UTCOffset")).alias("_greatest"), F.count(F.lit(1)).alias("n_source"),
+                 F.count_if("in_delta").alias("n_delta"), F.count_if("loaded").alias("n_clean"))
+            .select("InfluxIdentifier", "DateTime", "_greatest.DataValue", "_greatest.UTCOffset", "n_source", "n_delta", "n_clean"))
 
 
 def _counts(source: str, listed: DataFrame, per_series: DataFrame, written: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _load(store: PointsStore, source: str, listed: DataFrame, annotate: Callable
     marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
     if write_report:
         staged = materialize(_staged_rows(annotate(marks)), "load")
-        written = store.append(staged.where(F.col("DateTime").isNotNull()).select(*P.POINT_COLUMNS), kind=source, load_id=load_id)
+        written = store.append(staged.where(F.col("DateTime").isNotNull()), kind=source, load_id=load_id, distinct=True)
     else:
         staged = _staged_rows(annotate(marks))  # read only if the caller uses the counts
         written = store.append(_points_from(delta(marks)), kind=source, load_id=load_id)
@@ -414,6 +414,7 @@ class SystemRun:
 
     catalog: DataFrame  # the stored catalog after the refresh
     written: DataFrame  # points written by the three loads, one per (series, time)
+    loaded: DataFrame  # the same points as each load wrote them, for uses that resolve repeats themselves
     counts: DataFrame
     failures: DataFrame
     store: PointsStore
@@ -457,10 +458,10 @@ def _load_all(src, catalog: DataFrame, store: PointsStore, odm1_listed: DataFram
     odm2 = sync_odm2(store, odm2_listed, src.odm2_values, marks=marks, collisions=collisions, load_id=first + 1)
     gauges = sync_waterml(store, gauges_listed, src.waterml_payloads, marks=marks, collisions=collisions,
                           load_id=first + 2)
-    written = P.collapse_repeats(odm1.written.unionByName(odm2.written).unionByName(gauges.written))
+    loaded = odm1.written.unionByName(odm2.written).unionByName(gauges.written)
     counts = odm1.counts.unionByName(odm2.counts).unionByName(gauges.counts)
     failures = odm1.failures.unionByName(odm2.failures).unionByName(gauges.failures)
-    return SystemRun(catalog, written, counts, failures, store)
+    return SystemRun(catalog, P.collapse_repeats(loaded), loaded, counts, failures, store)
 
 
 def backfill(spark, src, catalog_path: str, store: PointsStore, scratch: str, params=None) -> DataFrame:
@@ -470,8 +471,8 @@ def backfill(spark, src, catalog_path: str, store: PointsStore, scratch: str, pa
     Returns the points added or changed. Stored points that no source has stay as they are.
     """
     full = sync_all(spark, src, catalog_path, PointsStore.create(spark, scratch), params)
-    changes = materialize(P.changed_points(full.written, store.current()), "changes")
-    store.append(changes.select(*P.POINT_COLUMNS), kind="backfill")
+    changes = materialize(P.changed_points(full.loaded, store.current()), "changes")
+    store.append(changes, kind="backfill", distinct=True)
     return changes
 
 

@@ -75,3 +75,9 @@ def _plan(df):
 def test_points_meet_once_and_without_a_table_in_memory(spark):
     plan = _plan(P.collapse_repeats(spark.createDataFrame([("a", T, 1.0, None), ("a", T, 2.0, 1.0)], POINTS)))
     assert plan.count("Exchange") == 1 and "HashAggregate" not in plan
+
+
+def test_of_repeated_source_points_only_the_greatest_is_a_change(spark):
+    stored = spark.createDataFrame([("a", T, 3.0, 1.0)], POINTS)
+    source = spark.createDataFrame([("a", T, 2.0, 1.0), ("a", T, 3.0, 1.0), ("a", NEXT, 5.0, 1.0), ("a", NEXT, 4.0, 2.0)], POINTS)
+    assert [tuple(r) for r in P.changed_points(source, stored).collect()] == [("a", NEXT, "added", 5.0, 1.0, None, None)]
