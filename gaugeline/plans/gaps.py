@@ -21,23 +21,26 @@ def _seconds(start: Column, end: Column) -> Column:
 
 
 def _ranked(points: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Valid points with their rank in their month and the valid point before, and each month's last point."""
+    """Valid points with their rank in their month and the time since the valid point before, and each month's last point."""
     month = Window.partitionBy("InfluxIdentifier", "month")
     in_time = month.orderBy("DateTime")
     marked = P.with_validity(points.where(F.col("DateTime").isNotNull()), catalog).select(
         "InfluxIdentifier", "DateTime", "valid", F.trunc(F.col("DateTime").cast("date"), "month").alias("month"))
     ranked = marked.withColumn("rank", F.row_number().over(in_time)).withColumn("n", F.count(F.lit(1)).over(month))
     before = F.last(F.when(F.col("valid"), F.struct("DateTime", "rank")), ignorenulls=True)
+    # Lengths and counts repeat, so they take less space than the time and rank of the point before.
     return (ranked.withColumn("before", before.over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-            .where(F.col("valid") | (F.col("rank") == F.col("n"))))
+            .where(F.col("valid") | (F.col("rank") == F.col("n")))
+            .withColumns({"since": F.col("DateTime") - F.col("before.DateTime"), "n_invalid": F.col("rank") - F.col("before.rank") - 1})
+            .drop("before"))
 
 
 def _intervals(ranked: DataFrame) -> DataFrame:
     """The time between successive valid points of a series, and the invalid points in it."""
     valid = F.col("valid")
-    within = ranked.where(valid & F.col("before").isNotNull()).select(
-        "InfluxIdentifier", F.col("before.DateTime").alias("gap_start"), F.col("DateTime").alias("gap_end"),
-        (F.col("rank") - F.col("before.rank") - 1).cast("long").alias("n_invalid"))
+    within = ranked.where(valid & F.col("since").isNotNull()).select(
+        "InfluxIdentifier", (F.col("DateTime") - F.col("since")).alias("gap_start"), F.col("DateTime").alias("gap_end"),
+        F.col("n_invalid").cast("long"))
 
     months = ranked.groupBy("InfluxIdentifier", "month").agg(
         F.max("n").alias("n"),

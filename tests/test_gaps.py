@@ -55,3 +55,11 @@ def test_two_points_show_no_rhythm(spark):
     catalog = spark.createDataFrame([], CATALOG)
     assert series_gaps(spark.createDataFrame(points, POINTS), catalog).count() == 0
     assert series_gaps(spark.createDataFrame([], POINTS), catalog).count() == 0
+
+
+def test_lengths_are_kept_in_place_of_earlier_points(spark):
+    from gaugeline.plans import gaps
+
+    points = spark.createDataFrame([], "InfluxIdentifier string, DateTime timestamp_ntz, DataValue double, UTCOffset double")
+    ranked = gaps._ranked(points, spark.createDataFrame([], "InfluxIdentifier string, NoDataValue double"))
+    assert dict(ranked.dtypes)["since"].startswith("interval") and "before" not in ranked.columns
