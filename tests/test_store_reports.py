@@ -81,3 +81,9 @@ def test_of_repeated_source_points_only_the_greatest_is_a_change(spark):
     stored = spark.createDataFrame([("a", T, 3.0, 1.0)], POINTS)
     source = spark.createDataFrame([("a", T, 2.0, 1.0), ("a", T, 3.0, 1.0), ("a", NEXT, 5.0, 1.0), ("a", NEXT, 4.0, 2.0)], POINTS)
     assert [tuple(r) for r in P.changed_points(source, stored).collect()] == [("a", NEXT, "added", 5.0, 1.0, None, None)]
+
+
+def test_of_repeated_newer_points_the_greatest_replaces_the_older(spark):
+    older = spark.createDataFrame([("a", T, 9.0, 1.0)], POINTS)
+    newer = spark.createDataFrame([("a", T, 2.0, 1.0), ("a", T, 3.0, 1.0)], POINTS)
+    assert [tuple(r) for r in P.overlay(older, newer).collect()] == [("a", T, 3.0, 1.0)]
