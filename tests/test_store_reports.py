@@ -87,3 +87,11 @@ def test_of_repeated_newer_points_the_greatest_replaces_the_older(spark):
     older = spark.createDataFrame([("a", T, 9.0, 1.0)], POINTS)
     newer = spark.createDataFrame([("a", T, 2.0, 1.0), ("a", T, 3.0, 1.0)], POINTS)
     assert [tuple(r) for r in P.overlay(older, newer).collect()] == [("a", T, 3.0, 1.0)]
+
+
+def test_days_are_summed_up_where_their_points_were_gathered(spark):
+    points = spark.createDataFrame([("a", T, 1.0, None)], POINTS)
+    nodata = spark.createDataFrame([("a", -9999.0)], "InfluxIdentifier string, NoDataValue double")
+    days = P.daily_summaries(P.overlay(points, points, with_month=True), nodata)
+    assert not [x for x in _plan(days).splitlines() if "Exchange hashpartitioning" in x and "day" in x]
+    assert [r.n_points for r in days.collect()] == [1]
