@@ -69,17 +69,31 @@ def _requests(series: DataFrame) -> DataFrame:
     return series.select(url.alias("url"), target.alias("fetch_url")).where(F.col("url") != "").distinct()
 
 
+def _in_place(rows: DataFrame, label: str) -> DataFrame:
+    """Rows written once in the order of their URLs' hashes, ``place``, so that a slice of them is read alone."""
+    return materialize(rows.withColumn("place", F.xxhash64("url")).repartitionByRange("place").sortWithinPartitions("place"), label)
+
+
 def recorded_replies(payloads: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A stand-in for ``fetch_payloads`` that answers from landed payloads, without a network.
 
-    A URL gets the latest reply recorded under exactly that URL (ties: larger doc_id), or none.
+    A URL gets the latest reply recorded under exactly that URL (ties: larger doc_id), or none. The
+    first call lays out the latest replies, and each call reads only those near its own URLs.
     """
-    def answer(series: DataFrame) -> DataFrame:
-        urls = _requests(series).select("url")
+    laid_out = []
+
+    def latest_replies() -> DataFrame:
         # Chosen without bodies, so that only the chosen replies' bodies are read.
-        latest = (payloads.join(urls, "url", "left_semi").groupBy("url")
-                  .agg(F.max(F.struct("fetched_at", "doc_id")).alias("last")).select("url", "last.doc_id"))
-        found = latest.join(payloads.drop("url", "error"), "doc_id")
+        latest = (payloads.groupBy("url").agg(F.max(F.struct("fetched_at", "doc_id")).alias("last"))
+                  .select("url", "last.doc_id"))
+        return _in_place(latest.join(payloads.drop("url", "error"), "doc_id"), "replies")
+
+    def answer(series: DataFrame) -> DataFrame:
+        if not laid_out:
+            laid_out.append(latest_replies())
+        urls, place = _requests(series).select("url"), F.xxhash64("url")
+        least, greatest = urls.agg(F.min(place), F.max(place)).first()
+        found = laid_out[0].where(F.col("place").between(F.lit(least), F.lit(greatest))).drop("place")
         ok = F.col("status").eqNullSafe(200)
         return urls.join(found, "url", "left").select(
             "doc_id", "url", "fetched_at", "status", F.when(ok, F.col("body")).alias("body"),
@@ -94,15 +108,18 @@ def land_payloads(series: DataFrame, folder: str, fetch: Callable[[DataFrame], D
 
     Each slice's replies are written before the next is requested. After a failure, call this again
     with the same folder: URLs whose replies have landed, failed ones included, aren't requested
-    again. A lost executor repeats only its own requests of the slice at hand.
+    again. A lost executor repeats only its own requests of the slice at hand. A slice is a range of
+    the URLs' hashes.
     """
     spark = series.sparkSession
     spark.createDataFrame([], PAYLOAD_SCHEMA).write.mode("ignore").parquet(folder)
     landed = spark.read.schema(PAYLOAD_SCHEMA)
-    requests = materialize(_requests(series).join(landed.parquet(folder).select("url"), "url", "left_anti"), "requests")
+    requests = _in_place(_requests(series).join(landed.parquet(folder).select("url"), "url", "left_anti"), "requests")
     slices = -(-requests.count() // slice_urls)
     for k in range(slices):
-        fetch(requests.where(F.pmod(F.xxhash64("url"), F.lit(slices)) == k)).write.mode("append").parquet(folder)
+        first, after = (2**64 * i // slices - 2**63 for i in (k, k + 1))
+        mine = requests.where(F.col("place").between(first, after - 1)).drop("place")
+        fetch(mine).write.mode("append").parquet(folder)
     return landed.parquet(folder)
 
 

@@ -154,3 +154,21 @@ def test_fetch_job_asks_the_logger_network_service(spark, sf0001):
     assert len(urls) == len(set(urls)) > 0
     assert any(u.startswith("https://wof.example.net/odm2/") for u in urls)
     assert not any("openlogger" in u for u in urls)
+
+
+def test_recorded_payloads_are_read_once_for_all_slices(spark, tmp_path):
+    from gaugeline.sources.fetch import PAYLOAD_SCHEMA, land_payloads, recorded_replies
+
+    rows = [(i, f"http://g.example/{i % 20}", None, 200, f"{i}", None) for i in range(40)]  # made up, each URL twice
+    spark.createDataFrame(rows, PAYLOAD_SCHEMA).write.parquet(f"{tmp_path}/payloads")
+    answer, read = recorded_replies(spark.read.parquet(f"{tmp_path}/payloads")), []
+
+    def fetch(series):
+        replies = answer(series)
+        read.extend(replies.inputFiles())
+        return replies
+
+    urls = spark.createDataFrame([(f"http://g.example/{i}",) for i in range(21)], "url string")
+    landed = land_payloads(urls, f"{tmp_path}/landed", fetch, slice_urls=5)
+    assert {(r.url, r.body) for r in landed.collect()} == {(f"http://g.example/{i}", f"{i + 20}" if i < 20 else None) for i in range(21)}
+    assert landed.count() == 21 and not [f for f in read if f"{tmp_path}/payloads" in f]
