@@ -74,14 +74,24 @@ def month_of(time: str) -> Column:
 
 
 def _by_time(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregates per series and time, with the ``month`` of the time.
+    """Aggregates per series and time, with the ``month`` of the time and its ``period``, if rows have one.
 
     Rows meet by series and month: neighbours in a source stay together, which keeps the shuffle
     small, and a long series still spreads over many tasks. For aggregates of structs each task
     sorts its rows once, which may spill, and holds no table of them.
     """
     met = rows.withColumn("month", month_of("DateTime")).repartition("InfluxIdentifier", "month")
-    return met.groupBy("month", "InfluxIdentifier", "DateTime").agg(*aggregates)
+    return met.groupBy(*(c for c in ("period",) if c in rows.columns), "month", "InfluxIdentifier", "DateTime").agg(*aggregates)
+
+
+def in_store_order(points: DataFrame) -> DataFrame:
+    """One point per (series, time) of points with their ``period``, as ``collapse_repeats`` has them.
+
+    Each task's points are in the order of period, month, series and time, from the sort that resolved them.
+    """
+    greatest = _by_time(points, F.max(F.struct("DataValue", "UTCOffset")).alias("_greatest"))
+    return (greatest.sortWithinPartitions("period", "month", "InfluxIdentifier", "DateTime")
+            .select("InfluxIdentifier", "DateTime", "_greatest.DataValue", "_greatest.UTCOffset", "period"))
 
 
 def _one_per_time(rows: DataFrame, *first: str) -> DataFrame:

@@ -217,12 +217,11 @@ class PointsStore:
             load_id = self.next_load_id()
         # Row counts are observed while the load is written, without a second pass.
         seen = Observation(f"load-{load_id}")
-        staged = ((points if distinct else P.collapse_repeats(points)).select(*P.POINT_COLUMNS)
-                  .observe(seen, F.count(F.lit(1)).alias("n"),
-                           F.count_if(~is_number("DataValue")).alias("bad"))
-                  .withColumn("period", period_of("DateTime")))
+        placed = points.select(*P.POINT_COLUMNS).withColumn("period", period_of("DateTime"))
+        staged = (placed.sortWithinPartitions("period", P.month_of("DateTime"), "InfluxIdentifier", "DateTime") if distinct
+                  else P.in_store_order(placed))
         # Each task writes the years it has: moving all points once more would only save files.
-        (staged.sortWithinPartitions("period", P.month_of("DateTime"), "InfluxIdentifier", "DateTime")
+        (staged.observe(seen, F.count(F.lit(1)).alias("n"), F.count_if(~is_number("DataValue")).alias("bad"))
          .write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("period").parquet(f"{self.points_path}/load_id={load_id}"))
         stats = seen.get

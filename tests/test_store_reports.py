@@ -95,3 +95,9 @@ def test_days_are_summed_up_where_their_points_were_gathered(spark):
     days = P.daily_summaries(P.overlay(points, points, with_month=True), nodata)
     assert not [x for x in _plan(days).splitlines() if "Exchange hashpartitioning" in x and "day" in x]
     assert [r.n_points for r in days.collect()] == [1]
+
+
+def test_points_are_sorted_once_for_the_store(spark):
+    points = spark.createDataFrame([("a", T, 1.0, None, T.date().replace(day=1))], POINTS + ", period date")
+    plan = _plan(P.in_store_order(points))
+    assert plan.count(" Sort [") == 1 and plan.count("Exchange") == 1
