@@ -101,3 +101,9 @@ def test_points_are_sorted_once_for_the_store(spark):
     points = spark.createDataFrame([("a", T, 1.0, None, T.date().replace(day=1))], POINTS + ", period date")
     plan = _plan(P.in_store_order(points))
     assert plan.count(" Sort [") == 1 and plan.count("Exchange") == 1
+
+
+def test_loads_are_resolved_without_a_table_in_memory(spark):
+    loads = spark.createDataFrame([("a", T, 1.0, None, 0), ("a", T, 0.5, 1.0, 1), ("a", T, None, 2.0, 1)], POINTS + ", load_id bigint")
+    current = P.resolve_current(loads)
+    assert "HashAggregate" not in _plan(current) and [tuple(r) for r in current.collect()] == [("a", T, 0.5, 1.0)]
