@@ -95,8 +95,13 @@ def in_store_order(points: DataFrame) -> DataFrame:
 
 
 def _one_per_time(rows: DataFrame, *first: str) -> DataFrame:
-    """The greatest row per series and time, by the columns ``first``, then value, then offset; NULL ranks lowest."""
+    """The greatest row per series and time, by the columns ``first``, then value, then offset; NULL ranks lowest.
+
+    There always is one. Asking for it keeps the sort for readers that use only series and times; without
+    an aggregate, each task would hold a hash table of all its times.
+    """
     return (_by_time(rows, F.max(F.struct(*first, "DataValue", "UTCOffset")).alias("_greatest"))
+            .where(F.col("_greatest").isNotNull())
             .select("InfluxIdentifier", "DateTime", "_greatest.DataValue", "_greatest.UTCOffset", "month"))
 
 

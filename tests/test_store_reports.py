@@ -107,3 +107,9 @@ def test_loads_are_resolved_without_a_table_in_memory(spark):
     loads = spark.createDataFrame([("a", T, 1.0, None, 0), ("a", T, 0.5, 1.0, 1), ("a", T, None, 2.0, 1)], POINTS + ", load_id bigint")
     current = P.resolve_current(loads)
     assert "HashAggregate" not in _plan(current) and [tuple(r) for r in current.collect()] == [("a", T, 0.5, 1.0)]
+
+
+def test_times_alone_are_resolved_without_a_table_in_memory(spark):
+    loads = spark.createDataFrame([("a", T, 1.0, None, 0), ("a", T, None, None, 1), ("a", NEXT, 1.0, None, 1)], POINTS + ", load_id bigint")
+    times = P.resolve_current(loads).select("InfluxIdentifier", "DateTime")
+    assert "HashAggregate" not in _plan(times) and {tuple(r) for r in times.collect()} == {("a", T), ("a", NEXT)}
