@@ -32,6 +32,16 @@ def served_values(parsed: DataFrame, payloads: DataFrame) -> DataFrame:
         "InfluxIdentifier", "DateTime", "DataValue", "UTCOffset", "doc_id", "pos", "fetched_at")
 
 
+def delivered_documents(parsed: DataFrame) -> DataFrame:
+    """Per series, the number of headed documents with a numeric value.
+
+    Values become one row per document before they meet their series, so no join moves single values.
+    """
+    delivering = W.waterml_values(parsed).where(F.col("DataValue").isNotNull()).select("doc_id").distinct()
+    return (delivering.join(headed_series(parsed), "doc_id").select("InfluxIdentifier", "doc_id").distinct()
+            .groupBy("InfluxIdentifier").agg(F.count(F.lit(1)).alias("n_documents")))
+
+
 def harvest_services(store: PointsStore, payloads: DataFrame) -> DataFrame:
     """Load every served value as one new load and report on each announced or delivered series.
 
@@ -47,14 +57,12 @@ def harvest_services(store: PointsStore, payloads: DataFrame) -> DataFrame:
     written = store.append(values.groupBy("InfluxIdentifier", "DateTime").agg(newest)
                            .select("InfluxIdentifier", "DateTime", "newest.DataValue", "newest.UTCOffset"), kind="harvest")
 
-    documents = (values.select("InfluxIdentifier", "doc_id").distinct()
-                 .groupBy("InfluxIdentifier").agg(F.count(F.lit(1)).alias("n_documents")))
     loaded = written.groupBy("InfluxIdentifier").agg(
         F.count(F.lit(1)).alias("n_written"), F.max("DateTime").alias("last_time"),
         F.max_by("DataValue", "DateTime").alias("last_value"))
     stored = store.current().groupBy("InfluxIdentifier").agg(F.count(F.lit(1)).alias("n_stored"))
     announced = announced_series(parsed).withColumn("announced", F.lit(True))
-    return (announced.join(documents.join(loaded, "InfluxIdentifier"), "InfluxIdentifier", "full")
+    return (announced.join(delivered_documents(parsed).join(loaded, "InfluxIdentifier"), "InfluxIdentifier", "full")
             .join(stored, "InfluxIdentifier", "left")
             .na.fill(False, ["announced"]).na.fill(0, ["n_documents", "n_written", "n_stored"])
             .select("InfluxIdentifier", "announced", "n_documents", "n_written", "last_time", "last_value", "n_stored"))

@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from gaugeline.plans.harvest import harvest_services
+from gaugeline.operators import waterml as W
+from gaugeline.plans.harvest import delivered_documents, harvest_services
 from gaugeline.plans.refresh import refresh_extents
 from gaugeline.session import new_work_dir
 from gaugeline.sources import catalog_store
@@ -53,6 +54,15 @@ def test_announced_and_delivered_series(spark):
     assert values == {T - DAY: 8.0, T: 2.0, T + DAY: 3.0, T + 5 * DAY: 7.0}
 
 
+def test_documents_are_counted_without_joining_single_values(spark):
+    payloads = spark.createDataFrame([(1, "a", T, 200, served("A", "x", (T, "1"), (T + DAY, "2")), None),
+                                      (2, "a", T, 200, served("A", "x", (T, "Ice")), None)], PAYLOADS)
+    documents = delivered_documents(W.parse_payloads(payloads))
+    joined = documents._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1]
+    assert joined.index("Aggregate") < joined.index("Generate")
+    assert [tuple(r) for r in documents.collect()] == [("wof_A_x_0_2_1", 1)]
+
+
 def test_no_replies(spark):
     store = PointsStore.create(spark, new_work_dir(spark, "t"))
     assert harvest_services(store, spark.createDataFrame([], PAYLOADS)).count() == 0
