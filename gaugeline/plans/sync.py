@@ -39,6 +39,7 @@ FAILURE_COLUMNS = ["source", "InfluxIdentifier", "reason"]
 COUNTS_SCHEMA = ("source string, InfluxIdentifier string, n_source bigint, n_delta bigint, "
                  "n_clean bigint, n_written bigint, load_id bigint")
 FEW_SERIES = 1000  # so many series without a mark are looked for by name in the source
+MANY_SERIES = 100_000  # more series than this are too many to send to every task
 FAILURES_SCHEMA = "source string, InfluxIdentifier string, reason string, load_id bigint"
 
 
@@ -68,6 +69,16 @@ def _with_cut(listed_marks: DataFrame, precise: bool) -> DataFrame:
     return listed_marks.withColumn("cut", cut)
 
 
+def _for_join(series: DataFrame, listed: DataFrame) -> DataFrame:
+    """``series``, one row for each of ``listed``, as the side of a join with values that is looked up.
+
+    Many series are spread over the tasks as hash tables, which values stream past. Spark would
+    sort the values by series instead, and one task would hold all values of the longest.
+    """
+    many = listed.limit(MANY_SERIES + 1).count() > MANY_SERIES
+    return series.hint("shuffle_hash") if many else series
+
+
 def _in_delta(time: Column) -> Column:
     return F.col("cut").isNull() | (time >= F.col("cut"))
 
@@ -81,31 +92,23 @@ def _delta_rows(values: DataFrame, listed_marks: DataFrame, keys: list[str], tim
     bounds = listed_marks.agg(F.min("cut").alias("least"), F.count_if(F.col("cut").isNull()).alias("unmarked")).first()
     found = []
     if bounds["least"] is not None:
-        marked = listed_marks.where(F.col("cut").isNotNull())
+        marked = _for_join(listed_marks.where(F.col("cut").isNotNull()), listed_marks)
         least = F.lit(bounds["least"].isoformat()).cast("timestamp_ntz")
         found.append(values.where(F.col(time) >= least).join(marked, keys).where(F.col(time) >= F.col("cut")))
     if bounds["unmarked"] or not found:
         unmarked = listed_marks.where(F.col("cut").isNull())
         few = [r[0] for r in unmarked.select(keys[0]).distinct().limit(FEW_SERIES + 1).collect()]
         own = values.where(F.col(keys[0]).isin(few)) if len(few) <= FEW_SERIES else values
-        found.append(own.join(unmarked, keys))
+        found.append(own.join(_for_join(unmarked, listed_marks), keys))
     return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
 
-def _staged_rows(annotated: DataFrame) -> DataFrame:
-    """The points to load, one per series and time, and how many source rows of each were met.
-
-    The rows of a series and month that aren't loaded share one row without a time. All rows meet by
-    series and month, so that neighbours in the source are shuffled together and take little space.
-    """
+def _met_rows(annotated: DataFrame) -> DataFrame:
+    """Every source row of the listed series; of a row that isn't loaded only the flags are kept, for the counts."""
     loaded = F.coalesce(F.col("in_delta") & F.col("clean"), F.lit(False))
-    rows = annotated.select("InfluxIdentifier", P.month_of("DateTime").alias("month"), "in_delta", loaded.alias("loaded"),
+    return annotated.select("InfluxIdentifier", "in_delta", loaded.alias("loaded"),
                             *(F.when(loaded, F.col(c).cast(kind)).alias(c)
                               for c, kind in (("DateTime", "timestamp_ntz"), ("DataValue", "double"), ("UTCOffset", "double"))))
-    return (rows.repartition("InfluxIdentifier", "month").groupBy("month", "InfluxIdentifier", "DateTime")
-            .agg(F.max(F.struct("DataValue", "UTCOffset")).alias("_greatest"), F.count(F.lit(1)).alias("n_source"),
-                 F.count_if("in_delta").alias("n_delta"), F.count_if("loaded").alias("n_clean"))
-            .select("InfluxIdentifier", "DateTime", "_greatest.DataValue", "_greatest.UTCOffset", "n_source", "n_delta", "n_clean"))
 
 
 def _counts(source: str, listed: DataFrame, per_series: DataFrame, written: DataFrame) -> DataFrame:
@@ -126,12 +129,13 @@ def _load(store: PointsStore, source: str, listed: DataFrame, annotate: Callable
         load_id = store.next_load_id()
     marks = store.snapshot_marks(f"load_id={load_id}") if marks is None else marks
     if write_report:
-        staged = materialize(_staged_rows(annotate(marks)), "load")
-        written = store.append(staged.where(F.col("DateTime").isNotNull()), kind=source, load_id=load_id, distinct=True)
+        met = materialize(_met_rows(annotate(marks)), "load")
+        written = store.append(met.where("loaded"), kind=source, load_id=load_id)
     else:
-        staged = _staged_rows(annotate(marks))  # read only if the caller uses the counts
+        met = _met_rows(annotate(marks))  # read only if the caller uses the counts
         written = store.append(_points_from(delta(marks)), kind=source, load_id=load_id)
-    per_series = staged.groupBy("InfluxIdentifier").agg(*(F.sum(c).alias(c) for c in ("n_source", "n_delta", "n_clean")))
+    per_series = met.groupBy("InfluxIdentifier").agg(
+        F.count(F.lit(1)).alias("n_source"), F.count_if("in_delta").alias("n_delta"), F.count_if("loaded").alias("n_clean"))
     counts = _counts(source, listed, per_series, written)
     if write_report:
         return SyncResult(written, *_write_report(store, load_id, counts, lambda c: _failures(c, collisions)), load_id)
@@ -178,7 +182,7 @@ def _write_report(store: PointsStore, load_id: int, counts: DataFrame,
 def odm2_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame) -> DataFrame:
     """Source rows of listed ODM2 series with their mark and delta and cleaning flags."""
     lm = _with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False)
-    return _odm2_flags(values.join(lm, "ResultID"))
+    return _odm2_flags(values.join(_for_join(lm, listed), "ResultID"))
 
 
 def _odm2_flags(rows: DataFrame) -> DataFrame:
@@ -199,7 +203,7 @@ def incremental_delta(listed: DataFrame, values: DataFrame, marks: DataFrame) ->
 
 def late_rows(listed: DataFrame, values: DataFrame, marks: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows older than their series' mark with no stored point at that time: never loaded."""
-    a = odm2_annotated(listed, values, marks)
+    a = odm2_annotated(materialize(listed, "listed"), values, marks)
     late = a.where(F.col("mark").isNotNull() & ~F.col("in_delta"))
     have = stored.select("InfluxIdentifier", "DateTime").distinct()
     return late.join(have, ["InfluxIdentifier", "DateTime"], "left_anti").select(
@@ -248,7 +252,7 @@ def sync_lag(odm2_listed: DataFrame, odm1_listed: DataFrame, odm2_values: DataFr
 def odm1_annotated(listed: DataFrame, values: DataFrame, marks: DataFrame) -> DataFrame:
     """Source rows of listed ODM1 series with their mark and delta and cleaning flags."""
     lm = _with_cut(listed.join(marks, "InfluxIdentifier", "left"), precise=False)
-    rows = values.join(lm, ODM1_KEY)
+    rows = values.join(_for_join(lm, listed), ODM1_KEY)
     return rows.select(
         "InfluxIdentifier", F.col("LocalDateTime").alias("DateTime"), "DataValue", "UTCOffset",
         "mark", _in_delta(F.col("LocalDateTime")).alias("in_delta"),

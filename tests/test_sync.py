@@ -122,6 +122,17 @@ def test_load_counts_and_failures_read_the_source_once(spark):
     assert reads.value == 40
 
 
+def test_values_of_many_series_load_without_being_sorted_by_series(spark, monkeypatch):
+    listed = spark.createDataFrame([(i, f"uuid_{i}") for i in range(3)], "ResultID bigint, InfluxIdentifier string")
+    values = spark.createDataFrame([(i, i % 4, float(i), T + dt.timedelta(minutes=i), -7) for i in range(40)], VALUES)
+    marks = spark.createDataFrame([("uuid_1", T + dt.timedelta(minutes=20))], "InfluxIdentifier string, mark timestamp_ntz")
+    few = [_rows(read(listed, values, marks)) for read in (S.odm2_annotated, S.incremental_delta)]
+    monkeypatch.setattr(S, "MANY_SERIES", 2)
+    many = [read(listed, values, marks) for read in (S.odm2_annotated, S.incremental_delta)]
+    assert all("ShuffledHashJoin" in df._jdf.queryExecution().executedPlan().toString() for df in many)
+    assert [_rows(df) for df in many] == few and [len(rows) for rows in few] == [30, 25]
+
+
 def test_a_load_without_a_report_writes_the_same_points(spark, sf0001):
     s = Sources(spark, sf0001)
     for sync, listed, values in ((S.sync_odm2, jobs._listed_odm2(s), s.odm2_values), (S.sync_odm1, jobs._listed_odm1(s), s.odm1_data_values)):
