@@ -73,14 +73,16 @@ def month_of(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 
 
-def _by_time(rows: DataFrame, *aggregates: Column) -> DataFrame:
+def _by_time(rows: DataFrame, *aggregates: Column, partitions: int | None = None) -> DataFrame:
     """Aggregates per series and time, with the ``month`` of the time and its ``period``, if rows have one.
 
     Rows meet by series and month: neighbours in a source stay together, which keeps the shuffle
     small, and a long series still spreads over many tasks. For aggregates of structs each task
-    sorts its rows once, which may spill, and holds no table of them.
+    sorts its rows once, which may spill, and holds no table of them. Spark merges partitions that
+    are small when shuffled, though their sort may not be; with ``partitions`` there are so many.
     """
-    met = rows.withColumn("month", month_of("DateTime")).repartition("InfluxIdentifier", "month")
+    by = ["InfluxIdentifier", "month"] if partitions is None else [partitions, "InfluxIdentifier", "month"]
+    met = rows.withColumn("month", month_of("DateTime")).repartition(*by)
     return met.groupBy(*(c for c in ("period",) if c in rows.columns), "month", "InfluxIdentifier", "DateTime").agg(*aggregates)
 
 
@@ -94,23 +96,23 @@ def in_store_order(points: DataFrame) -> DataFrame:
             .select("InfluxIdentifier", "DateTime", "_greatest.DataValue", "_greatest.UTCOffset", "period"))
 
 
-def _one_per_time(rows: DataFrame, *first: str) -> DataFrame:
+def _one_per_time(rows: DataFrame, *first: str, partitions: int | None = None) -> DataFrame:
     """The greatest row per series and time, by the columns ``first``, then value, then offset; NULL ranks lowest.
 
     There always is one. Asking for it keeps the sort for readers that use only series and times; without
     an aggregate, each task would hold a hash table of all its times.
     """
-    return (_by_time(rows, F.max(F.struct(*first, "DataValue", "UTCOffset")).alias("_greatest"))
+    return (_by_time(rows, F.max(F.struct(*first, "DataValue", "UTCOffset")).alias("_greatest"), partitions=partitions)
             .where(F.col("_greatest").isNotNull())
             .select("InfluxIdentifier", "DateTime", "_greatest.DataValue", "_greatest.UTCOffset", "month"))
 
 
-def resolve_current(loads: DataFrame) -> DataFrame:
+def resolve_current(loads: DataFrame, partitions: int | None = None) -> DataFrame:
     """Current points of a store made of loads: one per (series, time).
 
     The newest load wins; within a load the greatest value, then the greatest offset.
     """
-    return _one_per_time(loads, "load_id").select(*POINT_COLUMNS)
+    return _one_per_time(loads, "load_id", partitions=partitions).select(*POINT_COLUMNS)
 
 
 def collapse_repeats(points: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def harvest_services(store: PointsStore, payloads: DataFrame) -> DataFrame:
     loaded = written.groupBy("InfluxIdentifier").agg(
         F.count(F.lit(1)).alias("n_written"), F.max("DateTime").alias("last_time"),
         F.max_by("DataValue", "DateTime").alias("last_value"))
-    stored = store.current().groupBy("InfluxIdentifier").agg(F.count(F.lit(1)).alias("n_stored"))
+    stored = store.current(summarised=True).groupBy("InfluxIdentifier").agg(F.count(F.lit(1)).alias("n_stored"))
     announced = announced_series(parsed).withColumn("announced", F.lit(True))
     return (announced.join(delivered_documents(parsed).join(loaded, "InfluxIdentifier"), "InfluxIdentifier", "full")
             .join(stored, "InfluxIdentifier", "left")

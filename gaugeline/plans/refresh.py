@@ -69,7 +69,7 @@ def refresh_extents(spark: SparkSession, catalog_path: str, store: PointsStore)
     0 and no times, so that viewers offer no period that would come out empty.
     """
     catalog = catalog_store.scan_catalog(spark, catalog_path)
-    held = P.stored_extents(store.current())
+    held = P.stored_extents(store.current(summarised=True))
     rows = catalog.join(held, "InfluxIdentifier", "left").withColumns({
         "BeginDateTime": F.col("first_time"), "EndDateTime": F.col("last_time"), "DateLastUpdated": F.col("last_time"),
         "NumberObservations": F.coalesce("n_points", F.lit(0))})

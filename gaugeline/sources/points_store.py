@@ -140,10 +140,13 @@ class PointsStore:
                 found.setdefault(int(parts["load_id"]), set()).add(_dt.date.fromisoformat(parts["period"]))
         return found
 
-    def current(self, since: _dt.datetime | None = None, until: _dt.datetime | None = None) -> DataFrame:
+    def current(self, since: _dt.datetime | None = None, until: _dt.datetime | None = None,
+                summarised: bool = False) -> DataFrame:
         """Current points, one per (series, time), optionally from ``since`` to ``until``, both included.
 
         The newest load wins. Points of years that only one load holds are returned as scanned.
+        ``summarised`` is for readers that reduce the points to a few rows: loads are resolved in all
+        of the session's shuffle partitions, which takes less memory a task, but would make many files.
         """
         log = self._log_rows()
         points = self._in_use(log)
@@ -155,7 +158,8 @@ class PointsStore:
         shared = F.col("period").isin([p for p, n in held.items() if n > 1])
         if max(held.values(), default=0) <= 1:
             return points.select(*P.POINT_COLUMNS)
-        resolved = P.resolve_current(points.where(shared))
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions")) if summarised else None
+        resolved = P.resolve_current(points.where(shared), partitions)
         if min(held.values()) > 1:
             return resolved
         return points.where(~shared).select(*P.POINT_COLUMNS).unionByName(resolved)

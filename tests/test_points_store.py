@@ -171,3 +171,12 @@ def test_a_store_is_not_created_over_another(spark):
     with pytest.raises(Exception, match="already exists"):
         PointsStore.create(spark, store.path)
     assert _current(store) == [("a", T0, 1.0, -7.0)]
+
+
+def test_summaries_resolve_loads_in_all_partitions(spark):
+    t = dt.datetime(2024, 1, 1)
+    store = PointsStore.create(spark, new_work_dir(spark, "t"), spark.createDataFrame([("a", t, 1.0, 0.0), ("b", t, 1.0, 0.0)], POINTS))
+    store.append(spark.createDataFrame([("a", t, 2.0, 0.0)], POINTS), kind="later")
+    found = store.current(summarised=True)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(tuple(r) for r in found.collect()) == [("a", t, 2.0, 0.0), ("b", t, 1.0, 0.0)]
