@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -417,12 +418,30 @@ class SystemRun:
     """One scheduled run: the refreshed catalog, the loads and one report for all series."""
 
     catalog: DataFrame  # the stored catalog after the refresh
-    written: DataFrame  # points written by the three loads, one per (series, time)
-    loaded: DataFrame  # the same points as each load wrote them, for uses that resolve repeats themselves
+    loaded: DataFrame  # points as each of the three loads wrote them, for uses that resolve repeats themselves
     counts: DataFrame
     failures: DataFrame
     store: PointsStore
 
+    @cached_property
+    def written(self) -> DataFrame:
+        """The points written by the three loads, one per (series, time)."""
+        return merge_loads(self.loaded, self.counts)
+
+
+def merge_loads(loaded: DataFrame, counts: DataFrame) -> DataFrame:
+    """The points of several loads, one per (series, time), chosen as within a load.
+
+    A load repeats no point, so only series that several loads wrote, by their ``counts``, are sorted to
+    find repeats. The counts can't tell who wrote points without a series, so these are, too.
+    """
+    name = F.col("InfluxIdentifier")
+    shared = materialize(counts.groupBy(name.alias("shared")).agg(F.count_if(F.col("n_written") > 0).alias("n_loads"))
+                         .where((F.col("n_loads") > 1) | F.col("shared").isNull()).select("shared"), "shared-series")
+    looked_up, is_shared = _for_join(shared, shared), name.eqNullSafe(F.col("shared"))
+    return (loaded.join(looked_up, is_shared, "left_anti")
+            .unionByName(P.collapse_repeats(loaded.join(looked_up, is_shared, "left_semi"))))
+
 
 def sync_all(spark, src, catalog_path: str, store: PointsStore, params=None) -> SystemRun:
     """Refresh the catalog, then load ODM1, ODM2 and WaterML series against the same marks.
@@ -465,7 +484,7 @@ def _load_all(src, catalog: DataFrame, store: PointsStore, odm1_listed: DataFram
     loaded = odm1.written.unionByName(odm2.written).unionByName(gauges.written)
     counts = odm1.counts.unionByName(odm2.counts).unionByName(gauges.counts)
     failures = odm1.failures.unionByName(odm2.failures).unionByName(gauges.failures)
-    return SystemRun(catalog, P.collapse_repeats(loaded), loaded, counts, failures, store)
+    return SystemRun(catalog, loaded, counts, failures, store)
 
 
 def backfill(spark, src, catalog_path: str, store: PointsStore, scratch: str, params=None) -> DataFrame:

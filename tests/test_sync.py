@@ -149,3 +149,20 @@ def test_stored_catalog_names_the_series(spark):
     catalog = spark.createDataFrame([("AB-1", "renamed"), ("AB-1", "renamed"), ("00", "other"), (None, "gauge")], "ResultUUID string, InfluxIdentifier string")
     results = spark.createDataFrame([(1, "ab-1"), (2, "cd-2")], "ResultID bigint, ResultUUID string")
     assert [tuple(r) for r in O.odm2_series_from_catalog(catalog, results).collect()] == [(1, "renamed")]
+
+
+def test_only_series_of_several_loads_are_sorted_to_merge_them(spark, monkeypatch):
+    first = [("both", T, 1.0, -7.0), ("both", T + dt.timedelta(hours=1), 5.0, -7.0), ("one", T, 3.0, -7.0), (None, T, 4.0, -7.0)]
+    second = [("both", T, 2.0, -7.0), ("idle", T, 6.0, -7.0), (None, T, 4.0, -6.0)]
+    loaded = spark.createDataFrame(first + second, POINTS)
+    # Points without a series are written, but the counts don't find them.
+    counts = spark.createDataFrame([("both", 2), ("one", 1), ("idle", 0), (None, 0), ("both", 1), ("idle", 1), (None, 0)],
+                                   "InfluxIdentifier string, n_written bigint")
+    resolved, collapse = [], S.P.collapse_repeats
+    monkeypatch.setattr(S.P, "collapse_repeats", lambda points: resolved.append(points) or collapse(points))
+    merged = S.SystemRun(None, loaded, counts, None, None).written
+    assert set(merged.collect()) == set(spark.createDataFrame([
+        ("both", T, 2.0, -7.0), ("both", T + dt.timedelta(hours=1), 5.0, -7.0), ("one", T, 3.0, -7.0), ("idle", T, 6.0, -7.0),
+        (None, T, 4.0, -6.0)], POINTS).collect())
+    assert merged.count() == 5
+    assert {r["InfluxIdentifier"] for r in resolved[0].collect()} == {"both", None}
